@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some jobs return, written over the raw tables.
+
+Views ``shop_orders``, ``customers``, ``products``, ``order_items`` and
+``payments`` hold the raw tables as stored. The SQL is an independent
+statement of each result (flat joins and grouping, no nesting), used by the
+tests to check the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
