@@ -25,6 +25,7 @@ from orderlake.functions.cleaning import null_missing_tokens, parse_timestamp, t
 from orderlake.functions.money import money_sum
 from orderlake.schemas import (
     DOCUMENT_COLUMNS,
+    DOCUMENT_SCHEMA,
     ITEM_STRUCT,
     ORDER_TIMESTAMP_COLUMNS,
     PAYMENT_STRUCT,
@@ -143,6 +144,11 @@ def nest_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def _or_empty(name: str, empty: Column) -> Column:
+    """The list, or an empty list when the order has no children."""
+    return F.when(F.col(name).isNotNull(), F.col(name)).otherwise(empty)
+
+
 def attach_children(orders: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     """Left-join the nested lines and payments onto rows keyed by ``order_id``."""
     items = nest_items(items_with_category(raw["order_items"], raw["products"]))
@@ -152,8 +158,8 @@ def attach_children(orders: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     return (
         orders.join(items, "order_id", "left")
         .join(payments, "order_id", "left")
-        .withColumn("items", F.coalesce("items", empty_items))
-        .withColumn("payments", F.coalesce("payments", empty_payments))
+        .withColumn("items", _or_empty("items", empty_items))
+        .withColumn("payments", _or_empty("payments", empty_payments))
     )
 
 
@@ -192,7 +198,7 @@ def to_documents(flat: DataFrame) -> DataFrame:
         _customer_struct().alias("customer"),
         "items",
         "payments",
-    )
+    ).to(DOCUMENT_SCHEMA)
 
 
 def order_documents(raw: dict[str, DataFrame]) -> DataFrame:
@@ -214,6 +220,7 @@ def _pick_key(order: Column, customer: Column) -> list[Column]:
         customer["zip_code_prefix"].alias("k_zip"),
         customer["city"].alias("k_city"),
         customer["state"].alias("k_state"),
+        customer["id"].alias("k_customer_id"),
     ]
 
 
@@ -228,7 +235,7 @@ def pick_one_per_id(docs: DataFrame) -> DataFrame:
     best = F.min(F.struct(*key, F.col("order"), F.col("customer"), F.col("items"), F.col("payments")))
     return docs.groupBy("_id").agg(best.alias("_best")).select(
         "_id", "_best.order", "_best.customer", "_best.items", "_best.payments"
-    )
+    ).to(DOCUMENT_SCHEMA)
 
 
 def unique_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -275,7 +282,7 @@ def build_documents(raw: dict[str, DataFrame], flat: DataFrame | None = None) ->
     )
     return attach_children(chosen, raw).select(
         F.col("order_id").alias("_id"), "order", "customer", "items", "payments"
-    )
+    ).to(DOCUMENT_SCHEMA)
 
 
 def orphan_children(raw: dict[str, DataFrame]) -> DataFrame:
