@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.duckdb_sql import DOCUMENT_CTES, money, ms
+from orderlake.functions.duckdb_sql import exact_mean as sql_mean
 from orderlake.functions.money import (
     MILLIS_PER_DAY,
     MILLIS_PER_HOUR,
@@ -343,3 +345,128 @@ def payment_reconciliation(docs: DataFrame, tolerance: float = 0.01) -> DataFram
         (F.col("_p") - F.col("_i")).cast("double").alias("difference"),
         (F.abs(F.col("_p") - F.col("_i")) <= F.lit(tolerance).cast(MONEY_DECIMAL)).alias("matched"),
     )
+
+
+# DuckDB statements of the reports over the flat raw tables.
+TOP_PRODUCTS_SQL = DOCUMENT_CTES + f"""
+SELECT product_id, {money('price', 'freight_value')} AS total_revenue, COUNT(*) AS items_count
+FROM line GROUP BY product_id ORDER BY total_revenue DESC, product_id ASC NULLS LAST LIMIT 10"""
+
+REVENUE_BY_CITY_SQL = DOCUMENT_CTES + f"""
+SELECT customer_city AS city, customer_state AS state, {money('price', 'freight_value')} AS total_revenue,
+       COUNT(DISTINCT order_id) AS orders
+FROM line GROUP BY customer_city, customer_state
+ORDER BY total_revenue DESC, city ASC NULLS LAST, state ASC NULLS LAST LIMIT 10"""
+
+CUSTOMER_SUMMARY_SQL = DOCUMENT_CTES + """
+SELECT unique_id, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS accounts,
+       CAST(SUM(items_dec) AS DOUBLE) AS total_revenue, CAST(SUM(pays_dec) AS DOUBLE) AS payments_value,
+       MIN(purchase_timestamp) AS first_purchase, MAX(purchase_timestamp) AS last_purchase
+FROM docx WHERE unique_id IS NOT NULL GROUP BY unique_id"""
+
+MONTHLY_COHORT_RETENTION_SQL = DOCUMENT_CTES + """
+, pm AS (SELECT DISTINCT unique_id, date_trunc('month', purchase_timestamp) AS month
+         FROM doc WHERE unique_id IS NOT NULL AND purchase_timestamp IS NOT NULL),
+pc AS (SELECT unique_id, month, MIN(month) OVER (PARTITION BY unique_id) AS cohort FROM pm),
+act AS (SELECT cohort, month, COUNT(*) AS active FROM pc GROUP BY cohort, month)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', cohort, month) AS INTEGER) AS month_offset, active,
+       MAX(CASE WHEN month = cohort THEN active END) OVER (PARTITION BY cohort) AS cohort_size,
+       100.0::DOUBLE * active / MAX(CASE WHEN month = cohort THEN active END) OVER (PARTITION BY cohort) AS retention_pct
+FROM act"""
+
+DAYS_BETWEEN_ORDERS_SQL = DOCUMENT_CTES + """
+SELECT * FROM (
+  SELECT unique_id, order_id,
+         lag(order_id) OVER w AS previous_order_id,
+         CAST(epoch_ms(purchase_timestamp) - epoch_ms(lag(purchase_timestamp) OVER w) AS DOUBLE)
+           / 86400000.0::DOUBLE AS days_since_previous
+  FROM doc WHERE unique_id IS NOT NULL AND purchase_timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY unique_id ORDER BY purchase_timestamp, order_id))
+WHERE previous_order_id IS NOT NULL"""
+
+REVENUE_ROLLUP_STATE_CATEGORY_SQL = DOCUMENT_CTES + f"""
+SELECT CAST(CASE GROUPING(customer_state, product_category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       customer_state AS state, product_category, COUNT(*) AS items_count,
+       {money('price', 'freight_value')} AS total_revenue
+FROM line GROUP BY ROLLUP (customer_state, product_category)"""
+
+CATEGORY_REVENUE_BY_YEAR_SQL = DOCUMENT_CTES + """
+, ly AS (SELECT product_category, year(purchase_timestamp) AS y,
+                CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2)) AS r FROM line)
+SELECT product_category,
+  CASE WHEN COUNT(*) FILTER (WHERE y = 2021) > 0 THEN CAST(COALESCE(SUM(r) FILTER (WHERE y = 2021), 0) AS DOUBLE) END AS revenue_2021,
+  CASE WHEN COUNT(*) FILTER (WHERE y = 2022) > 0 THEN CAST(COALESCE(SUM(r) FILTER (WHERE y = 2022), 0) AS DOUBLE) END AS revenue_2022,
+  CASE WHEN COUNT(*) FILTER (WHERE y = 2023) > 0 THEN CAST(COALESCE(SUM(r) FILTER (WHERE y = 2023), 0) AS DOUBLE) END AS revenue_2023,
+  CASE WHEN COUNT(*) FILTER (WHERE y IS NULL OR y NOT IN (2021, 2022, 2023)) > 0
+       THEN CAST(COALESCE(SUM(r) FILTER (WHERE y IS NULL OR y NOT IN (2021, 2022, 2023)), 0) AS DOUBLE) END AS revenue_other
+FROM ly GROUP BY product_category"""
+
+TOP_CATEGORIES_PER_STATE_SQL = DOCUMENT_CTES + f"""
+SELECT state, CAST(rank AS INTEGER) AS rank, product_category, total_revenue FROM (
+  SELECT customer_state AS state, product_category, {money('price', 'freight_value')} AS total_revenue,
+         row_number() OVER (PARTITION BY customer_state ORDER BY {money('price', 'freight_value')} DESC,
+                            product_category ASC) AS rank
+  FROM line GROUP BY customer_state, product_category)
+WHERE rank <= 3"""
+
+ORDERS_BY_STATE_SQL = DOCUMENT_CTES + """
+SELECT state, COUNT(*) AS orders, CAST(SUM(n_items) AS BIGINT) AS items_count,
+       CAST(SUM(items_dec) AS DOUBLE) AS total_revenue
+FROM docx GROUP BY state"""
+
+ORDERS_BY_STATUS_SQL = DOCUMENT_CTES + """
+SELECT status, orders, 100.0::DOUBLE * orders / SUM(orders) OVER () AS share_pct
+FROM (SELECT status, COUNT(*) AS orders FROM doc GROUP BY status)"""
+
+MONTHLY_REVENUE_SQL = DOCUMENT_CTES + """
+SELECT strftime(purchase_timestamp, '%Y-%m') AS month, COUNT(*) AS orders,
+       CAST(SUM(n_items) AS BIGINT) AS items_count, CAST(SUM(items_dec) AS DOUBLE) AS total_revenue,
+       CAST(SUM(pays_dec) AS DOUBLE) AS payments_value
+FROM docx GROUP BY 1"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = DOCUMENT_CTES + f"""
+SELECT product_category, strftime(purchase_timestamp, '%Y-%m') AS month, COUNT(*) AS items_count,
+       {money('price', 'freight_value')} AS total_revenue
+FROM line GROUP BY 1, 2"""
+
+_DELAYS = f"""
+, dl AS (SELECT order_id, state, estimated_delivery_date,
+                {ms('estimated_delivery_date', 'delivered_customer_date')} AS d
+         FROM doc WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL)"""
+
+DELAY_BY_STATE_SQL = DOCUMENT_CTES + _DELAYS + f"""
+SELECT state, COUNT(*) AS orders, {sql_mean('d')} / 86400000.0::DOUBLE AS avg_delay,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE d > 0) / COUNT(*) AS late_pct
+FROM dl GROUP BY state"""
+
+LATE_DELIVERY_RATE_BY_MONTH_SQL = DOCUMENT_CTES + _DELAYS + f"""
+SELECT strftime(estimated_delivery_date, '%Y-%m') AS month, COUNT(*) AS delivered,
+       COUNT(*) FILTER (WHERE d > 0) AS late,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE d > 0) / COUNT(*) AS late_pct,
+       {sql_mean('CASE WHEN d > 0 THEN d END')} / 86400000.0::DOUBLE AS avg_late_days
+FROM dl GROUP BY 1"""
+
+APPROVAL_LAG_BY_MONTH_SQL = DOCUMENT_CTES + f"""
+SELECT strftime(purchase_timestamp, '%Y-%m') AS month, COUNT(*) AS orders,
+       {sql_mean('lag')} / 3600000.0::DOUBLE AS avg_lag_hours,
+       CAST(MAX(lag) AS DOUBLE) / 3600000.0::DOUBLE AS max_lag_hours,
+       COUNT(*) FILTER (WHERE lag > 86400000) AS over_24h
+FROM (SELECT purchase_timestamp, {ms('purchase_timestamp', 'approved_at')} AS lag FROM doc
+      WHERE purchase_timestamp IS NOT NULL AND approved_at IS NOT NULL)
+GROUP BY 1"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = DOCUMENT_CTES + """
+SELECT CAST(n_items AS INTEGER) AS items_per_order, COUNT(*) AS orders,
+       CAST(SUM(items_dec) AS DOUBLE) AS total_revenue
+FROM docx GROUP BY 1"""
+
+INSTALLMENTS_BY_PAYMENT_TYPE_SQL = DOCUMENT_CTES + f"""
+SELECT payment_type, payment_installments, COUNT(*) AS payments, {money('payment_value')} AS total_value,
+       CAST(SUM(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) / CAST(COUNT(payment_value) AS DOUBLE) AS avg_value
+FROM pay GROUP BY 1, 2"""
+
+PAYMENT_RECONCILIATION_SQL = DOCUMENT_CTES + """
+SELECT order_id, CAST(items_dec AS DOUBLE) AS items_total, CAST(pays_dec AS DOUBLE) AS payments_total,
+       CAST(pays_dec - items_dec AS DOUBLE) AS difference, abs(pays_dec - items_dec) <= 0.01 AS matched
+FROM docx"""

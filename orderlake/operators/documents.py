@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake.functions.cleaning import null_missing_tokens, parse_timestamp, title_case
+from orderlake.functions.duckdb_sql import DOCUMENT_CTES, money, tok
 from orderlake.functions.money import money_sum
 from orderlake.schemas import (
     DOCUMENT_COLUMNS,
@@ -307,3 +308,43 @@ def orphan_children(raw: dict[str, DataFrame]) -> DataFrame:
         .select(F.lit("payments").alias("source"), "order_id", "rows", "amount")
     )
     return lines.unionByName(pays)
+
+
+# DuckDB statements of the flat steps over the stored tables.
+PARSE_TIMESTAMPS_SQL = DOCUMENT_CTES + """
+SELECT order_id, purchase_timestamp, approved_at, delivered_customer_date, estimated_delivery_date FROM o"""
+
+NORMALIZE_CUSTOMERS_SQL = DOCUMENT_CTES + """
+SELECT customer_id, unique_id, zip_code_prefix, city, state FROM c"""
+
+ORDERS_WITH_CUSTOMERS_SQL = DOCUMENT_CTES + """
+SELECT o.order_id, o.customer_id, o.status AS order_status,
+       o.purchase_timestamp AS order_purchase_timestamp, o.approved_at AS order_approved_at,
+       o.delivered_customer_date AS order_delivered_customer_date,
+       o.estimated_delivery_date AS order_estimated_delivery_date,
+       sc.customer_unique_id, sc.customer_zip_code_prefix, sc.customer_city, sc.customer_state
+FROM o LEFT JOIN sc ON o.customer_id = sc.customer_id"""
+
+ITEMS_WITH_CATEGORY_SQL = DOCUMENT_CTES + f"""
+SELECT si.order_id, si.order_item_id, si.product_id, si.price, si.freight_value,
+       COALESCE({tok('sp.product_category_name')}, 'unknown') AS product_category_name
+FROM si LEFT JOIN sp ON si.product_id = sp.product_id"""
+
+ORPHAN_CHILDREN_SQL = DOCUMENT_CTES + f"""
+SELECT 'order_items' AS source, order_id, COUNT(*) AS rows, {money('price', 'freight_value')} AS amount
+FROM si WHERE order_id NOT IN (SELECT order_id FROM so WHERE order_id IS NOT NULL) GROUP BY order_id
+UNION ALL
+SELECT 'payments', order_id, COUNT(*), {money('payment_value')}
+FROM spay WHERE order_id NOT IN (SELECT order_id FROM so WHERE order_id IS NOT NULL) GROUP BY order_id"""
+
+REJECTED_DOCUMENTS_SQL = DOCUMENT_CTES + """
+SELECT order_id AS _id, COUNT(*) AS copies, COUNT(*) - 1 AS rejected,
+       COUNT(DISTINCT (status, purchase_timestamp, approved_at, delivered_customer_date,
+                       estimated_delivery_date, customer_id, unique_id, zip_code_prefix, city, state))
+         AS distinct_versions
+FROM joined GROUP BY order_id HAVING COUNT(*) > 1"""
+
+RUN_COUNTS_SQL = DOCUMENT_CTES + """
+SELECT (SELECT COUNT(*) FROM joined) AS joined_rows, (SELECT COUNT(*) FROM joined) AS documents_built,
+       (SELECT COUNT(*) FROM doc) AS documents_stored,
+       (SELECT COUNT(*) FROM joined) - (SELECT COUNT(*) FROM doc) AS documents_rejected"""

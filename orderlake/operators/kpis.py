@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.duckdb_sql import DOCUMENT_CTES, exact_mean as sql_mean, money, ms
 from orderlake.functions.money import MILLIS_PER_DAY, exact_mean, money_sum, ms_between
 
 
@@ -224,3 +225,78 @@ def kpi_dashboard(docs: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# DuckDB statements of the KPIs over the flat raw tables.
+ITEM_REVENUE_SQL = DOCUMENT_CTES + """
+SELECT order_id, order_item_id, product_id, product_category, customer_state, price, freight_value,
+       price + freight_value AS revenue
+FROM line"""
+
+UNNEST_PAYMENTS_SQL = DOCUMENT_CTES + """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM pay"""
+
+DELIVERY_DELAYS_SQL = DOCUMENT_CTES + f"""
+SELECT order_id,
+       CAST({ms('estimated_delivery_date', 'delivered_customer_date')} AS DOUBLE) / 86400000.0::DOUBLE AS delay_days
+FROM doc
+WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL"""
+
+ORDERS_PER_CUSTOMER_SQL = DOCUMENT_CTES + """
+SELECT customer_id, COUNT(*) AS orders_count FROM doc GROUP BY customer_id"""
+
+REVENUE_BY_CATEGORY_SQL = DOCUMENT_CTES + f"""
+SELECT product_category, {money('price', 'freight_value')} AS total_revenue, COUNT(*) AS items_count
+FROM line GROUP BY product_category
+ORDER BY total_revenue DESC, product_category ASC NULLS LAST LIMIT 10"""
+
+REVENUE_BY_STATE_SQL = DOCUMENT_CTES + f"""
+SELECT customer_state AS state, {money('price', 'freight_value')} AS total_revenue
+FROM line GROUP BY customer_state
+ORDER BY total_revenue DESC, state ASC NULLS LAST LIMIT 10"""
+
+AVG_DELIVERY_DELAY_SQL = DOCUMENT_CTES + f"""
+SELECT {sql_mean('d')} / 86400000.0::DOUBLE AS avg_delay
+FROM (SELECT {ms('estimated_delivery_date', 'delivered_customer_date')} AS d FROM doc
+      WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL)
+HAVING COUNT(*) > 0"""
+
+REPEAT_CUSTOMER_RATE_SQL = DOCUMENT_CTES + """
+SELECT 100.0::DOUBLE * COUNT(*) FILTER (WHERE n >= 2) / COUNT(*) AS repeat_customer_rate_pct
+FROM (SELECT customer_id, COUNT(*) AS n FROM doc GROUP BY customer_id)
+HAVING COUNT(*) > 0"""
+
+REPEAT_CUSTOMER_RATE_BY_PERSON_SQL = DOCUMENT_CTES + """
+SELECT 100.0::DOUBLE * COUNT(*) FILTER (WHERE n >= 2) / COUNT(*) AS repeat_customer_rate_pct
+FROM (SELECT unique_id, COUNT(*) AS n FROM doc WHERE unique_id IS NOT NULL GROUP BY unique_id)
+HAVING COUNT(*) > 0"""
+
+PAYMENT_MIX_SQL = DOCUMENT_CTES + f"""
+SELECT payment_type, count, total_value, 100.0::DOUBLE * count / SUM(count) OVER () AS percentage
+FROM (SELECT payment_type, COUNT(*) AS count, {money('payment_value')} AS total_value
+      FROM pay GROUP BY payment_type)
+ORDER BY percentage DESC, payment_type ASC NULLS LAST"""
+
+KPI_DASHBOARD_SQL = DOCUMENT_CTES + f"""
+, k1 AS (SELECT product_category, {money('price', 'freight_value')} AS total_revenue, COUNT(*) AS items_count
+         FROM line GROUP BY product_category
+         ORDER BY total_revenue DESC, product_category ASC NULLS LAST LIMIT 10),
+k2 AS (SELECT customer_state AS state, {money('price', 'freight_value')} AS total_revenue
+       FROM line GROUP BY customer_state ORDER BY total_revenue DESC, state ASC NULLS LAST LIMIT 10),
+k3 AS (SELECT {sql_mean('d')} / 86400000.0::DOUBLE AS avg_delay
+       FROM (SELECT {ms('estimated_delivery_date', 'delivered_customer_date')} AS d FROM doc
+             WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL)
+       HAVING COUNT(*) > 0),
+k4 AS (SELECT 100.0::DOUBLE * COUNT(*) FILTER (WHERE n >= 2) / COUNT(*) AS rate
+       FROM (SELECT customer_id, COUNT(*) AS n FROM doc GROUP BY customer_id) HAVING COUNT(*) > 0),
+k5 AS (SELECT payment_type, count, total_value, 100.0::DOUBLE * count / SUM(count) OVER () AS percentage
+       FROM (SELECT payment_type, COUNT(*) AS count, {money('payment_value')} AS total_value
+             FROM pay GROUP BY payment_type))
+SELECT 'revenue_by_category' AS kpi, product_category AS dimension, 'total_revenue' AS metric, total_revenue AS value FROM k1
+UNION ALL SELECT 'revenue_by_category', product_category, 'items_count', CAST(items_count AS DOUBLE) FROM k1
+UNION ALL SELECT 'revenue_by_state', state, 'total_revenue', total_revenue FROM k2
+UNION ALL SELECT 'avg_delivery_delay', NULL, 'avg_delay', avg_delay FROM k3
+UNION ALL SELECT 'repeat_customer_rate', NULL, 'repeat_customer_rate_pct', rate FROM k4
+UNION ALL SELECT 'payment_mix', payment_type, 'count', CAST(count AS DOUBLE) FROM k5
+UNION ALL SELECT 'payment_mix', payment_type, 'total_value', total_value FROM k5
+UNION ALL SELECT 'payment_mix', payment_type, 'percentage', percentage FROM k5"""

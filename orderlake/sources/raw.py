@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from orderlake.functions import duckdb_sql
 from orderlake.functions.cleaning import null_missing_tokens, parse_zip_prefix
 from orderlake.schemas import RAW_SCHEMAS
 
@@ -124,3 +125,17 @@ def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# DuckDB statements of the scans over the stored tables.
+SCAN_ORDERS_SQL = duckdb_sql.SCANNED_ORDERS
+SCAN_ORDER_ITEMS_SQL = duckdb_sql.SCANNED_ITEMS
+SCAN_CUSTOMERS_SQL = duckdb_sql.SCANNED_CUSTOMERS
+SCAN_PRODUCTS_SQL = duckdb_sql.SCANNED_PRODUCTS
+SCAN_PAYMENTS_SQL = duckdb_sql.SCANNED_PAYMENTS
+LOAD_ALL_RAW_SQL = """
+SELECT 'orders' AS table_name, COUNT(*) AS row_count FROM shop_orders
+UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
+UNION ALL SELECT 'customers', COUNT(*) FROM customers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'payments', COUNT(*) FROM payments"""
