@@ -210,7 +210,15 @@ def _long(df: DataFrame, kpi: str, dimension: Column, metrics: list[str]) -> Dat
 
 def kpi_dashboard(docs: DataFrame) -> DataFrame:
     """All five KPIs as one long table of (kpi, dimension, metric, value)."""
-    k = all_kpis(docs)
+    return report_table(all_kpis(docs))
+
+
+def report_table(k: dict[str, DataFrame]) -> DataFrame:
+    """Reshape the five KPI results into (kpi, dimension, metric, value) rows.
+
+    Counts become exact integers in double form; a KPI without rows
+    contributes none.
+    """
     parts = [
         _long(k["revenue_by_category"], "revenue_by_category", F.col("product_category"),
               ["total_revenue", "items_count"]),
