@@ -133,25 +133,37 @@ def read_documents(
     return docs if with_partition else docs.select(*DOCUMENT_COLUMNS)
 
 
+def _timestamp_text(ts: F.Column) -> F.Column:
+    """Zone-free ISO text: ``yyyy-MM-ddTHH:mm:ss``, with micro-seconds only
+    when the value has a fraction of a second."""
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    )
+
+
 def export_jsonl(docs: DataFrame, path: str) -> None:
     """Write documents as JSON Lines: one object per order, nulls kept.
 
     Every key is written, nulls as ``null`` and empty lists as ``[]``;
     timestamps are zone-free text ``yyyy-MM-ddTHH:mm:ss``.
     """
+    order_fields = [f.name for f in DOCUMENT_SCHEMA["order"].dataType.fields]
+    order = F.struct(
+        *[
+            (F.col(f"order.{n}") if n == "status" else _timestamp_text(F.col(f"order.{n}"))).alias(n)
+            for n in order_fields
+        ]
+    )
     (
-        docs.select(*DOCUMENT_COLUMNS)
+        docs.select("_id", F.when(F.col("order").isNotNull(), order).alias("order"),
+                    "customer", "items", "payments")
         .write.mode("errorifexists")
         .option("ignoreNullFields", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .json(path)
     )
 
 
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines documents back with the document schema."""
-    return (
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .json(path)
-    )
+    return spark.read.schema(DOCUMENT_SCHEMA).json(path)
