@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import DOCUMENT_COLUMNS
-from orderlake.sources.store import PARTITION_COLUMN, read_documents, write_documents
+from orderlake.sources.store import (
+    PARTITION_COLUMN,
+    commit_version,
+    current_partitions,
+    month_of,
+    new_version,
+    purchase_month,
+    read_documents,
+    read_partitions,
+    write_version,
+)
 
 
 def _month_key(ts: dt.datetime) -> int:
@@ -57,9 +67,31 @@ def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame) -> st
     """Merge ``new_docs`` into the store by ``_id``: insert new ids, replace
     existing ones whole. Running the same merge twice changes nothing.
 
-    ``new_docs`` must hold one document per ``_id``. The merged set is
-    written as a new version, so readers see the old or the merged store.
+    ``new_docs`` must hold one document per ``_id``. Only the purchase months
+    that hold a new document, or an old copy of a replaced one, are
+    rewritten; the other months' folders carry over into the new version
+    unchanged. Finding the old copies reads just the ``_id`` and month
+    columns of the store.
     """
-    current = read_documents(spark, store)
-    kept = current.join(new_docs.select("_id"), "_id", "left_anti")
-    return write_documents(kept.unionByName(new_docs.select(*DOCUMENT_COLUMNS)), store)
+    _, partitions = current_partitions(spark, store)
+    current = read_partitions(spark, store, partitions)
+    fresh = new_docs.select(*DOCUMENT_COLUMNS).withColumn(
+        PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp"))
+    )
+    ids = fresh.select("_id")
+    touched = (
+        current.join(ids, "_id", "left_semi").select(PARTITION_COLUMN)
+        .unionByName(fresh.select(PARTITION_COLUMN))
+        .distinct()
+        .collect()
+    )
+    months = {r[PARTITION_COLUMN] for r in touched}
+    named = [m for m in months if m is not None]
+    in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
+    if None in months:
+        in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
+    kept = current.where(in_touched).join(ids, "_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    written = write_version(kept.unionByName(fresh.select(*DOCUMENT_COLUMNS)), store, new_version())
+    untouched = tuple(p for p in partitions if month_of(p) not in months)
+    commit_version(spark, store, written.version, untouched + written.partitions)
+    return written.version

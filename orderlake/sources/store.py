@@ -2,42 +2,63 @@
 
 Layout under the store folder::
 
-    versions/<version>/purchase_month=<yyyyMM>/part-*.parquet
-    commits/<version>/part-*.txt      (one line: the version name)
-
-A reload writes a complete new version next to the old one and only then
-commits it by writing a small commit file. Readers take the newest committed
-version, so a load that stops midway leaves the previous store readable and
-never exposes a partial one. Version names start with a zero-padded clock
-reading, so the newest version is the greatest name.
-
-Inside a version, documents are partitioned by purchase month (a top-level
-column derived from ``order.purchase_timestamp``, null for no time) and
-range-clustered by status, state and city, so month filters prune folders and
-the struct-field filters that Parquet receives skip row groups by their
-min/max statistics.
+    data/version=<v>/purchase_month=<yyyyMM>/part-*.parquet
+    commits/<v>/part-*.txt    the committed version's partition folders
+    latest/part-*.txt         name of the newest committed version
+
+A version is a list of partition folders. A full reload writes every
+partition anew; an upsert rewrites only the purchase months it touches and
+lists the untouched folders of the previous version unchanged. Writing a
+version never changes the folders another version lists, and a version is
+visible only once its commit is written, so a load that stops midway leaves
+the previous store readable and never exposes a partial one. While the
+``latest`` pointer itself is being replaced, readers fall back to the
+newest commit. Version names start with a zero-padded clock reading, so the
+newest version has the greatest name.
+
+Inside a partition, documents are range-clustered by status, state and city,
+so the struct-field filters that Parquet receives skip row groups by their
+min/max statistics, and month filters prune whole folders.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from orderlake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 
 PARTITION_COLUMN = "purchase_month"
+VERSION_COLUMN = "version"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STORE_SCHEMA = StructType(
-    DOCUMENT_SCHEMA.fields + [StructField(PARTITION_COLUMN, IntegerType(), True)]
+    DOCUMENT_SCHEMA.fields
+    + [
+        StructField(VERSION_COLUMN, StringType(), True),
+        StructField(PARTITION_COLUMN, IntegerType(), True),
+    ]
 )
 CLUSTER_COLUMNS = ("order.status", "customer.state", "customer.city", "order.purchase_timestamp")
+_HEADER = "#"
 
 
-def purchase_month(ts: F.Column) -> F.Column:
+@dataclasses.dataclass(frozen=True)
+class WrittenVersion:
+    """A version folder as written: its rows and partition folders."""
+
+    version: str
+    rows: int
+    partitions: tuple[str, ...]
+
+
+def purchase_month(ts: Column) -> Column:
     """Partition value of a purchase time: yyyyMM as an int, null for null."""
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
@@ -47,90 +68,129 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def _versions_dir(store: str) -> str:
-    return f"{store.rstrip('/')}/versions"
+def _root(store: str) -> str:
+    return store.rstrip("/")
+
 
+def partition_folder(version: str, month: int | None) -> str:
+    """Folder of one month of a version, relative to ``<store>/data``."""
+    value = NULL_PARTITION if month is None else str(month)
+    return f"{VERSION_COLUMN}={version}/{PARTITION_COLUMN}={value}"
 
-def _commits_dir(store: str) -> str:
-    return f"{store.rstrip('/')}/commits"
 
+def month_of(folder: str) -> int | None:
+    value = folder.rsplit("=", 1)[1]
+    return None if value == NULL_PARTITION else int(value)
+
+
+def _observed(observation: Observation) -> dict:
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
 
-def write_version(
-    docs: DataFrame, store: str, version: str, observation: Observation | None = None
-) -> str:
-    """Write ``docs`` as an uncommitted version folder; returns its path.
 
-    ``observation``, when given, receives ``rows``: the documents written.
+def write_version(docs: DataFrame, store: str, version: str) -> WrittenVersion:
+    """Write ``docs`` as the uncommitted folder of ``version``.
+
+    Rows and the months written are observed during the write itself.
     """
-    path = f"{_versions_dir(store)}/{version}"
     cluster = [F.col(PARTITION_COLUMN)] + [F.col(c) for c in CLUSTER_COLUMNS]
+    seen = Observation(f"write-{version}")
     laid_out = (
         docs.select(*DOCUMENT_COLUMNS)
         .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
         .repartitionByRange(*cluster)
         .sortWithinPartitions(*cluster)
+        .observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(PARTITION_COLUMN).alias("months"),
+            F.max(F.col(PARTITION_COLUMN).isNull()).alias("null_month"),
+        )
     )
-    if observation is not None:
-        laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    (
-        laid_out.write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(
+        f"{_root(store)}/data/{VERSION_COLUMN}={version}"
     )
-    return path
-
-
-def commit_version(spark: SparkSession, store: str, version: str) -> None:
-    """Make ``version`` the store's visible contents."""
-    (
-        spark.createDataFrame([(version,)], "value string")
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .text(f"{_commits_dir(store)}/{version}")
+    metrics = _observed(seen)
+    months: list[int | None] = sorted(metrics.get("months") or [])
+    if metrics.get("null_month"):
+        months.append(None)
+    folders = tuple(partition_folder(version, m) for m in months)
+    return WrittenVersion(version, int(metrics.get("rows") or 0), folders)
+
+
+def commit_version(spark: SparkSession, store: str, version: str, partitions: tuple[str, ...]) -> None:
+    """Make ``version``, made of ``partitions``, the store's visible contents."""
+    lines = [(_HEADER + version,)] + [(p,) for p in partitions]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(
+        f"{_root(store)}/commits/{version}"
+    )
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{_root(store)}/latest"
     )
 
 
 def write_documents(docs: DataFrame, store: str) -> str:
     """Replace the whole store with ``docs``; returns the committed version.
 
-    Nothing of the previous contents stays visible. Earlier versions are kept
-    on disk for readers still using them; removing them is left to the
+    Nothing of the previous contents stays visible. Earlier versions stay on
+    disk for readers still using them; removing them is left to the
     operator's retention policy.
     """
-    version = new_version()
-    write_version(docs, store, version)
-    commit_version(docs.sparkSession, store, version)
-    return version
+    written = write_version(docs, store, new_version())
+    commit_version(docs.sparkSession, store, written.version, written.partitions)
+    return written.version
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
     """Name of the newest committed version, or None for an empty store."""
     try:
-        row = (
-            spark.read.option("recursiveFileLookup", True)
-            .text(_commits_dir(store))
-            .agg(F.max("value").alias("v"))
-            .first()
-        )
+        row = spark.read.text(f"{_root(store)}/latest").first()
+        if row is not None:
+            return row["value"]
+    except AnalysisException:
+        pass
+    try:
+        heads = spark.read.option("recursiveFileLookup", True).text(f"{_root(store)}/commits")
+        row = heads.where(F.col("value").startswith(_HEADER)).agg(F.max("value").alias("v")).first()
     except AnalysisException:
         return None
-    return None if row is None else row["v"]
+    return None if row is None or row["v"] is None else row["v"][len(_HEADER):]
+
 
+def current_partitions(spark: SparkSession, store: str) -> tuple[str | None, list[str]]:
+    """The newest committed version and the partition folders it lists."""
+    version = current_version(spark, store)
+    if version is None:
+        return None, []
+    lines = spark.read.text(f"{_root(store)}/commits/{version}").collect()
+    return version, sorted(r["value"] for r in lines if not r["value"].startswith(_HEADER))
+
+
+def read_partitions(spark: SparkSession, store: str, partitions: list[str]) -> DataFrame:
+    """Documents of the listed partition folders, with version and month."""
+    if not partitions:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    base = f"{_root(store)}/data"
+    return (
+        spark.read.schema(STORE_SCHEMA)
+        .option("basePath", base)
+        .parquet(*[f"{base}/{p}" for p in partitions])
+        .select(*[f.name for f in STORE_SCHEMA.fields])
+    )
 
-def read_documents(
-    spark: SparkSession, store: str, with_partition: bool = False
-) -> DataFrame:
+
+def read_documents(spark: SparkSession, store: str, with_partition: bool = False) -> DataFrame:
     """Read the committed documents with the declared document schema.
 
     An empty or missing store reads as zero rows with the same columns.
     ``with_partition`` keeps the ``purchase_month`` column for pruning.
     """
-    version = current_version(spark, store)
-    if version is None:
-        docs = spark.createDataFrame([], STORE_SCHEMA)
-    else:
-        docs = spark.read.schema(STORE_SCHEMA).parquet(f"{_versions_dir(store)}/{version}")
-    return docs if with_partition else docs.select(*DOCUMENT_COLUMNS)
+    _, partitions = current_partitions(spark, store)
+    docs = read_partitions(spark, store, partitions)
+    keep = DOCUMENT_COLUMNS + ([PARTITION_COLUMN] if with_partition else [])
+    return docs.select(*keep)
 
 
 def _timestamp_text(ts: F.Column) -> F.Column:

@@ -132,3 +132,22 @@ def test_upsert_is_idempotent(spark, store, tmp):
     assert sorted(map(str, read_documents(spark, copy).collect())) == once
     assert read_documents(spark, copy).where(F.col("order.status") == "x").count() == 5
     assert read_documents(spark, copy).count() == docs.count()
+
+
+def test_upsert_rewrites_only_touched_months(spark, store, tmp):
+    from orderlake.sources.store import current_partitions, write_documents
+
+    docs = read_documents(spark, store, with_partition=True)
+    copy = os.path.join(tmp, "months")
+    write_documents(docs.drop("purchase_month"), copy)
+    before_version, before = current_partitions(spark, copy)
+    month = docs.where(F.col("purchase_month").isNotNull()).agg(F.min("purchase_month")).first()[0]
+    some = docs.where(F.col("purchase_month") == month).drop("purchase_month").limit(3)
+    upsert_documents(spark, copy, some)
+    after_version, after = current_partitions(spark, copy)
+    rewritten = [p for p in after if after_version in p]
+    assert len(after) == len(before)
+    assert rewritten == [p for p in after if p.endswith(f"purchase_month={month}")]
+    assert set(after) - set(rewritten) == {p for p in before if not p.endswith(f"purchase_month={month}")}
+    assert sorted(map(str, read_documents(spark, copy).collect())) == sorted(
+        map(str, docs.drop("purchase_month").collect()))
