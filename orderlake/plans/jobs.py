@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, documents, kpis, models, quality, sketches
+from orderlake.operators import analytics, documents, fulfilment, kpis, models, quality, sketches
 from orderlake.plans.etl import refresh_and_report as _refresh_and_report
 from orderlake.plans.etl import run_etl as _run_etl
 from orderlake.plans.store_ops import select_orders as _select_orders
@@ -129,6 +129,18 @@ def missing_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.missing_value_profile(_stored(spark, raw_dir))
 
 
+# --- fulfilment ----------------------------------------------------------------
+
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.seller_performance(
+        raw_sources.scan_seller_lines(spark, raw_dir), raw_sources.scan_order_handover(spark, raw_dir)
+    )
+
+
+def carrier_handover_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.carrier_handover_lag(raw_sources.scan_order_handover(spark, raw_dir))
+
+
 # --- the store -----------------------------------------------------------------
 
 def run_etl(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -54,6 +54,24 @@ PAYMENTS_SCHEMA = _struct(
     ("payment_value", DoubleType()),
 )
 
+# Raw columns read only by the fulfilment reports, which the documents leave
+# out: each line's seller and shipping deadline, each order's carrier
+# hand-over time.
+SELLER_LINES_SCHEMA = _struct(
+    ("order_id", StringType()),
+    ("seller_id", StringType()),
+    ("shipping_limit_date", StringType()),
+    ("price", DoubleType()),
+    ("freight_value", DoubleType()),
+)
+
+ORDER_HANDOVER_SCHEMA = _struct(
+    ("order_id", StringType()),
+    ("order_purchase_timestamp", StringType()),
+    ("order_approved_at", StringType()),
+    ("order_delivered_carrier_date", StringType()),
+)
+
 # Bundle names used throughout the ETL, mapped to their declared schemas.
 RAW_SCHEMAS = {
     "orders": ORDERS_SCHEMA,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from orderlake.functions import duckdb_sql
 from orderlake.functions.cleaning import null_missing_tokens, parse_zip_prefix
-from orderlake.schemas import RAW_SCHEMAS
+from orderlake.schemas import ORDER_HANDOVER_SCHEMA, RAW_SCHEMAS, SELLER_LINES_SCHEMA
 
 # File name (without extension) of each raw table inside an export folder.
 RAW_TABLE_FILES = {
@@ -103,6 +103,18 @@ def scan_products(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Da
     return scan_table(spark, raw_dir, "products", fmt)
 
 
+def scan_seller_lines(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Order lines with their seller and shipping deadline (still text)."""
+    path = _table_path(raw_dir, "order_items", fmt)
+    return conform(read_raw(spark, path, fmt), SELLER_LINES_SCHEMA)
+
+
+def scan_order_handover(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Order rows with purchase, approval and carrier hand-over text."""
+    path = _table_path(raw_dir, "orders", fmt)
+    return conform(read_raw(spark, path, fmt), ORDER_HANDOVER_SCHEMA)
+
+
 def scan_payments(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Payments of orders."""
     return scan_table(spark, raw_dir, "payments", fmt)
