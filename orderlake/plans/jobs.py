@@ -18,7 +18,7 @@ from orderlake.operators import analytics, documents, fulfilment, kpis, models,
 from orderlake.plans.etl import refresh_and_report as _refresh_and_report
 from orderlake.plans.etl import run_etl as _run_etl
 from orderlake.plans.store_ops import select_orders as _select_orders
-from orderlake.session import scratch_path
+from orderlake.session import literal_rows, scratch_path
 from orderlake.sources import raw as raw_sources
 from orderlake.sources.store import export_jsonl, read_documents as _read_documents, read_jsonl
 
@@ -154,7 +154,8 @@ def read_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     run = _run_etl(spark, raw_dir, scratch_path(spark, "documents"))
     row = (run.joined_rows, run.documents_built, run.documents_stored, run.documents_rejected)
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         [row],
         "joined_rows bigint, documents_built bigint, documents_stored bigint, "
         "documents_rejected bigint",

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # runtime sizes, splits skewed join partitions and coalesces small shuffles.
@@ -59,3 +61,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A zero-row DataFrame of ``schema`` (a struct type or DDL text).
+
+    Planned entirely on the JVM: unlike ``createDataFrame([])`` it starts no
+    Python workers, and the optimizer sees an empty relation it can prune.
+    """
+    if isinstance(schema, str):
+        schema = DataType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small DataFrame of literal ``rows``, built as JVM literals."""
+    if isinstance(schema, str):
+        schema = DataType.fromDDL(schema)
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

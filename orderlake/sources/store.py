@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from orderlake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from orderlake.session import empty_frame, literal_rows
 
 PARTITION_COLUMN = "purchase_month"
 VERSION_COLUMN = "version"
@@ -123,10 +124,10 @@ def write_version(docs: DataFrame, store: str, version: str) -> WrittenVersion:
 def commit_version(spark: SparkSession, store: str, version: str, partitions: tuple[str, ...]) -> None:
     """Make ``version``, made of ``partitions``, the store's visible contents."""
     lines = [(_HEADER + version,)] + [(p,) for p in partitions]
-    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("errorifexists").text(
+    literal_rows(spark, lines, "value string").coalesce(1).write.mode("errorifexists").text(
         f"{_root(store)}/commits/{version}"
     )
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+    literal_rows(spark, [(version,)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{_root(store)}/latest"
     )
 
@@ -171,7 +172,7 @@ def current_partitions(spark: SparkSession, store: str) -> tuple[str | None, lis
 def read_partitions(spark: SparkSession, store: str, partitions: list[str]) -> DataFrame:
     """Documents of the listed partition folders, with version and month."""
     if not partitions:
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return empty_frame(spark, STORE_SCHEMA)
     base = f"{_root(store)}/data"
     return (
         spark.read.schema(STORE_SCHEMA)

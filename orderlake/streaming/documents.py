@@ -32,6 +32,7 @@ from orderlake.operators.documents import build_documents
 from orderlake.operators.kpis import _check_limit, report_table
 from orderlake.plans.store_ops import upsert_documents
 from orderlake.schemas import RAW_SCHEMAS
+from orderlake.session import empty_frame
 from orderlake.sources.raw import conform
 from orderlake.sources.store import read_documents
 from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
@@ -57,7 +58,7 @@ def _landing(spark: SparkSession, landing: str, table: str) -> DataFrame:
     try:
         stored = spark.read.schema(FEED_SCHEMAS[table]).parquet(f"{landing}/{table}")
     except AnalysisException:
-        stored = spark.createDataFrame([], FEED_SCHEMAS[table])
+        stored = empty_frame(spark, FEED_SCHEMAS[table])
     return conform(stored, RAW_SCHEMAS[table])
 
 
@@ -157,7 +158,12 @@ def maintain_documents(
             )
         batch_df.unpersist()
         landed = {table: _landing(spark, landing, table) for table in TABLES}
-        ids = _affected_ids(batch, landed)
+        # The affected ids and the rebuilt documents feed several actions
+        # below (KPI deltas, the months an upsert touches, the write itself).
+        # Each is checkpointed to the shared checkpoint folder once, which
+        # cuts the lineage: later plans start from those files instead of
+        # re-planning and re-running the rebuild, and survive a lost executor.
+        ids = _affected_ids(batch, landed).checkpoint()
         orders = landed["orders"].join(ids, "order_id", "left_semi")
         items = landed["order_items"].join(ids, "order_id", "left_semi")
         bundle = {
@@ -171,7 +177,7 @@ def maintain_documents(
                 items.select("product_id").distinct(), "product_id", "left_semi"
             ),
         }
-        fresh = build_documents(bundle)
+        fresh = build_documents(bundle).checkpoint()
         if deltas is not None and not _exists(spark, f"{deltas}/batch={batch_id}"):
             old = read_documents(spark, store).join(ids.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
             change = document_contributions(old, -1).unionByName(document_contributions(fresh, +1))
@@ -194,7 +200,7 @@ def contribution_totals(spark: SparkSession, deltas: str) -> DataFrame:
     try:
         rows = spark.read.schema(DELTA_SCHEMA + ", batch long").parquet(deltas)
     except AnalysisException:
-        rows = spark.createDataFrame([], DELTA_SCHEMA)
+        rows = empty_frame(spark, DELTA_SCHEMA)
     return (
         rows.groupBy("kind", "dim")
         .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
