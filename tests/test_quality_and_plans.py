@@ -67,6 +67,16 @@ def test_missing_profile_matches_pandas(spark, data_dir):
             assert row["missing_share"] == pytest.approx((nulls + tokens) / len(frame))
 
 
+def test_validation_reads_each_child_table_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    raw = load_all_raw(spark, folder)
+    stored = {t: read_raw(spark, os.path.join(folder, f"{f}.parquet")) for t, f in RAW_TABLE_FILES.items()}
+    plan = _plan(quality.validate_raw_tables(raw, stored))
+    for name in ("order_items", "payments"):
+        scans = [line for line in plan.splitlines() if line.startswith("Location:") and f"/{name}.parquet" in line]
+        assert len(scans) == 1, name
+
+
 @pytest.fixture(scope="module")
 def store(spark, data_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("store") / "docs")
