@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # runtime sizes, splits skewed join partitions and coalesces small shuffles.
 RECOMMENDED_CONF = {
@@ -23,6 +26,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Stateful streams keep one entry per order id ever seen (re-sent order
+    # rows have no lateness bound): RocksDB keeps that state on local disk
+    # rather than in executor memory, and checkpoints only its changes.
+    STATE_STORE_PROVIDER_KEY: ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pytest
 
+from orderlake.session import ROCKSDB_STATE_STORE, STATE_STORE_PROVIDER_KEY
 from orderlake.streaming import joined, orders
 
 ORDER_COLUMNS = [
@@ -39,6 +40,23 @@ def test_dedupe_survives_a_restart(spark, tmp):
     assert ids == ["a", "b", "c"]
 
 
+def test_dedupe_state_in_rocksdb_survives_a_restart(spark, tmp):
+    feed, sink, cp = (os.path.join(tmp, x) for x in ("feed", "sink", "cp"))
+    previous = spark.conf.get(STATE_STORE_PROVIDER_KEY)
+    spark.conf.set(STATE_STORE_PROVIDER_KEY, ROCKSDB_STATE_STORE)
+    try:
+        _append(spark, feed, [_order("a"), _order("a"), _order("b")], ORDER_SCHEMA)
+        orders.dedupe_orders(spark, feed, sink, cp)
+        _append(spark, feed, [_order("b", status="shipped"), _order("c"), _order("a")], ORDER_SCHEMA)
+        orders.dedupe_orders(spark, feed, sink, cp)
+    finally:
+        spark.conf.set(STATE_STORE_PROVIDER_KEY, previous)
+    ids = sorted(r["order_id"] for r in spark.read.parquet(sink).collect())
+    assert ids == ["a", "b", "c"]
+    with open(os.path.join(cp, "offsets", "1")) as fh:
+        assert "RocksDBStateStoreProvider" in fh.read()
+
+
 def test_payments_before_their_order_wait_for_it(spark, tmp):
     ofeed, pfeed, sink, cp = (os.path.join(tmp, x) for x in ("o", "p", "sink", "cp"))
     _append(spark, pfeed, [("x", 1, "voucher", 1, 10.0), ("x", 2, "voucher", 1, 5.5),
