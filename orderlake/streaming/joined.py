@@ -4,10 +4,13 @@ Orders and their children (lines or payments) are unioned into one stream
 and grouped by order id into a ``applyInPandasWithState`` operator. The
 per-order state holds what has been seen of that order (its purchase dates,
 or whether it exists, and the children still waiting for it). Each
-micro-batch emits signed contributions that are appended exactly once to a
-Parquet sink; the result is the sum of the contributions per group. State
-per order is a few values, so it stays small however many rows an order has,
-and the rows of one order in a micro-batch reach the function in chunks.
+micro-batch emits signed per-order contributions, which are summed per
+report group (purchase day, payment type) before they are written under the
+micro-batch's id, so a replayed batch overwrites its own totals and each
+batch adds at most one row per group to the sink. The result is the sum of
+the batch totals per group. State per order is a few values, so it stays
+small however many rows an order has, and the rows of one order in a
+micro-batch reach the function in chunks.
 """
 
 from __future__ import annotations
@@ -16,12 +19,32 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from orderlake.session import empty_frame
 from orderlake.streaming.feeds import purchase_date, read_feed, run_available
 
+
+def _batch_totals(sink: str, key: str, *measures: str):
+    """foreachBatch writer: the batch's contributions summed per ``key``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
+        totals.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return write
+
+
+def _read_totals(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """Every batch's totals in ``sink``; none before the first batch ran."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException:
+        return empty_frame(spark, schema)
+
 _EVENT = "order_id string, kind string, day date, payment_type string, cents long, n long"
 
 
@@ -82,13 +105,15 @@ def daily_orders(
     deltas = events.groupBy("order_id").applyInPandasWithState(
         _daily, _DAILY_OUT, _DAILY_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    run_available(deltas.writeStream.format("parquet").option("path", sink), checkpoint)
+    writer = deltas.writeStream.outputMode("append").foreachBatch(
+        _batch_totals(sink, "purchase_date", "orders", "lines")
+    )
+    run_available(writer, checkpoint)
 
 
 def read_daily_orders(spark: SparkSession, sink: str) -> DataFrame:
     return (
-        spark.read.schema(_DAILY_OUT)
-        .parquet(sink)
+        _read_totals(spark, sink, _DAILY_OUT)
         .groupBy("purchase_date")
         .agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
     )
@@ -156,14 +181,16 @@ def payment_mix(
     deltas = events.groupBy("order_id").applyInPandasWithState(
         _mix, _MIX_OUT, _MIX_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    run_available(deltas.writeStream.format("parquet").option("path", sink), checkpoint)
+    writer = deltas.writeStream.outputMode("append").foreachBatch(
+        _batch_totals(sink, "payment_type", "count", "cents")
+    )
+    run_available(writer, checkpoint)
 
 
 def read_payment_mix(spark: SparkSession, sink: str) -> DataFrame:
     """The payment mix from the appended contributions, largest share first."""
     totals = (
-        spark.read.schema(_MIX_OUT)
-        .parquet(sink)
+        _read_totals(spark, sink, _MIX_OUT)
         .groupBy("payment_type")
         .agg(F.sum("count").alias("count"), F.sum("cents").alias("cents"))
     )
