@@ -31,6 +31,7 @@ from orderlake.functions.money import (
     payments_total_dec,
 )
 from orderlake.operators.kpis import _check_limit, _delay_millis, explode_items, explode_payments
+from orderlake.session import checkpoint_root
 
 def _purchase() -> Column:
     return F.col("order.purchase_timestamp")
@@ -175,6 +176,7 @@ def days_between_orders(docs: DataFrame) -> DataFrame:
     last row of every partition (one row per partition) is then handed to the
     next partition, and each partition pairs rows with their predecessors.
     """
+    checkpoint_root(docs.sparkSession)
     key = ["unique_id", "ts", "order_id"]
     rows = docs.where(F.col("customer.unique_id").isNotNull() & _purchase().isNotNull()).select(
         F.col("customer.unique_id").alias("unique_id"), F.col("_id").alias("order_id"), _purchase().alias("ts")

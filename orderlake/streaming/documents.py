@@ -32,7 +32,7 @@ from orderlake.operators.documents import build_documents
 from orderlake.operators.kpis import _check_limit, report_table
 from orderlake.plans.store_ops import upsert_documents
 from orderlake.schemas import RAW_SCHEMAS
-from orderlake.session import empty_frame
+from orderlake.session import checkpoint_root, empty_frame
 from orderlake.sources.raw import conform
 from orderlake.sources.store import read_documents
 from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
@@ -144,6 +144,8 @@ def maintain_documents(
     ``deltas``, signed KPI contributions are written there per batch.
     """
 
+    checkpoint_root(spark)
+
     def process(batch_df: DataFrame, batch_id: int) -> None:
         batch_df = batch_df.persist()
         batch = {}
