@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import DOCUMENT_COLUMNS
+from orderlake.session import checkpoint_root
 from orderlake.sources.store import (
     PARTITION_COLUMN,
     commit_version,
@@ -75,8 +76,13 @@ def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame) -> st
     """
     _, partitions = current_partitions(spark, store)
     current = read_partitions(spark, store, partitions)
-    fresh = new_docs.select(*DOCUMENT_COLUMNS).withColumn(
-        PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp"))
+    # The new documents feed two queries (the months they touch, then the
+    # write); checkpointing them once keeps both from rebuilding them.
+    checkpoint_root(spark)
+    fresh = (
+        new_docs.select(*DOCUMENT_COLUMNS)
+        .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
+        .checkpoint()
     )
     ids = fresh.select("_id")
     touched = (
