@@ -88,3 +88,19 @@ def test_sample_is_seeded_and_stratified(docs):
     for state, n in sizes.items():
         k = drawn.get(state, 0)
         assert abs(k - 0.1 * n) <= 3 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_small_groups_are_counted_exactly(spark):
+    # made-up people: group g holds g distinct ids, each seen twice
+    ids = spark.range(1, 121).select(
+        F.col("id").alias("g"), F.explode(F.sequence(F.lit(1), F.col("id") * 2)).alias("i")
+    )
+    docs = ids.select(
+        F.struct(
+            F.col("g").cast("string").alias("state"),
+            F.concat_ws("-", F.col("g"), F.col("i") % F.col("g")).alias("unique_id"),
+        ).alias("customer")
+    )
+    out = {r["state"]: r["people_estimate"] for r in sketches.approx_distinct_customers_by_state(docs).collect()}
+    assert all(out[str(g)] == g for g in range(1, 100))
+    assert all(abs(out[str(g)] - g) <= 0.05 * g for g in range(100, 121))
