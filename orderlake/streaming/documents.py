@@ -4,9 +4,9 @@ The five feeds are unioned into one stream of (table, JSON row) envelopes,
 so a single query with a single checkpoint sees every arrival. Each
 micro-batch, in ``foreachBatch``:
 
-1. appends its raw rows to per-table landing tables under
-   ``<landing>/<table>/batch=<id>`` (a replayed batch overwrites its own
-   folder, so a retry never duplicates rows);
+1. lands its raw rows in one write under ``<landing>/batch=<id>/table=<t>``
+   (a replayed batch overwrites its own folder, so a retry never duplicates
+   rows);
 2. finds the orders the batch can change: orders, lines and payments in the
    batch, orders of accounts in the batch and orders with lines of products
    in the batch;
@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.money import MILLIS_PER_DAY, MONEY_DECIMAL, ms_between
 from orderlake.operators.documents import build_documents
@@ -40,6 +41,13 @@ from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
 TABLES = ("orders", "customers", "products", "order_items", "payments")
 DELTA_SCHEMA = "kind string, dim string, n long, amount decimal(38,2)"
 
+# Columns of the landing table: every feed's columns (feeds that share a
+# column name give it the same type). Each micro-batch lands all its rows in
+# one write, partitioned by feed.
+LANDING_SCHEMA = StructType(
+    list({f.name: f for table in TABLES for f in FEED_SCHEMAS[table].fields}.values())
+)
+
 
 def _envelopes(spark: SparkSession, paths: dict[str, str], fmt: str) -> DataFrame:
     stream = None
@@ -54,12 +62,19 @@ def _envelopes(spark: SparkSession, paths: dict[str, str], fmt: str) -> DataFram
     return stream
 
 
-def _landing(spark: SparkSession, landing: str, table: str) -> DataFrame:
+def _landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One feed's rows landed under ``path`` (one batch, or the whole landing
+    folder), scanned into the feed's declared schema."""
     try:
-        stored = spark.read.schema(FEED_SCHEMAS[table]).parquet(f"{landing}/{table}")
+        rows = (
+            spark.read.schema(LANDING_SCHEMA)
+            .parquet(path)
+            .where(F.col("table") == table)
+            .select(*FEED_SCHEMAS[table].fieldNames())
+        )
     except AnalysisException:
-        stored = empty_frame(spark, FEED_SCHEMAS[table])
-    return conform(stored, RAW_SCHEMAS[table])
+        rows = empty_frame(spark, FEED_SCHEMAS[table])
+    return conform(rows, RAW_SCHEMAS[table])
 
 
 def document_contributions(docs: DataFrame, sign: int) -> DataFrame:
@@ -147,19 +162,12 @@ def maintain_documents(
     checkpoint_root(spark)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df = batch_df.persist()
-        batch = {}
-        for table in TABLES:
-            rows = batch_df.where(F.col("table") == table).select(
-                F.from_json("row", FEED_SCHEMAS[table]).alias("r")
-            ).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{landing}/{table}/batch={batch_id}")
-            batch[table] = conform(
-                spark.read.schema(FEED_SCHEMAS[table]).parquet(f"{landing}/{table}/batch={batch_id}"),
-                RAW_SCHEMAS[table],
-            )
-        batch_df.unpersist()
-        landed = {table: _landing(spark, landing, table) for table in TABLES}
+        here = f"{landing}/batch={batch_id}"
+        batch_df.select(F.from_json("row", LANDING_SCHEMA).alias("r"), "table").select(
+            "r.*", "table"
+        ).write.mode("overwrite").partitionBy("table").parquet(here)
+        batch = {table: _landed(spark, here, table) for table in TABLES}
+        landed = {table: _landed(spark, landing, table) for table in TABLES}
         # The affected ids and the rebuilt documents feed several actions
         # below (KPI deltas, the months an upsert touches, the write itself).
         # Each is checkpointed to the shared checkpoint folder once, which
