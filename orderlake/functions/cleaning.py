@@ -5,6 +5,8 @@ prefixes as text with junk mixed in. Each helper here maps one raw column to
 its clean form with built-in functions only.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def null_missing_tokens(col: Column) -> Column:
     return F.when(~col.isin(*MISSING_TOKENS), col)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp, which a
+    comparison with a zone-free column would convert through the session
+    time zone; a text literal cast to TIMESTAMP_NTZ is folded to a zone-free
+    constant that Parquet filters can use.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_timestamp(col: Column) -> Column:
     """Parse timestamp text to TIMESTAMP_NTZ; anything unparseable is null.
 

@@ -32,9 +32,25 @@ def money_sum(*amounts: Column) -> Column:
     return F.coalesce(F.sum(term), F.lit(0).cast(MONEY_DECIMAL)).cast("double")
 
 
+def as_utc_instant(ts: Column) -> Column:
+    """A zone-free timestamp as the instant with the same reading in UTC.
+
+    Spark turns a TIMESTAMP_NTZ into an instant through the session time
+    zone wherever one is needed (``timestamp_diff`` included), which moves
+    times that fall in a daylight-saving gap. Building the instant from the
+    fields with an explicit UTC zone keeps the arithmetic independent of the
+    session zone.
+    """
+    return F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.extract(F.lit("SECOND"), ts), F.lit("UTC"),
+    )
+
+
 def ms_between(start: Column, end: Column) -> Column:
-    """Signed milliseconds from ``start`` to ``end`` (zone-free timestamps)."""
-    return F.timestamp_diff("MILLISECOND", start, end)
+    """Signed milliseconds from ``start`` to ``end`` (zone-free timestamps),
+    whatever the session time zone."""
+    return F.timestamp_diff("MILLISECOND", as_utc_instant(start), as_utc_instant(end))
 
 
 def exact_mean(values: Column) -> Column:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.cleaning import ntz_literal
 from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.session import checkpoint_root
 from orderlake.sources.store import (
@@ -55,10 +56,10 @@ def select_orders(
     if city is not None:
         cond = cond & (F.col("customer.city") == F.lit(city))
     if purchased_from is not None:
-        cond = cond & (ts >= F.lit(purchased_from)) & (part >= _month_key(purchased_from))
+        cond = cond & (ts >= ntz_literal(purchased_from)) & (part >= _month_key(purchased_from))
     if purchased_until is not None:
         last = purchased_until - dt.timedelta(microseconds=1)
-        cond = cond & (ts < F.lit(purchased_until)) & (part <= _month_key(last))
+        cond = cond & (ts < ntz_literal(purchased_until)) & (part <= _month_key(last))
     if category is not None:
         cond = cond & F.array_contains(F.col("items.product_category"), category)
     return docs.where(cond).select(*DOCUMENT_COLUMNS)

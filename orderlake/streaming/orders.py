@@ -12,11 +12,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import parse_timestamp
-from orderlake.functions.money import MILLIS_PER_DAY, ms_between
+from orderlake.functions.money import MILLIS_PER_DAY, as_utc_instant, ms_between
 from orderlake.streaming.feeds import read_feed, run_available
 
 # Order lifecycle ranks: a re-sent row replaces the current status only when
@@ -57,6 +57,13 @@ def delivery_alerts(
     run_available(alerts.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
+def _as_wall_clock(instant: Column) -> Column:
+    """The zone-free time whose UTC reading is ``instant``; the inverse of
+    ``as_utc_instant``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def hourly_orders(
     spark: SparkSession, orders_path: str, sink: str, checkpoint: str, lateness: str = "2 hours"
 ) -> None:
@@ -67,7 +74,7 @@ def hourly_orders(
     passes its end.
     """
     orders = read_feed(spark, orders_path, "orders").select(
-        "order_id", parse_timestamp(F.col("order_purchase_timestamp")).cast("timestamp").alias("ts")
+        "order_id", as_utc_instant(parse_timestamp(F.col("order_purchase_timestamp"))).alias("ts")
     ).where(F.col("ts").isNotNull())
     counts = (
         orders.withWatermark("ts", lateness)
@@ -75,8 +82,8 @@ def hourly_orders(
         .groupBy(F.window("ts", "1 hour"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            _as_wall_clock(F.col("window.start")).alias("hour_start"),
+            _as_wall_clock(F.col("window.end")).alias("hour_end"),
             "orders",
         )
     )

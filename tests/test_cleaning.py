@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import (
     MISSING_TOKENS,
+    ntz_literal,
     null_missing_tokens,
     parse_timestamp,
     parse_zip_prefix,
     title_case,
 )
+from orderlake.functions.money import ms_between
 
 
 def _one(spark, values, fn, dtype="string"):
@@ -96,3 +98,22 @@ def test_title_case_equals_python_title(spark, texts):
     assert again == out
     upper = _one(spark, [t.upper() for t in texts], title_case)
     assert upper == out
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    # made-up times around a daylight-saving gap of the session zone (clocks
+    # jumped from 00:00 to 01:00 there that night)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        times = spark.createDataFrame(
+            [("2018-11-03 23:30:00", "2018-11-04 00:30:00")], "a string, b string"
+        ).select(parse_timestamp(F.col("a")).alias("a"), parse_timestamp(F.col("b")).alias("b"))
+        row = times.select(
+            ms_between(F.col("a"), F.col("b")).alias("ms"),
+            (F.col("b") >= ntz_literal(dt.datetime(2018, 11, 4, 0, 30))).alias("at_or_after"),
+            (F.col("a") < ntz_literal(dt.datetime(2018, 11, 4))).alias("before"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row["ms"], row["at_or_after"], row["before"]) == (3_600_000, True, True)
