@@ -91,6 +91,8 @@ def test_select_reads_only_matching_parts(spark, store):
     plan = _plan(picked)
     assert "PartitionFilters: [isnotnull(purchase_month" in plan
     assert "EqualTo(order.status,delivered)" in plan and "EqualTo(customer.state,SP)" in plan
+    assert "GreaterThanOrEqual(order.purchase_timestamp,2022-01-01T00:00)" in plan
+    assert "LessThan(order.purchase_timestamp,2022-04-01T00:00)" in plan
     docs = read_documents(spark, store)
     brute = docs.where(
         (F.col("order.status") == "delivered") & (F.col("customer.state") == "SP")
