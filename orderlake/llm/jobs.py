@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import contamination
+from orderlake.llm.html_text import extract_text
+from orderlake.llm.licences import find_licences
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.passages import remove_repeated_passages
+from orderlake.llm.pseudonyms import pseudonymise
 from orderlake.llm.quality_cascade import apply_rules
 from orderlake.llm.quality_classifier import train_and_score
 from orderlake.llm.shards import assign_shards
 from orderlake.llm.simhash import near_duplicates
 
+PSEUDONYM_KEY = "spark.orderlake.pseudonymKey"
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -79,3 +83,22 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(table(spark, tables_dir, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms.
+
+    The secret key is the session setting ``spark.orderlake.pseudonymKey``.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, "unset")
+    return pseudonymise(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known licences that each document is or names."""
+    return find_licences(table(spark, tables_dir, "documents"))
