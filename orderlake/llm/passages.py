@@ -20,7 +20,9 @@ their chunk then meet those of other chunks by digest.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from orderlake.llm.suffix_array import share_prefix, suffix_array, words_at
 LENGTH = 100
 GRAM = 24
 SEGMENT = 1 << 20  # longer texts are hashed in overlapping parts
-BLOCK = 4 << 20  # bytes per suffix array
+BLOCK = 1 << 19  # bytes per suffix array, few enough for the processor's cache
 CHUNK = 20_000  # regions of one anchor per task
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,9 +71,9 @@ class RollingHash:
         return _mixed((self.sums[size:] - self.sums[:n]) * self.inverse[:n])
 
 
-def regions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, content hash, first window and number of windows of each
-    region of ``data`` (at most ``SEGMENT + LENGTH`` bytes)."""
+def regions(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, content hash, first window, number of windows and place of the
+    anchor (from the region's start) of each region of ``data`` (at most ``SEGMENT + LENGTH`` bytes)."""
     rolling = RollingHash(data)
     grams = rolling.grams(GRAM)
     bits = np.uint64(21)
@@ -85,10 +87,10 @@ def regions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     anchor = (least & np.uint64((1 << 21) - 1)).astype(np.int64)
     start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     count = np.diff(start, append=len(anchor))
-    return grams[anchor[start]], rolling.of(start, start + count + LENGTH - 1), start, count
+    return grams[anchor[start]], rolling.of(start, start + count + LENGTH - 1), start, count, anchor[start] - start
 
 
-REGION = "id long, start long, windows int, anchor long, digest long, repeated boolean"
+REGION = "id long, start long, windows int, at int, anchor long, digest long, repeated boolean"
 
 
 def _region_rows(batches):
@@ -100,22 +102,22 @@ def _region_rows(batches):
         for doc, data in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
             whole = np.frombuffer(data or b"", np.uint8)
             for at in range(0, max(len(whole) - LENGTH + 1, 0), SEGMENT):
-                anchor, digest, start, count = regions(whole[at : at + SEGMENT + LENGTH - 1])
-                found.append((np.full(len(start), doc), start + at, count, anchor, digest))
+                anchor, digest, start, count, place = regions(whole[at : at + SEGMENT + LENGTH - 1])
+                found.append((np.full(len(start), doc), start + at, count, place, anchor, digest))
         if not found:
             continue
-        doc, start, count, anchor, digest = map(np.concatenate, zip(*found))
+        doc, start, count, place, anchor, digest = map(np.concatenate, zip(*found))
         key = anchor * _MIX ^ digest
         order = np.lexsort((start, doc, key))
         repeated = np.zeros(len(key), bool)
         repeated[order[1:]] = key[order[1:]] == key[order[:-1]]
         own = _mixed(doc.astype(np.uint64) * _MIX + start.astype(np.uint64))
         columns = [
-            pa.array(doc), pa.array(start), pa.array(count.astype(np.int32)),
+            pa.array(doc), pa.array(start), pa.array(count.astype(np.int32)), pa.array(place.astype(np.int32)),
             pa.array(np.where(repeated, own, anchor).view(np.int64)),
             pa.array(np.where(repeated, np.uint64(0), digest).view(np.int64)), pa.array(repeated),
         ]
-        rows = pa.RecordBatch.from_arrays(columns, ["id", "start", "windows", "anchor", "digest", "repeated"])
+        rows = pa.RecordBatch.from_arrays(columns, ["id", "start", "windows", "at", "anchor", "digest", "repeated"])
         yield from (rows.slice(i, 100_000) for i in range(0, len(rows), 100_000))
 
 
@@ -147,19 +149,43 @@ def _compare_regions(batches):
     with digests."""
     held, size, last = [], 0, None
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "chunk", "id", "start", "split", "bytes"))):
+        columns = ("anchor", "chunk", "id", "start", "split", "bytes", "at")
+        for row in zip(*(batch.column(c).to_pylist() for c in columns)):
             if size >= BLOCK and row[:2] != last:
                 yield from _compared(held)
                 held, size = [], 0
-            held.append(row[2:])
+            held.append(row)
             size += len(row[5])
             last = row[:2]
     if held:
         yield from _compared(held)
 
 
+def _may_share(rows: list[tuple]) -> list[tuple]:
+    """``rows`` without regions that can't share a window with another one.
+
+    A shared window holds the anchor and ``LENGTH - GRAM`` bytes around it, so at
+    least half of those are equal on one side. Rows of a split anchor stay, as
+    the other region may be in another chunk.
+    """
+    side = (LENGTH - GRAM) // 2
+    keys, seen = [], Counter()
+    for anchor, chunk, _, _, _, data, at in rows:
+        end = at + GRAM
+        before = (anchor, chunk, 0, data[at - side : at]) if at >= side else None
+        after = (anchor, chunk, 1, data[end : end + side]) if len(data) >= end + side else None
+        keys.append((before, after))
+        seen.update((before, after))
+    del seen[None]
+    return [row for row, (a, b) in zip(rows, keys) if row[4] or seen[a] > 1 or seen[b] > 1]
+
+
 def _compared(rows):
-    ids, starts, split, strings = zip(*rows)
+    # In document order, the first of equal windows is the earliest.
+    rows = sorted(_may_share(rows), key=itemgetter(2, 3))
+    if not rows:
+        return
+    _, _, ids, starts, split, strings, _ = zip(*rows)
     string, offset, repeated = repeated_windows(list(strings))
     ids, starts, split = np.array(ids, np.int64), np.array(starts, np.int64), np.array(split)
     # Neighbouring repeated windows of one string make one row.
@@ -192,22 +218,20 @@ def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     near = Window.partitionBy("anchor")
     met = checkpointed(
         texts.mapInArrow(_region_rows, REGION)
+        .repartition("anchor")  # serves both windows
         .withColumn("repeated", F.col("repeated") | (F.row_number().over(same) > 1))
-        .withColumns({
-            "varied": F.min("digest").over(near) != F.max("digest").over(near),
-            "n": F.count("*").over(near),
-        })
-        .where("repeated or varied")
-        .select("id", "start", "windows", F.when(~F.col("repeated"), F.col("anchor")).alias("anchor"), "n")
+        .withColumn("n", F.count_if(~F.col("repeated")).over(near))
+        .where("repeated or n > 1")
+        .select("id", "start", "windows", "at", F.when(~F.col("repeated"), F.col("anchor")).alias("anchor"), "n")
     )
     # Regions to compare, gathered by document to fetch their bytes.
     wanted = (
         met.where("anchor is not null")
-        .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows", "n")).alias("regions"))
+        .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows", "at", "n")).alias("regions"))
     )
     raw = F.col("text").cast("binary")
     pieces = wanted.join(texts, "id").select("id", raw.alias("raw"), F.inline("regions")).select(
-        "id", "start", "anchor",
+        "id", "start", "anchor", "at",
         F.substring("raw", F.col("start").cast("int") + 1, F.col("windows") + LENGTH - 1).alias("bytes"),
         (F.col("n") > CHUNK).alias("split"),
         F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / CHUNK)).alias("chunk"),
