@@ -20,8 +20,8 @@ their chunk then meet those of other chunks by digest.
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +36,7 @@ LENGTH = 100
 GRAM = 24
 SEGMENT = 1 << 20  # longer texts are hashed in overlapping parts
 BLOCK = 1 << 19  # bytes per suffix array, few enough for the processor's cache
-CHUNK = 20_000  # regions of one anchor per task
+CHUNK = 50_000  # different regions of one anchor that a task compares at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,14 +144,14 @@ FOUND = "id long, start long, windows int, digest long, digest2 long"
 
 
 def _compare_regions(batches):
-    """Repeated windows among the regions of each (anchor, chunk), which arrive
-    sorted. Windows that are first in a chunk of a split anchor are passed on
-    with digests."""
+    """Repeated windows among the regions of each anchor, which arrive sorted by
+    anchor. Of a split anchor any few regions are compared at a time; windows that
+    are first among them are passed on with digests."""
     held, size, last = [], 0, None
     for batch in batches:
         columns = ("anchor", "chunk", "id", "start", "split", "bytes", "at")
         for row in zip(*(batch.column(c).to_pylist() for c in columns)):
-            if size >= BLOCK and row[:2] != last:
+            if size >= BLOCK and (row[:2] != last or row[4]):
                 yield from _compared(held)
                 held, size = [], 0
             held.append(row)
@@ -161,53 +161,78 @@ def _compare_regions(batches):
         yield from _compared(held)
 
 
-def _may_share(rows: list[tuple]) -> list[tuple]:
-    """``rows`` without regions that can't share a window with another one.
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common prefix."""
+    n = min(len(a), len(b))
+    differ = int.from_bytes(a[:n], "big") ^ int.from_bytes(b[:n], "big")
+    return n - (differ.bit_length() + 7) // 8
 
-    A shared window holds the anchor and ``LENGTH - GRAM`` bytes around it, so at
-    least half of those are equal on one side. Rows of a split anchor stay, as
-    the other region may be in another chunk.
+
+def _reach(contexts: list[bytes]) -> list[int]:
+    """The longest prefix that each context shares with any other one: with a
+    neighbour in sorted order."""
+    order = sorted(range(len(contexts)), key=contexts.__getitem__)
+    longest = [0] * len(contexts)
+    for i, j in pairwise(order):
+        shared = _common(contexts[i], contexts[j])
+        longest[i], longest[j] = max(longest[i], shared), max(longest[j], shared)
+    return longest
+
+
+def _shared_parts(rows: list[tuple]) -> list[tuple]:
+    """(id, start, split, bytes) of what each region can share with others.
+
+    Equal windows hold the anchor at the same place, so they reach no further from
+    it, on either side, than some other region of the anchor agrees. Regions of a
+    split anchor stay whole, as others are elsewhere.
     """
-    side = (LENGTH - GRAM) // 2
-    keys, seen = [], Counter()
-    for anchor, chunk, _, _, _, data, at in rows:
-        end = at + GRAM
-        before = (anchor, chunk, 0, data[at - side : at]) if at >= side else None
-        after = (anchor, chunk, 1, data[end : end + side]) if len(data) >= end + side else None
-        keys.append((before, after))
-        seen.update((before, after))
-    del seen[None]
-    return [row for row, (a, b) in zip(rows, keys) if row[4] or seen[a] > 1 or seen[b] > 1]
+    parts = []
+    for (_, _, split), group in groupby(rows, key=itemgetter(0, 1, 4)):
+        found = list(group)
+        if split:
+            parts += [(id, start, split, data) for _, _, id, start, _, data, _ in found]
+            continue
+        before = _reach([row[5][: row[6]][::-1] for row in found])
+        after = _reach([row[5][row[6] + GRAM :] for row in found])
+        for (_, _, id, start, _, data, at), left, right in zip(found, before, after):
+            if left + GRAM + right >= LENGTH:
+                parts.append((id, start + at - left, split, data[at - left : at + GRAM + right]))
+    return parts
 
 
 def _compared(rows):
     # In document order, the first of equal windows is the earliest.
-    rows = sorted(_may_share(rows), key=itemgetter(2, 3))
-    if not rows:
+    parts = sorted(_shared_parts(rows), key=itemgetter(0, 1))
+    first: dict[bytes, int] = {}
+    copies = [part for i, part in enumerate(parts) if first.setdefault(part[3], i) != i]
+    if copies:
+        yield _found([c[0] for c in copies], [c[1] for c in copies], [len(c[3]) - LENGTH + 1 for c in copies])
+    if not first:
         return
-    _, _, ids, starts, split, strings, _ = zip(*rows)
+    ids, starts, split, strings = zip(*(parts[i] for i in first.values()))
     string, offset, repeated = repeated_windows(list(strings))
     ids, starts, split = np.array(ids, np.int64), np.array(starts, np.int64), np.array(split)
     # Neighbouring repeated windows of one string make one row.
     of, at = string[repeated], offset[repeated]
     new = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1))[: len(of)])
-    none = pa.nulls(len(new), pa.int64())
-    windows = pa.array(np.diff(new, append=len(of)).astype(np.int32))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(ids[of[new]]), pa.array(starts[of[new]] + at[new]), windows, none, none], _FOUND_NAMES
-    )
-    open_ = ~repeated & split[string]
-    for i in np.unique(string[open_]):
-        at = offset[open_ & (string == i)]
+    yield _found(ids[of[new]], starts[of[new]] + at[new], np.diff(new, append=len(of)))
+    alone = ~repeated & split[string]
+    for i in np.unique(string[alone]):
+        at = offset[alone & (string == i)]
         data = np.frombuffer(strings[i], np.uint8)
-        one, two = RollingHash(data).of(at, at + LENGTH), RollingHash(data ^ 255).of(at, at + LENGTH)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(at), ids[i])), pa.array(starts[i] + at), pa.array(np.ones(len(at), np.int32)),
-             pa.array(one.view(np.int64)), pa.array(two.view(np.int64))], _FOUND_NAMES
-        )
-
-
-_FOUND_NAMES = ["id", "start", "windows", "digest", "digest2"]
+        digests = [RollingHash(d).of(at, at + LENGTH).view(np.int64) for d in (data, data ^ 255)]
+        yield _found(np.full(len(at), ids[i]), starts[i] + at, np.ones(len(at)), *digests)
+
+
+def _found(ids, starts, windows, digest=None, digest2=None) -> pa.RecordBatch:
+    none = pa.nulls(len(ids), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(np.asarray(windows, np.int32)),
+            none if digest is None else pa.array(digest), none if digest2 is None else pa.array(digest2),
+        ],
+        ["id", "start", "windows", "digest", "digest2"],
+    )
 
 
 def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
