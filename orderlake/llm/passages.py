@@ -26,8 +26,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from orderlake.llm.common import checkpointed
 from orderlake.llm.suffix_array import share_prefix, suffix_array, words_at
@@ -143,6 +144,36 @@ def repeated_windows(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
 FOUND = "id long, start long, windows int, digest long, digest2 long"
 
 
+def packed(text: str) -> Column:
+    """The UTF-8 bytes of a text column, compressed for a shuffle; null is empty."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = ZstdCompressor().compress
+        return pa.array([compress(data or b"") for data in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+    pack.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(pack, "binary")(F.col(text)).alias("packed")
+
+
+PIECE = "anchor long, chunk long, id long, start long, split boolean, bytes binary, at int"
+
+
+def _region_bytes(batches):
+    """One row per wanted region, with its bytes."""
+    names = [field.split()[0] for field in PIECE.split(", ")]
+    kinds = [pa.int64()] * 4 + [pa.bool_(), pa.binary(), pa.int32()]
+    for batch in batches:
+        columns = [[] for _ in names]
+        for doc, regions_, data in zip(*(batch.column(c).to_pylist() for c in ("id", "regions", "packed"))):
+            data = ZstdDecompressor().decompress(data)
+            for region in regions_:
+                start = region["start"]
+                region["id"], region["bytes"] = doc, data[start : start + region["windows"] + LENGTH - 1]
+            for column, name in zip(columns, names):
+                column.extend(region[name] for region in regions_)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
 def _compare_regions(batches):
     """Repeated windows among the regions of each anchor, which arrive sorted by
     anchor. Of a split anchor any few regions are compared at a time; windows that
@@ -250,17 +281,11 @@ def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         .select("id", "start", "windows", "at", F.when(~F.col("repeated"), F.col("anchor")).alias("anchor"), "n")
     )
     # Regions to compare, gathered by document to fetch their bytes.
-    wanted = (
-        met.where("anchor is not null")
-        .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows", "at", "n")).alias("regions"))
-    )
-    raw = F.col("text").cast("binary")
-    pieces = wanted.join(texts, "id").select("id", raw.alias("raw"), F.inline("regions")).select(
-        "id", "start", "anchor", "at",
-        F.substring("raw", F.col("start").cast("int") + 1, F.col("windows") + LENGTH - 1).alias("bytes"),
-        (F.col("n") > CHUNK).alias("split"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / CHUNK)).alias("chunk"),
-    )
+    chunk = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / CHUNK)).alias("chunk")
+    wanted = met.where("anchor is not null").select(
+        "id", F.struct("anchor", chunk, "start", "windows", "at", (F.col("n") > CHUNK).alias("split")).alias("region")
+    ).groupBy("id").agg(F.collect_list("region").alias("regions"))
+    pieces = wanted.join(texts.select("id", packed("text")), "id").mapInArrow(_region_bytes, PIECE)
     compared = checkpointed(
         pieces.repartition("anchor", "chunk").sortWithinPartitions("anchor", "chunk", "id", "start")
         .mapInArrow(_compare_regions, FOUND)
@@ -289,8 +314,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
 
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         rows = []
-        for data, spans in zip(texts.cast(pa.binary()).to_pylist(), cuts.to_pylist()):
-            data, kept, at, runs = data or b"", [], 0, 0
+        for data, spans in zip(texts.to_pylist(), cuts.to_pylist()):
+            data, kept, at, runs = ZstdDecompressor().decompress(data), [], 0, 0
             for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
                 if start > at or not runs:
                     kept.append(data[at:start])
@@ -307,8 +332,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     cut.__annotations__ = {"texts": pa.Array, "cuts": pa.Array, "return": pa.Array}
     done = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (
-        docs.select(F.col(id), F.col(text).alias("_text"))
+        docs.select(F.col(id), packed(text))
         .join(ranges.withColumnRenamed("id", "_id"), F.col(id) == F.col("_id"), "left")
-        .select(id, done("_text", "_cuts").alias("_done"))
+        .select(id, done("packed", "_cuts").alias("_done"))
         .select(id, "_done.*")
     )
