@@ -91,7 +91,10 @@ def regions(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[anchor[start]], rolling.of(start, start + count + LENGTH - 1), start, count, anchor[start] - start
 
 
-REGION = "id long, start long, windows int, at int, anchor long, digest long, repeated boolean"
+# ``place`` packs the first window's start, the number of windows and the anchor's
+# distance from the start, or REPEATED, in one number that sorts by start.
+REGION = "id long, place long, anchor long, digest long"
+REPEATED = 255
 
 
 def _region_rows(batches):
@@ -114,11 +117,11 @@ def _region_rows(batches):
         repeated[order[1:]] = key[order[1:]] == key[order[:-1]]
         own = _mixed(doc.astype(np.uint64) * _MIX + start.astype(np.uint64))
         columns = [
-            pa.array(doc), pa.array(start), pa.array(count.astype(np.int32)), pa.array(place.astype(np.int32)),
+            pa.array(doc), pa.array(start << 16 | count << 8 | np.where(repeated, REPEATED, place)),
             pa.array(np.where(repeated, own, anchor).view(np.int64)),
-            pa.array(np.where(repeated, np.uint64(0), digest).view(np.int64)), pa.array(repeated),
+            pa.array(np.where(repeated, np.uint64(0), digest).view(np.int64)),
         ]
-        rows = pa.RecordBatch.from_arrays(columns, ["id", "start", "windows", "at", "anchor", "digest", "repeated"])
+        rows = pa.RecordBatch.from_arrays(columns, ["id", "place", "anchor", "digest"])
         yield from (rows.slice(i, 100_000) for i in range(0, len(rows), 100_000))
 
 
@@ -270,20 +273,23 @@ def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """Ranges of windows that also start earlier: ``id``, the byte where the first
     window starts and the number of ``windows``."""
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    same = Window.partitionBy("anchor", "digest").orderBy("id", "start")
+    same = Window.partitionBy("anchor", "digest").orderBy("id", "place")
     near = Window.partitionBy("anchor")
+    start, at = F.shiftright("place", 16).alias("start"), F.col("place").bitwiseAND(255)
+    windows = F.shiftright("place", 8).bitwiseAND(255).cast("int").alias("windows")
     met = checkpointed(
         texts.mapInArrow(_region_rows, REGION)
         .repartition("anchor")  # serves both windows
-        .withColumn("repeated", F.col("repeated") | (F.row_number().over(same) > 1))
+        .withColumn("repeated", (at == REPEATED) | (F.row_number().over(same) > 1))
         .withColumn("n", F.count_if(~F.col("repeated")).over(near))
         .where("repeated or n > 1")
-        .select("id", "start", "windows", "at", F.when(~F.col("repeated"), F.col("anchor")).alias("anchor"), "n")
+        .select("id", "place", F.when(~F.col("repeated"), F.struct("anchor", "n")).alias("compare"))
     )
     # Regions to compare, gathered by document to fetch their bytes.
     chunk = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / CHUNK)).alias("chunk")
-    wanted = met.where("anchor is not null").select(
-        "id", F.struct("anchor", chunk, "start", "windows", "at", (F.col("n") > CHUNK).alias("split")).alias("region")
+    split = (F.col("n") > CHUNK).alias("split")
+    wanted = met.where("compare is not null").select("id", "place", "compare.*").select(
+        "id", F.struct("anchor", chunk, start, windows, at.cast("int").alias("at"), split).alias("region")
     ).groupBy("id").agg(F.collect_list("region").alias("regions"))
     pieces = wanted.join(texts.select("id", packed("text")), "id").mapInArrow(_region_bytes, PIECE)
     compared = checkpointed(
@@ -294,7 +300,7 @@ def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     across = compared.where("digest is not null").withColumn("n", F.row_number().over(by_digest)).where("n > 1")
     columns = ["id", "start", "windows"]
     return (
-        met.where("anchor is null").select(*columns)
+        met.where("compare is null").select("id", start, windows)
         .union(compared.where("digest is null").select(*columns))
         .union(across.select(*columns))
     )
