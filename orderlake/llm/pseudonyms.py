@@ -21,7 +21,7 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 SSN = r"\d{3}-\d{2}-\d{4}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
 # Longer forms first where one can start like another.
 PRIVATE = rf"(?<![A-Za-z0-9])(?:{EMAIL}|{SECRET}|{CARD}|{PHONE}|{SSN}|{DATE}|{IPV4})(?![A-Za-z0-9])"
 ROUNDS = 8
