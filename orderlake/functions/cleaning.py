@@ -36,10 +36,10 @@ MISSING_TOKENS = (
 
 # A wall-clock timestamp `yyyy-MM-dd HH:mm:ss` (space or `T` between date and
 # time, optional fraction of a second) or a bare date `yyyy-MM-dd`.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 # One to nine ASCII digits: the only zip-prefix text read as a number.
-ZIP_TEXT_PATTERN = r"^[0-9]{1,9}$"
+ZIP_TEXT_PATTERN = r"^[0-9]{1,9}\z"
 
 # A run of cased letters, or a run of anything else.  Title-casing each run on
 # its own starts a new word after every character that is not a cased letter

@@ -110,15 +110,23 @@ def write_version(docs: DataFrame, store: str, version: str) -> WrittenVersion:
             F.max(F.col(PARTITION_COLUMN).isNull()).alias("null_month"),
         )
     )
-    laid_out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(
-        f"{_root(store)}/data/{VERSION_COLUMN}={version}"
-    )
+    spark, path = docs.sparkSession, f"{_root(store)}/data/{VERSION_COLUMN}={version}"
+    laid_out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     metrics = _observed(seen)
-    months: list[int | None] = sorted(metrics.get("months") or [])
-    if metrics.get("null_month"):
+    if not metrics:
+        # An empty input is dropped from the plan with its observation; so that
+        # full data is never taken for empty, the written files decide.
+        files = spark.read.schema(STORE_SCHEMA).parquet(path)
+        metrics = files.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(PARTITION_COLUMN).alias("months"),
+            F.max(F.col(PARTITION_COLUMN).isNull()).alias("null_month"),
+        ).first().asDict()
+    months: list[int | None] = sorted(metrics["months"])
+    if metrics["null_month"]:
         months.append(None)
     folders = tuple(partition_folder(version, m) for m in months)
-    return WrittenVersion(version, int(metrics.get("rows") or 0), folders)
+    return WrittenVersion(version, int(metrics["rows"]), folders)
 
 
 def commit_version(spark: SparkSession, store: str, version: str, partitions: tuple[str, ...]) -> None:
@@ -160,9 +168,12 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     return None if row is None or row["v"] is None else row["v"][len(_HEADER):]
 
 
-def current_partitions(spark: SparkSession, store: str) -> tuple[str | None, list[str]]:
-    """The newest committed version and the partition folders it lists."""
-    version = current_version(spark, store)
+def current_partitions(
+    spark: SparkSession, store: str, version: str | None = None
+) -> tuple[str | None, list[str]]:
+    """``version``, by default the newest committed one, and the partition
+    folders it lists."""
+    version = version or current_version(spark, store)
     if version is None:
         return None, []
     lines = spark.read.text(f"{_root(store)}/commits/{version}").collect()
@@ -182,13 +193,16 @@ def read_partitions(spark: SparkSession, store: str, partitions: list[str]) -> D
     )
 
 
-def read_documents(spark: SparkSession, store: str, with_partition: bool = False) -> DataFrame:
-    """Read the committed documents with the declared document schema.
+def read_documents(
+    spark: SparkSession, store: str, with_partition: bool = False, version: str | None = None
+) -> DataFrame:
+    """Read the committed documents with the declared document schema, of the
+    newest version or of the one named ``version``.
 
     An empty or missing store reads as zero rows with the same columns.
     ``with_partition`` keeps the ``purchase_month`` column for pruning.
     """
-    _, partitions = current_partitions(spark, store)
+    _, partitions = current_partitions(spark, store, version)
     docs = read_partitions(spark, store, partitions)
     keep = DOCUMENT_COLUMNS + ([PARTITION_COLUMN] if with_partition else [])
     return docs.select(*keep)
@@ -197,10 +211,9 @@ def read_documents(spark: SparkSession, store: str, with_partition: bool = False
 def _timestamp_text(ts: F.Column) -> F.Column:
     """Zone-free ISO text: ``yyyy-MM-ddTHH:mm:ss``, with micro-seconds only
     when the value has a fraction of a second."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    )
+    # A cast never goes through the session time zone, unlike date_format.
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def export_jsonl(docs: DataFrame, path: str) -> None:

@@ -32,10 +32,10 @@ from orderlake.functions.money import MILLIS_PER_DAY, MONEY_DECIMAL, ms_between
 from orderlake.operators.documents import build_documents
 from orderlake.operators.kpis import _check_limit, report_table
 from orderlake.plans.store_ops import upsert_documents
-from orderlake.schemas import RAW_SCHEMAS
-from orderlake.session import checkpoint_root, empty_frame
+from orderlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMAS
+from orderlake.session import checkpoint_root, empty_frame, literal_rows
 from orderlake.sources.raw import conform
-from orderlake.sources.store import read_documents
+from orderlake.sources.store import current_version, read_documents
 from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
 
 TABLES = ("orders", "customers", "products", "order_items", "payments")
@@ -188,8 +188,12 @@ def maintain_documents(
             ),
         }
         fresh = build_documents(bundle).checkpoint()
-        if deltas is not None and not _exists(spark, f"{deltas}/batch={batch_id}"):
-            old = read_documents(spark, store).join(ids.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
+        if deltas is not None:
+            # A batch that is run again may find its own documents in the store.
+            # Its change is taken from the version that the first run started from.
+            start = _starting_version(spark, store, f"{deltas.rstrip('/')}-start/batch={batch_id}")
+            before = read_documents(spark, store, version=start) if start else empty_frame(spark, DOCUMENT_SCHEMA)
+            old = before.join(ids.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
             change = document_contributions(old, -1).unionByName(document_contributions(fresh, +1))
             change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
         upsert_documents(spark, store, fresh)
@@ -197,12 +201,20 @@ def maintain_documents(
     run_available(_envelopes(spark, paths, fmt).writeStream.foreachBatch(process), checkpoint)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _starting_version(spark: SparkSession, store: str, path: str) -> str:
+    """The store version recorded at ``path``; recorded now if there is none.
+
+    Empty text stands for a store without a version.
+    """
     try:
-        spark.read.schema(DELTA_SCHEMA).parquet(path).limit(1).collect()
+        recorded = spark.read.schema("version string").json(path).first()
     except AnalysisException:
-        return False
-    return True
+        recorded = None
+    if recorded is None:
+        version = current_version(spark, store) or ""
+        literal_rows(spark, [(version,)], "version string").coalesce(1).write.mode("overwrite").json(path)
+        return version
+    return recorded["version"]
 
 
 def contribution_totals(spark: SparkSession, deltas: str) -> DataFrame:

@@ -117,3 +117,10 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (row["ms"], row["at_or_after"], row["before"]) == (3_600_000, True, True)
+
+
+def test_a_trailing_newline_makes_text_unreadable(spark):
+    row = spark.range(1).select(
+        parse_timestamp(F.lit("2022-01-01 10:00:00\n")).alias("time"), parse_zip_prefix(F.lit("123\n")).alias("zip")
+    ).first()
+    assert row.time is None and row.zip is None
