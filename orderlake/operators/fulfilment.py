@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import parse_timestamp
-from orderlake.functions.duckdb_sql import ms, tok, ts
+from orderlake.functions.duckdb_sql import DOCUMENT_CTES, ms, tok, ts
 from orderlake.functions.duckdb_sql import exact_mean as sql_mean
-from orderlake.functions.money import MILLIS_PER_HOUR, exact_mean, money_sum, ms_between
+from orderlake.functions.money import MILLIS_PER_DAY, MILLIS_PER_HOUR, exact_mean, money_sum, ms_between
 from orderlake.operators.analytics import month_text
+from orderlake.operators.kpis import _delay_millis
 
 # A hand-over later than this after approval counts as slow.
 SLOW_HANDOVER_HOURS = 72
@@ -114,7 +115,41 @@ def carrier_handover_lag(orders: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of the two reports over the stored tables.
+def delivery_delay_by_seller(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each seller's customers see: delay and share of late deliveries.
+
+    ``docs`` are order documents, ``lines`` the raw order lines with their seller.
+    An order with a known delay counts once for every seller with a line in it;
+    ``delivered_lines`` counts their line rows in those orders.
+    """
+    shares = lines.where(F.col("order_id").isNotNull()).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return (
+        shares.join(_delay_millis(docs), "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum("lines").alias("delivered_lines"),
+            F.count(F.lit(1)).alias("delivered_orders"),
+            (exact_mean(F.col("delay_ms")) / MILLIS_PER_DAY).alias("avg_delay"),
+            (F.lit(100.0) * F.count_if(F.col("delay_ms") > 0) / F.count(F.lit(1))).alias("late_pct"),
+        )
+    )
+
+
+# DuckDB statements of the reports over the stored tables.
+DELIVERY_DELAY_BY_SELLER_SQL = DOCUMENT_CTES + f"""
+, delays AS (
+  SELECT order_id, CAST({ms('estimated_delivery_date', 'delivered_customer_date')} AS BIGINT) AS delay
+  FROM doc WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL),
+seller_orders AS (
+  SELECT {tok('seller_id')} AS seller_id, {tok('order_id')} AS order_id, COUNT(*) AS n
+  FROM order_items GROUP BY 1, 2)
+SELECT seller_id, CAST(SUM(n) AS BIGINT) AS delivered_lines, COUNT(*) AS delivered_orders,
+       AVG(delay) / 86400000.0::DOUBLE AS avg_delay,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE delay > 0) / COUNT(*) AS late_pct
+FROM seller_orders JOIN delays USING (order_id) GROUP BY seller_id"""
+
 _EVENTS = f"""
 WITH ev AS (
   SELECT {tok('order_id')} AS order_id,

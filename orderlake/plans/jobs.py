@@ -137,6 +137,12 @@ def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def delivery_delay_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.delivery_delay_by_seller(
+        _docs(spark, raw_dir), raw_sources.scan_seller_lines(spark, raw_dir)
+    )
+
+
 def carrier_handover_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fulfilment.carrier_handover_lag(raw_sources.scan_order_handover(spark, raw_dir))
 
