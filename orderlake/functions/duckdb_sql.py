@@ -109,8 +109,8 @@ doc AS (
     PARTITION BY order_id
     ORDER BY delivered_customer_date IS NULL, status NULLS FIRST, purchase_timestamp NULLS FIRST,
              approved_at NULLS FIRST, delivered_customer_date NULLS FIRST,
-             estimated_delivery_date NULLS FIRST, unique_id NULLS FIRST, zip_code_prefix NULLS FIRST,
-             city NULLS FIRST, state NULLS FIRST, customer_id NULLS FIRST) = 1),
+             estimated_delivery_date NULLS FIRST, customer_id NULLS FIRST, unique_id NULLS FIRST,
+             zip_code_prefix NULLS FIRST, city NULLS FIRST, state NULLS FIRST) = 1),
 line AS (
   SELECT si.order_id, si.order_item_id, si.product_id,
          COALESCE({tok('sp.product_category_name')}, 'unknown') AS product_category,

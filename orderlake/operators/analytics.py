@@ -9,10 +9,6 @@ fields they read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,80 +123,44 @@ def monthly_cohort_retention(docs: DataFrame) -> DataFrame:
     ).withColumn("retention_pct", F.lit(100.0) * F.col("active") / F.col("cohort_size"))
 
 
-_GAP_SCHEMA = "unique_id string, order_id string, previous_order_id string, days_since_previous double"
-
-
-def _gaps_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Previous order per row of one range partition, sorted by person, time, id.
-
-    The first row's predecessor may sit at the end of an earlier partition;
-    it arrives as the ``carry_*`` columns of every row.
-    """
-    prev_person = prev_order = prev_ts = None
-    started = False
-    for batch in batches:
-        if batch.empty:
-            continue
-        if not started:
-            started = True
-            first = batch.iloc[0]
-            if pd.notna(first["carry_person"]):
-                prev_person, prev_order, prev_ts = first["carry_person"], first["carry_order"], first["carry_ts"]
-        person = batch["unique_id"]
-        before_person = person.shift(1)
-        before_order = batch["order_id"].shift(1)
-        before_ts = batch["ts"].shift(1)
-        before_person.iloc[0], before_order.iloc[0] = prev_person, prev_order
-        before_ts.iloc[0] = prev_ts
-        same = (person == before_person).to_numpy()
-        millis = (batch["ts"] - pd.to_datetime(before_ts)).to_numpy().astype("timedelta64[ms]").astype("int64")
-        out = pd.DataFrame({
-            "unique_id": person[same],
-            "order_id": batch["order_id"][same],
-            "previous_order_id": before_order[same],
-            "days_since_previous": millis[same] / MILLIS_PER_DAY,
-        })
-        last = batch.iloc[-1]
-        prev_person, prev_order, prev_ts = last["unique_id"], last["order_id"], last["ts"]
-        if len(out):
-            yield out
-
-
 def days_between_orders(docs: DataFrame) -> DataFrame:
     """For each person's orders after the first, the days since the one before.
 
     Orders of a person are ordered by purchase time, ties by order id. The
-    orders are range-partitioned and sorted globally by (person, time, id),
-    so a person with very many orders spans several tasks instead of filling
-    one. The sorted table is checkpointed, which fixes its partitions; the
-    last row of every partition (one row per partition) is then handed to the
-    next partition, and each partition pairs rows with their predecessors.
+    orders are range-partitioned by (person, time, id), so a person with very
+    many orders spans several ranges instead of filling one task. The table is
+    checkpointed, which fixes its ranges; each range also gets the last order of
+    the range before it (one row per range), and pairs its rows in order.
     """
     checkpoint_root(docs.sparkSession)
     key = ["unique_id", "ts", "order_id"]
-    rows = docs.where(F.col("customer.unique_id").isNotNull() & _purchase().isNotNull()).select(
-        F.col("customer.unique_id").alias("unique_id"), F.col("_id").alias("order_id"), _purchase().alias("ts")
-    )
-    ordered = (
-        rows.repartitionByRange(*key)
-        .sortWithinPartitions(*key)
-        .withColumn("pid", F.spark_partition_id())
+    ranged = (
+        docs.where(F.col("customer.unique_id").isNotNull() & _purchase().isNotNull())
+        .select(
+            F.col("customer.unique_id").alias("unique_id"), F.col("_id").alias("order_id"), _purchase().alias("ts")
+        )
+        .repartitionByRange(*key)
+        .withColumn("part", F.spark_partition_id())
         .checkpoint()
     )
-    last_of = F.max_by(F.struct("unique_id", "order_id", "ts"), F.struct(*key))
-    carry = (
-        ordered.groupBy("pid")
-        .agg(last_of.alias("last"))
-        .select("pid", F.lag("last").over(Window.orderBy("pid")).alias("carry"))
+    carried = (
+        ranged.groupBy("part")
+        .agg(F.max(F.struct(*key)).alias("last"))
+        .select(F.lead("part").over(Window.orderBy("part")).alias("part"), "last.*")
+        .where(F.col("part").isNotNull())
+    )
+    rows = ranged.withColumn("carried", F.lit(False)).unionByName(carried.withColumn("carried", F.lit(True)))
+    before = F.lag(F.struct(*key)).over(Window.partitionBy("part").orderBy(*key))
+    return (
+        rows.withColumn("before", before)
+        .where(~F.col("carried") & (F.col("before.unique_id") == F.col("unique_id")))
         .select(
-            "pid",
-            F.col("carry.unique_id").alias("carry_person"),
-            F.col("carry.order_id").alias("carry_order"),
-            F.col("carry.ts").alias("carry_ts"),
+            "unique_id",
+            "order_id",
+            F.col("before.order_id").alias("previous_order_id"),
+            (ms_between(F.col("before.ts"), F.col("ts")) / MILLIS_PER_DAY).alias("days_since_previous"),
         )
     )
-    with_carry = ordered.join(F.broadcast(carry), "pid", "left").drop("pid")
-    return with_carry.mapInPandas(_gaps_in_partition, _GAP_SCHEMA)
 
 
 def _state_category_lines(docs: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from orderlake.functions.cleaning import null_missing_tokens, parse_timestamp, t
 from orderlake.functions.duckdb_sql import DOCUMENT_CTES, money, tok
 from orderlake.functions.money import money_sum
 from orderlake.schemas import (
-    DOCUMENT_COLUMNS,
     DOCUMENT_SCHEMA,
     ITEM_STRUCT,
     ORDER_TIMESTAMP_COLUMNS,
@@ -209,7 +208,10 @@ def order_documents(raw: dict[str, DataFrame]) -> DataFrame:
 
 def _pick_key(order: Column, customer: Column) -> list[Column]:
     """Ordering that picks one candidate per ``_id``: delivered copies first
-    (a re-sent order carries its delivery), then every field ascending."""
+    (a re-sent order carries its delivery), then every field ascending.
+
+    All order fields and the account id come before the account's attributes,
+    so the order row and the account row can be chosen one after the other."""
     return [
         order["delivered_customer_date"].isNull().alias("k_undelivered"),
         order["status"].alias("k_status"),
@@ -217,11 +219,11 @@ def _pick_key(order: Column, customer: Column) -> list[Column]:
         order["approved_at"].alias("k_approved"),
         order["delivered_customer_date"].alias("k_delivered"),
         order["estimated_delivery_date"].alias("k_estimated"),
+        customer["id"].alias("k_customer_id"),
         customer["unique_id"].alias("k_unique_id"),
         customer["zip_code_prefix"].alias("k_zip"),
         customer["city"].alias("k_city"),
         customer["state"].alias("k_state"),
-        customer["id"].alias("k_customer_id"),
     ]
 
 
@@ -239,18 +241,28 @@ def pick_one_per_id(docs: DataFrame) -> DataFrame:
     ).to(DOCUMENT_SCHEMA)
 
 
-def unique_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split candidate documents into (kept, rejected copies report).
+def document_heads(raw: dict[str, DataFrame]) -> DataFrame:
+    """Candidate documents without their lists: ``_id``, order and customer.
 
-    The report has one row per ``_id`` with more than one candidate:
-    ``copies``, ``rejected`` (= copies - 1) and ``distinct_versions``.
+    All candidates of an id share the same lines and payments, so they can be
+    counted and compared without reading either.
     """
-    return pick_one_per_id(docs), rejected_documents(docs)
+    return orders_with_customers(raw["orders"], raw["customers"]).select(
+        F.col("order_id").alias("_id"), _order_struct().alias("order"), _customer_struct().alias("customer")
+    )
+
 
+def unique_documents(raw: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The stored documents, and the report of the copies set aside for them."""
+    return build_documents(raw), rejected_documents(document_heads(raw))
 
-def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Per repeated ``_id``: its copies, the rejected count and how many differ."""
-    versions = docs.groupBy(*DOCUMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+def rejected_documents(candidates: DataFrame) -> DataFrame:
+    """Per repeated ``_id``: its copies, the rejected count and how many differ.
+
+    ``candidates`` are whole candidate documents or just their heads.
+    """
+    versions = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("_id")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
@@ -264,23 +276,45 @@ def rejected_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(raw: dict[str, DataFrame], flat: DataFrame | None = None) -> DataFrame:
+def _chosen_orders(orders: DataFrame) -> DataFrame:
+    """One whole order row per order id, in the order of ``_pick_key``."""
+    undelivered = F.col("order_delivered_customer_date").isNull().alias("undelivered")
+    order = _order_struct().alias("order")
+    return (
+        parse_order_timestamps(orders)
+        .groupBy("order_id")
+        .agg(F.min(F.struct(undelivered, order, "customer_id")).alias("_best"))
+        .select("order_id", "_best.order", "_best.customer_id")
+    )
+
+
+def _chosen_accounts(customers: DataFrame) -> DataFrame:
+    """One whole cleaned account row per account id, in the order of ``_pick_key``."""
+    fields = ["unique_id", "zip_code_prefix", "city", "state"]
+    return (
+        normalize_customers(customers)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(F.struct(*fields)).alias("_best"))
+        .select("customer_id", *[F.col(f"_best.{c}").alias(c) for c in fields])
+    )
+
+
+def build_documents(raw: dict[str, DataFrame]) -> DataFrame:
     """The stored documents: one per order id of the orders export.
 
-    One candidate per order id is chosen on the flat order-and-account rows,
-    before the lists are attached: all candidates of an id share the same
-    lines and payments, so the choice equals choosing among whole candidate
-    documents, without building the rejected ones. ``flat`` may pass in the
-    order-and-account join (for instance with an observation attached).
+    One order row and one account row are chosen before they are joined. This
+    equals choosing among the candidate documents (see ``pick_one_per_id``),
+    never builds the rejected ones, and tells Catalyst that an account matches
+    at most once: reports that read no account field skip the accounts.
     """
-    if flat is None:
-        flat = orders_with_customers(raw["orders"], raw["customers"])
-    order = _order_struct()
-    customer = _customer_struct()
-    best = F.min(F.struct(*_pick_key(order, customer), order.alias("order"), customer.alias("customer")))
-    chosen = flat.groupBy("order_id").agg(best.alias("_best")).select(
-        "order_id", "_best.order", "_best.customer"
+    heads = _chosen_orders(raw["orders"]).join(_chosen_accounts(raw["customers"]), "customer_id", "left")
+    customer = F.struct(
+        F.col("customer_id").alias("id"), "unique_id", "zip_code_prefix", "city", "state"
     )
+    # Always met: the condition declares the column nullable, as it is in the store.
+    customer = F.when(F.col("order").isNotNull(), customer)
+    chosen = heads.select("order_id", "order", customer.alias("customer"))
     return attach_children(chosen, raw).select(
         F.col("order_id").alias("_id"), "order", "customer", "items", "payments"
     ).to(DOCUMENT_SCHEMA)

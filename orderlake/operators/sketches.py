@@ -2,16 +2,14 @@
 
 All sketches here are mergeable, so Spark builds them map-side and only the
 sketches cross the shuffle: HyperLogLog for distinct people, the
-Greenwald-Khanna style sketch of ``percentile_approx`` for quantiles, and a
-Misra-Gries summary per partition for heavy hitters.
+Greenwald-Khanna style sketch of ``percentile_approx`` for quantiles, and the
+frequent-items sketch of ``approx_top_k`` for heavy hitters.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,55 +66,30 @@ def payment_value_quantiles(docs: DataFrame) -> DataFrame:
     ).select("payment_type", "payments", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary of ``product_id`` with ``k`` counters.
+def frequent_products(docs: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Products making up at least ``support`` of all lines, with line counts.
 
-    Emits the surviving (product_id, count) pairs and one row with a null id
-    holding the partition's line count. Any product with more than n/(k+1)
-    of a partition's n lines survives that partition's summary.
+    One pass: every task keeps a frequent-items sketch of bounded size, and the
+    sketches are merged. An estimate is never below the true count and at most
+    ``error`` times all lines above it, so no product at or above ``support`` is
+    missed, and none below ``support - error`` appears. With fewer products than
+    the sketch has counters, counts are exact.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counters = counters.add(batch["product_id"].value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"product_id": counters.index.astype(object), "count": counters.values.astype("int64")})
-        total = pd.DataFrame({"product_id": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def frequent_products(docs: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Products making up at least ``support`` of all lines, with exact counts.
-
-    Pass 1 builds a Misra-Gries summary per partition (k = 1/error counters)
-    and merges them; the k best candidates are a superset of every product
-    above ``support``, since a product above it overall is above it in some
-    partition. Pass 2 counts only those k candidates exactly. No pass keeps a
-    count for every product, and the candidate list is bounded by k.
-    """
-    k = math.ceil(1.0 / error)
-    lines = explode_items(docs, "product_id").where(F.col("product_id").isNotNull())
-    summary = (
-        lines.mapInPandas(_misra_gries(k), "product_id string, count long")
-        .groupBy("product_id")
-        .agg(F.sum("count").alias("count"))
+    # A sketch of m counters is off by at most 3.5 / m of all rows.
+    counters = math.ceil(3.5 / error)
+    most = math.ceil(1.0 / (support - error)) + 1
+    top = (
+        explode_items(docs, "product_id")
+        .where(F.col("product_id").isNotNull())
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("top"),
+        )
     )
-    top = summary.orderBy(F.desc("count"), F.asc_nulls_first("product_id")).limit(k + 1).collect()
-    total = next((r["count"] for r in top if r["product_id"] is None), 0)
-    candidates = [r["product_id"] for r in top if r["product_id"] is not None][:k]
-    threshold = support * total
     return (
-        lines.where(F.col("product_id").isin(candidates))
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("line_count_estimate"))
-        .where(F.col("line_count_estimate") >= F.lit(threshold))
+        top.select("lines", F.inline("top"))
+        .where(F.col("count") >= F.lit(support) * F.col("lines"))
+        .select(F.col("item").alias("product_id"), F.col("count").alias("line_count_estimate"))
     )
 
 

@@ -112,11 +112,13 @@ def order_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def unique_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return documents.pick_one_per_id(documents.order_documents(_raw(spark, raw_dir)))
+    kept, rejected = documents.unique_documents(_raw(spark, raw_dir))
+    rejected.write.parquet(scratch_path(spark, "rejected-documents"))
+    return kept
 
 
 def rejected_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return documents.rejected_documents(documents.order_documents(_raw(spark, raw_dir)))
+    return documents.rejected_documents(documents.document_heads(_raw(spark, raw_dir)))
 
 
 # --- quality -----------------------------------------------------------------

@@ -11,6 +11,8 @@ from orderlake.functions.cleaning import ntz_literal
 from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.session import checkpoint_root
 from orderlake.sources.store import (
+    CATEGORY_HIGH,
+    CATEGORY_LOW,
     PARTITION_COLUMN,
     commit_version,
     current_partitions,
@@ -43,7 +45,8 @@ def select_orders(
     meets no filter. The purchase range is half-open, [from, until). The
     range also becomes a predicate on the month partition column, so only
     folders that can hold matches are listed and read; status, state, city
-    and time reach the Parquet reader as pushed struct-field filters.
+    and time reach the Parquet reader as pushed struct-field filters, and the
+    category as filters on the document's least and greatest category.
     """
     docs = read_documents(spark, store, with_partition=True)
     cond = F.lit(True)
@@ -61,6 +64,9 @@ def select_orders(
         last = purchased_until - dt.timedelta(microseconds=1)
         cond = cond & (ts < ntz_literal(purchased_until)) & (part <= _month_key(last))
     if category is not None:
+        # Null in documents without lines, and in files written before these columns.
+        low, high = F.col(CATEGORY_LOW), F.col(CATEGORY_HIGH)
+        cond = cond & (low.isNull() | (low <= category)) & (high.isNull() | (high >= category))
         cond = cond & F.array_contains(F.col("items.product_category"), category)
     return docs.where(cond).select(*DOCUMENT_COLUMNS)
 

@@ -16,9 +16,12 @@ the previous store readable and never exposes a partial one. While the
 newest commit. Version names start with a zero-padded clock reading, so the
 newest version has the greatest name.
 
-Inside a partition, documents are range-clustered by status, state and city,
-so the struct-field filters that Parquet receives skip row groups by their
-min/max statistics, and month filters prune whole folders.
+Inside a partition, documents are range-clustered by status, state, categories
+and city, so the filters that Parquet receives skip row groups and pages by
+their min/max statistics, and month filters prune whole folders. Parquet keeps
+no usable statistics for list elements, so the least and greatest category of a
+document's lines are stored as plain columns. Most orders have a single line:
+sorting by both keeps documents with a wide range of categories together.
 """
 
 from __future__ import annotations
@@ -39,14 +42,19 @@ from orderlake.session import empty_frame, literal_rows
 PARTITION_COLUMN = "purchase_month"
 VERSION_COLUMN = "version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CATEGORY_LOW, CATEGORY_HIGH = "category_low", "category_high"
 STORE_SCHEMA = StructType(
     DOCUMENT_SCHEMA.fields
     + [
+        StructField(CATEGORY_LOW, StringType(), True),
+        StructField(CATEGORY_HIGH, StringType(), True),
         StructField(VERSION_COLUMN, StringType(), True),
         StructField(PARTITION_COLUMN, IntegerType(), True),
     ]
 )
-CLUSTER_COLUMNS = ("order.status", "customer.state", "customer.city", "order.purchase_timestamp")
+CLUSTER_COLUMNS = (
+    "order.status", "customer.state", CATEGORY_LOW, CATEGORY_HIGH, "customer.city", "order.purchase_timestamp"
+)
 _HEADER = "#"
 
 
@@ -100,6 +108,8 @@ def write_version(docs: DataFrame, store: str, version: str) -> WrittenVersion:
     seen = Observation(f"write-{version}")
     laid_out = (
         docs.select(*DOCUMENT_COLUMNS)
+        .withColumn(CATEGORY_LOW, F.array_min("items.product_category"))
+        .withColumn(CATEGORY_HIGH, F.array_max("items.product_category"))
         .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
         .repartitionByRange(*cluster)
         .sortWithinPartitions(*cluster)
@@ -200,11 +210,12 @@ def read_documents(
     newest version or of the one named ``version``.
 
     An empty or missing store reads as zero rows with the same columns.
-    ``with_partition`` keeps the ``purchase_month`` column for pruning.
+    ``with_partition`` keeps the columns that only serve pruning: the purchase
+    month and the least and greatest category.
     """
     _, partitions = current_partitions(spark, store, version)
     docs = read_partitions(spark, store, partitions)
-    keep = DOCUMENT_COLUMNS + ([PARTITION_COLUMN] if with_partition else [])
+    keep = DOCUMENT_COLUMNS + ([PARTITION_COLUMN, CATEGORY_LOW, CATEGORY_HIGH] if with_partition else [])
     return docs.select(*keep)
 
 

@@ -45,15 +45,13 @@ def _read_totals(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     except AnalysisException:
         return empty_frame(spark, schema)
 
-_EVENT = "order_id string, kind string, day date, payment_type string, cents long, n long"
-
 
 def _order_events(spark: SparkSession, orders_path: str, with_day: bool) -> DataFrame:
     orders = read_feed(spark, orders_path, "orders")
     return orders.select(
         "order_id",
         F.lit("order").alias("kind"),
-        (purchase_date() if with_day else F.lit(None).cast("date")).alias("day"),
+        (purchase_date() if with_day else F.lit(None)).cast("string").alias("day"),
         F.lit(None).cast("string").alias("payment_type"),
         F.lit(None).cast("long").alias("cents"),
         F.lit(0).cast("long").alias("n"),
@@ -62,7 +60,8 @@ def _order_events(spark: SparkSession, orders_path: str, with_day: bool) -> Data
 
 # --- orders and lines per purchase day -------------------------------------------
 
-_DAILY_OUT = "purchase_date date, orders long, lines long"
+# Inside the state function dates are text: pandas times end in the year 2262.
+_DAILY_OUT = "purchase_date string, orders long, lines long"
 _DAILY_STATE = "days string, lines long"
 
 
@@ -72,16 +71,13 @@ def _daily(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
     added = 0
     for chunk in chunks:
         added += int((chunk["kind"] == "line").sum())
-        for d in chunk.loc[(chunk["kind"] == "order") & chunk["day"].notna(), "day"].unique():
-            text = str(d)
+        for text in chunk.loc[(chunk["kind"] == "order") & chunk["day"].notna(), "day"].unique():
             if text not in days and text not in new_days:
                 new_days.append(text)
     out = [(d, 0, added) for d in days if added] + [(d, 1, lines + added) for d in new_days]
     state.update((json.dumps(days + new_days), lines + added))
     if out:
-        frame = pd.DataFrame(out, columns=["purchase_date", "orders", "lines"])
-        frame["purchase_date"] = pd.to_datetime(frame["purchase_date"]).dt.date
-        yield frame
+        yield pd.DataFrame(out, columns=["purchase_date", "orders", "lines"])
 
 
 def daily_orders(
@@ -96,7 +92,7 @@ def daily_orders(
     lines = read_feed(spark, items_path, "order_items").select(
         "order_id",
         F.lit("line").alias("kind"),
-        F.lit(None).cast("date").alias("day"),
+        F.lit(None).cast("string").alias("day"),
         F.lit(None).cast("string").alias("payment_type"),
         F.lit(None).cast("long").alias("cents"),
         F.lit(1).cast("long").alias("n"),
@@ -114,7 +110,7 @@ def daily_orders(
 def read_daily_orders(spark: SparkSession, sink: str) -> DataFrame:
     return (
         _read_totals(spark, sink, _DAILY_OUT)
-        .groupBy("purchase_date")
+        .groupBy(F.col("purchase_date").cast("date").alias("purchase_date"))
         .agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
     )
 
@@ -172,7 +168,7 @@ def payment_mix(
     pays = read_feed(spark, payments_path, "payments").select(
         "order_id",
         F.lit("payment").alias("kind"),
-        F.lit(None).cast("date").alias("day"),
+        F.lit(None).cast("string").alias("day"),
         "payment_type",
         F.round(F.col("payment_value") * 100).cast("long").alias("cents"),
         F.lit(1).cast("long").alias("n"),

@@ -2,11 +2,13 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import json
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from orderlake.operators import kpis, quality
 from orderlake.operators.documents import build_documents
 from orderlake.plans.etl import run_etl
 from orderlake.plans.store_ops import select_orders, upsert_documents
+from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.sources.raw import RAW_TABLE_FILES, load_all_raw, read_raw
-from orderlake.sources.store import export_jsonl, read_documents, read_jsonl
+from orderlake.sources.store import export_jsonl, read_documents, read_jsonl, write_documents
 from tests.fixtures import TABLES, write_export
 
 
@@ -53,6 +56,17 @@ def test_null_integer_blocks_the_load(spark, tmp):
         quality.assert_loadable(quality.validate_raw_tables(raw, stored))
 
 
+def test_blocked_load_writes_nothing(spark, tmp):
+    store = os.path.join(tmp, "store")
+    lines = TABLES["order_items"].splitlines()
+    row = lines[1].split(",")
+    row[lines[0].split(",").index("order_item_id")] = ""
+    folder = write_export(tmp, order_items="\n".join([lines[0], ",".join(row), *lines[2:]]) + "\n")
+    with pytest.raises(quality.LoadBlocked, match="order_items: 1"):
+        run_etl(spark, folder, store, fmt="csv")
+    assert not os.path.exists(store)
+
+
 def test_missing_profile_matches_pandas(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     stored = {t: spark.read.parquet(os.path.join(folder, f"{f}.parquet")) for t, f in RAW_TABLE_FILES.items()}
@@ -151,10 +165,10 @@ def test_upsert_rewrites_only_touched_months(spark, store, tmp):
 
     docs = read_documents(spark, store, with_partition=True)
     copy = os.path.join(tmp, "months")
-    write_documents(docs.drop("purchase_month"), copy)
+    write_documents(docs.select(*DOCUMENT_COLUMNS), copy)
     before_version, before = current_partitions(spark, copy)
     month = docs.where(F.col("purchase_month").isNotNull()).agg(F.min("purchase_month")).first()[0]
-    some = docs.where(F.col("purchase_month") == month).drop("purchase_month").limit(3)
+    some = docs.where(F.col("purchase_month") == month).select(*DOCUMENT_COLUMNS).limit(3)
     upsert_documents(spark, copy, some)
     after_version, after = current_partitions(spark, copy)
     rewritten = [p for p in after if after_version in p]
@@ -162,4 +176,48 @@ def test_upsert_rewrites_only_touched_months(spark, store, tmp):
     assert rewritten == [p for p in after if p.endswith(f"purchase_month={month}")]
     assert set(after) - set(rewritten) == {p for p in before if not p.endswith(f"purchase_month={month}")}
     assert sorted(map(str, read_documents(spark, copy).collect())) == sorted(
-        map(str, docs.drop("purchase_month").collect()))
+        map(str, docs.select(*DOCUMENT_COLUMNS).collect()))
+
+
+def test_category_filter_reaches_the_reader(spark, store):
+    picked = select_orders(spark, store, category="audio")
+    plan = _plan(picked)
+    assert "LessThanOrEqual(category_low,audio)" in plan and "GreaterThanOrEqual(category_high,audio)" in plan
+
+
+def test_category_filter_skips_row_groups(spark, tmp):
+    # made-up documents of one month: 40 categories, a tenth with a second line
+    line = lambda c: F.struct(F.lit(1).alias("order_item_id"), F.lit("p").alias("product_id"),
+                              F.format_string("c%02d", c).alias("product_category"),
+                              F.lit(1.0).alias("price"), F.lit(1.0).alias("freight_value"))
+    first, second = F.col("id") % 40, (F.col("id") * 7) % 40
+    docs = spark.range(40_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("_id"),
+        F.struct(F.lit("delivered").alias("status"), *[
+            F.lit("2022-01-05 10:00:00").cast("timestamp_ntz").alias(n)
+            for n in ("purchase_timestamp", "approved_at", "delivered_customer_date", "estimated_delivery_date")
+        ]).alias("order"),
+        F.struct(F.lit("a").alias("id"), F.lit("u").alias("unique_id"), F.lit(1).alias("zip_code_prefix"),
+                 F.lit("City").alias("city"), F.lit("SP").alias("state")).alias("customer"),
+        F.when(F.col("id") % 10 == 0, F.array(line(first), line(second))).otherwise(F.array(line(first))).alias("items"),
+        F.expr("cast(array() as array<struct<payment_sequential:int,payment_type:string,"
+               "payment_installments:int,payment_value:double>>)").alias("payments"),
+    )
+    block = "parquet.block.size"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(block, str(64 * 1024))
+    try:
+        write_documents(docs, tmp + "/store")
+    finally:
+        hadoop.unset(block)
+    may_match = []
+    for path in glob.glob(tmp + "/store/data/**/*.parquet", recursive=True):
+        meta = pq.ParquetFile(path).metadata
+        for i in range(meta.num_row_groups):
+            group = meta.row_group(i)
+            stats = {c["path_in_schema"]: c["statistics"] for c in group.to_dict()["columns"]}
+            may_match.append(stats["category_low"]["min"] <= "c20" <= stats["category_high"]["max"])
+    assert len(may_match) >= 10
+    assert sum(may_match) <= len(may_match) / 2
+    picked = select_orders(spark, tmp + "/store", category="c20")
+    assert picked.count() == docs.where(F.array_contains("items.product_category", "c20")).count()

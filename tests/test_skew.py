@@ -63,3 +63,13 @@ def test_one_document_per_id_with_a_hot_id(spark, skewed):
     assert len(kept) == 1 + len(rows) - 3000
     hot = [r for r in kept if r["_id"] == "same"][0]
     assert tuple(hot["order"]) == min(tuple(r[1]) for r in copies if r[1][3] is None)
+
+
+def test_days_between_orders_at_the_end_of_the_calendar(spark):
+    docs = spark.createDataFrame(
+        [_doc(1, "p", dt.datetime(9999, 12, 30)), _doc(2, "p", dt.datetime(9999, 12, 31))], DOCUMENT_SCHEMA
+    )
+    rows = analytics.days_between_orders(docs).collect()
+    assert [(r["order_id"], r["previous_order_id"], r["days_since_previous"]) for r in rows] == [
+        ("o00002", "o00001", 1.0)
+    ]

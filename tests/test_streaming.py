@@ -122,3 +122,11 @@ def test_hourly_windows_drop_rows_beyond_the_allowance(spark, tmp):
     out = {str(r["hour_start"]): r["orders"] for r in spark.read.parquet(sink).collect()}
     assert out["2022-01-01 10:00:00"] == 2
     assert "2022-01-01 15:00:00" in out
+
+
+def test_daily_orders_take_the_last_day_of_the_calendar(spark, tmp):
+    ofeed, ifeed, sink, cp = (os.path.join(tmp, x) for x in ("o", "i", "sink", "cp"))
+    _append(spark, ofeed, [_order("x", ts="9999-12-31 10:00:00")], ORDER_SCHEMA)
+    _append(spark, ifeed, [("x", 1, "p", 1.0, 1.0)], ITEM_SCHEMA)
+    joined.daily_orders(spark, ofeed, ifeed, sink, cp)
+    assert [(str(r[0]), r[1], r[2]) for r in joined.read_daily_orders(spark, sink).collect()] == [("9999-12-31", 1, 1)]
