@@ -4,14 +4,15 @@ The five feeds are unioned into one stream of (table, JSON row) envelopes,
 so a single query with a single checkpoint sees every arrival. Each
 micro-batch, in ``foreachBatch``:
 
-1. lands its raw rows in one write under ``<landing>/batch=<id>/table=<t>``
-   (a replayed batch overwrites its own folder, so a retry never duplicates
-   rows);
+1. lands its raw rows in one write under
+   ``<landing>/batch=<id>/table=<t>/bucket=<b>``, bucketed by the hash of the
+   row's key (a replayed batch overwrites its own folder, so a retry never
+   duplicates rows);
 2. finds the orders the batch can change: orders, lines and payments in the
    batch, orders of accounts in the batch and orders with lines of products
    in the batch;
-3. rebuilds just those documents from everything landed so far, with the
-   same code as the batch load;
+3. rebuilds just those documents with the same code as the batch load, reading
+   only the buckets that their orders, accounts and products fall in;
 4. optionally records signed KPI contributions, the old document's as -1
    and the new one's as +1, so KPIs can be maintained without recounting;
 5. upserts the rebuilt documents into the store by ``_id``.
@@ -24,7 +25,7 @@ everything received.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,18 @@ DELTA_SCHEMA = "kind string, dim string, n long, amount decimal(38,2)"
 # Columns of the landing table: every feed's columns (feeds that share a
 # column name give it the same type). Each micro-batch lands all its rows in
 # one write, partitioned by feed.
+BUCKETS = 32
+# Landed twice: by its own key, and as a list of order ids by the key it refers to.
+REFERENCES = {"orders": "orders_by_customer", "order_items": "orders_by_product"}
+BUCKET_KEYS = {
+    "orders": "order_id",
+    "order_items": "order_id",
+    "payments": "order_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "orders_by_customer": "customer_id",
+    "orders_by_product": "product_id",
+}
 LANDING_SCHEMA = StructType(
     list({f.name: f for table in TABLES for f in FEED_SCHEMAS[table].fields}.values())
 )
@@ -62,19 +75,56 @@ def _envelopes(spark: SparkSession, paths: dict[str, str], fmt: str) -> DataFram
     return stream
 
 
-def _landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _land(batch: DataFrame, path: str) -> None:
+    """Write a micro-batch of envelopes under ``path``, by table and bucket."""
+    copies = F.array("table")
+    for table, reference in REFERENCES.items():
+        copies = F.when(F.col("table") == table, F.array(F.lit(table), F.lit(reference))).otherwise(copies)
+    key = F.lit(None).cast("string")
+    for table, column in BUCKET_KEYS.items():
+        key = F.when(F.col("table") == table, F.col(column)).otherwise(key)
+    (
+        batch.select(F.from_json("row", LANDING_SCHEMA).alias("r"), F.explode(copies).alias("table"))
+        .select("r.*", "table")
+        .withColumn("bucket", _bucket(key))
+        # Gathers a bucket's rows into few files, and still splits a hot one.
+        .hint("rebalance", "table", "bucket")
+        .write.mode("overwrite")
+        .partitionBy("table", "bucket")
+        .parquet(path)
+    )
+
+
+def _landed(spark: SparkSession, path: str, table: str, buckets: set[int] | None = None) -> DataFrame:
     """One feed's rows landed under ``path`` (one batch, or the whole landing
-    folder), scanned into the feed's declared schema."""
+    folder), scanned into the feed's declared schema; only the folders of
+    ``buckets`` are read if they are given."""
+    feed = {reference: name for name, reference in REFERENCES.items()}.get(table, table)
     try:
-        rows = (
-            spark.read.schema(LANDING_SCHEMA)
-            .parquet(path)
-            .where(F.col("table") == table)
-            .select(*FEED_SCHEMAS[table].fieldNames())
-        )
+        rows = spark.read.schema(LANDING_SCHEMA).parquet(path).where(F.col("table") == table)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(sorted(buckets)))
+        rows = rows.select(*FEED_SCHEMAS[feed].fieldNames())
     except AnalysisException:
-        rows = empty_frame(spark, FEED_SCHEMAS[table])
-    return conform(rows, RAW_SCHEMAS[table])
+        rows = empty_frame(spark, FEED_SCHEMAS[feed])
+    return conform(rows, RAW_SCHEMAS[feed])
+
+
+def _buckets(**keys: DataFrame) -> dict[str, set[int]]:
+    """The buckets that each named one-column frame of keys falls in: at most
+    ``BUCKETS`` numbers per name, from one job."""
+    found = None
+    for name, frame in keys.items():
+        part = frame.select(F.lit(name).alias("name"), _bucket(F.col(frame.columns[0])).alias("bucket"))
+        found = part if found is None else found.unionByName(part)
+    out: dict[str, set[int]] = {name: set() for name in keys}
+    for row in found.distinct().collect():
+        out[row["name"]].add(row["bucket"])
+    return out
 
 
 def document_contributions(docs: DataFrame, sign: int) -> DataFrame:
@@ -126,23 +176,42 @@ def document_contributions(docs: DataFrame, sign: int) -> DataFrame:
     return out.select("kind", "dim", (F.col("n") * s).alias("n"), (F.col("amount") * s).cast(dec).alias("amount"))
 
 
-def _affected_ids(batch: dict[str, DataFrame], landed: dict[str, DataFrame]) -> DataFrame:
+def _affected_ids(spark: SparkSession, batch: dict[str, DataFrame], landing: str) -> DataFrame:
+    """Ids of the orders that a batch can change."""
+    customers, products = batch["customers"].select("customer_id"), batch["products"].select("product_id")
+    touched = _buckets(customers=customers, products=products)
+    by_customer = _landed(spark, landing, "orders_by_customer", touched["customers"])
+    by_product = _landed(spark, landing, "orders_by_product", touched["products"])
     ids = (
         batch["orders"].select("order_id")
         .unionByName(batch["order_items"].select("order_id"))
         .unionByName(batch["payments"].select("order_id"))
-        .unionByName(
-            landed["orders"].join(batch["customers"].select("customer_id"), "customer_id", "left_semi")
-            .select("order_id")
-        )
-        .unionByName(
-            landed["order_items"].join(batch["products"].select("product_id"), "product_id", "left_semi")
-            .select("order_id")
-        )
+        .unionByName(by_customer.join(customers, "customer_id", "left_semi").select("order_id"))
+        .unionByName(by_product.join(products, "product_id", "left_semi").select("order_id"))
     )
     return ids.where(F.col("order_id").isNotNull()).distinct()
 
 
+def _affected_rows(spark: SparkSession, ids: DataFrame, landing: str) -> dict[str, DataFrame]:
+    """Everything landed about the orders ``ids``, as a bundle of raw tables."""
+    own = _buckets(ids=ids)["ids"]
+    bundle = {
+        table: _landed(spark, landing, table, own).join(ids, "order_id", "left_semi")
+        for table in ("orders", "order_items", "payments")
+    }
+    customers = bundle["orders"].select("customer_id").distinct()
+    products = bundle["order_items"].select("product_id").distinct()
+    referred = _buckets(customers=customers, products=products)
+    return bundle | {
+        "customers": _landed(spark, landing, "customers", referred["customers"]).join(
+            customers, "customer_id", "left_semi"
+        ),
+        "products": _landed(spark, landing, "products", referred["products"]).join(
+            products, "product_id", "left_semi"
+        ),
+    }
+
+
 def maintain_documents(
     spark: SparkSession,
     paths: dict[str, str],
@@ -163,31 +232,15 @@ def maintain_documents(
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         here = f"{landing}/batch={batch_id}"
-        batch_df.select(F.from_json("row", LANDING_SCHEMA).alias("r"), "table").select(
-            "r.*", "table"
-        ).write.mode("overwrite").partitionBy("table").parquet(here)
+        _land(batch_df, here)
         batch = {table: _landed(spark, here, table) for table in TABLES}
-        landed = {table: _landed(spark, landing, table) for table in TABLES}
         # The affected ids and the rebuilt documents feed several actions
         # below (KPI deltas, the months an upsert touches, the write itself).
         # Each is checkpointed to the shared checkpoint folder once, which
         # cuts the lineage: later plans start from those files instead of
         # re-planning and re-running the rebuild, and survive a lost executor.
-        ids = _affected_ids(batch, landed).checkpoint()
-        orders = landed["orders"].join(ids, "order_id", "left_semi")
-        items = landed["order_items"].join(ids, "order_id", "left_semi")
-        bundle = {
-            "orders": orders,
-            "order_items": items,
-            "payments": landed["payments"].join(ids, "order_id", "left_semi"),
-            "customers": landed["customers"].join(
-                orders.select("customer_id").distinct(), "customer_id", "left_semi"
-            ),
-            "products": landed["products"].join(
-                items.select("product_id").distinct(), "product_id", "left_semi"
-            ),
-        }
-        fresh = build_documents(bundle).checkpoint()
+        ids = _affected_ids(spark, batch, landing).checkpoint()
+        fresh = build_documents(_affected_rows(spark, ids, landing)).checkpoint()
         if deltas is not None:
             # A batch that is run again may find its own documents in the store.
             # Its change is taken from the version that the first run started from.

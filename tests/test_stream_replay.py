@@ -1,11 +1,13 @@
 """The maintained KPI totals after a batch that stopped part-way and ran again."""
 
 import os
+import re
 
 import pytest
 
+from orderlake.operators.documents import build_documents
 from orderlake.operators.kpis import kpi_dashboard
-from orderlake.sources.raw import RAW_TABLE_FILES
+from orderlake.sources.raw import RAW_TABLE_FILES, load_all_raw
 from orderlake.sources.store import read_documents
 from orderlake.streaming import documents
 
@@ -38,3 +40,30 @@ def test_totals_survive_a_stop_around_the_upsert(spark, tmp, data_dir, monkeypat
 
     assert rounded(streamed) == rounded(expected)
     assert streamed.count() > 5
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, tmp, data_dir, monkeypatch):
+    source = os.path.join(data_dir, "sf0.001")
+    paths = {table: os.path.join(tmp, table) for table in RAW_TABLE_FILES}
+    tables = {t: spark.read.parquet(os.path.join(source, f"{f}.parquet")) for t, f in RAW_TABLE_FILES.items()}
+    for table, path in paths.items():
+        tables[table].write.parquet(path)
+    places = [os.path.join(tmp, x) for x in ("store", "landing", "progress")]
+    documents.maintain_documents(spark, paths, *places)
+    whole = sorted(map(str, read_documents(spark, places[0]).collect()))
+    assert whole == sorted(map(str, build_documents(load_all_raw(spark, source)).collect()))
+
+    seen = {}
+
+    def watched(bundle):
+        seen.update(bundle)
+        return build_documents(bundle)
+
+    monkeypatch.setattr(documents, "build_documents", watched)
+    again = tables["orders"].where("order_id is not null").limit(1)
+    again.write.mode("append").parquet(paths["orders"])
+    documents.maintain_documents(spark, paths, *places)
+    for table in ("orders", "order_items", "payments", "customers"):
+        plan = seen[table]._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan), plan
+    assert sorted(map(str, read_documents(spark, places[0]).collect())) == whole
