@@ -163,6 +163,26 @@ def days_between_orders(docs: DataFrame) -> DataFrame:
     )
 
 
+def category_buyers(docs: DataFrame, category: str) -> DataFrame:
+    """Everyone who bought from ``category``: orders, units, first and last purchase.
+
+    For a safety notice or a campaign. A null person stands for orders whose
+    buyer is not known.
+    """
+    units = F.size(F.filter("items", lambda line: line["product_category"] == category))
+    return (
+        docs.select(F.col("customer.unique_id").alias("unique_id"), _purchase().alias("ts"), units.alias("units"))
+        .where(F.col("units") > 0)
+        .groupBy("unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("units").alias("units"),
+            F.min("ts").alias("first_purchase"),
+            F.max("ts").alias("last_purchase"),
+        )
+    )
+
+
 def _state_category_lines(docs: DataFrame) -> DataFrame:
     return explode_items(
         docs, "product_category", "price", "freight_value", state=F.col("customer.state")
@@ -487,3 +507,9 @@ PAYMENT_RECONCILIATION_SQL = DOCUMENT_CTES + """
 SELECT order_id, CAST(items_dec AS DOUBLE) AS items_total, CAST(pays_dec AS DOUBLE) AS payments_total,
        CAST(pays_dec - items_dec AS DOUBLE) AS difference, abs(pays_dec - items_dec) <= 0.01 AS matched
 FROM docx"""
+
+CATEGORY_BUYERS_SQL = DOCUMENT_CTES + """
+, bought AS (SELECT order_id, COUNT(*) AS n FROM line WHERE product_category = 'unknown' GROUP BY order_id)
+SELECT unique_id, COUNT(*) AS orders, CAST(SUM(n) AS BIGINT) AS units,
+       MIN(purchase_timestamp) AS first_purchase, MAX(purchase_timestamp) AS last_purchase
+FROM doc JOIN bought USING (order_id) GROUP BY unique_id"""

@@ -10,7 +10,7 @@ records the same event, and a row sent before the event carries null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import parse_timestamp
@@ -137,7 +137,93 @@ def delivery_delay_by_seller(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def seller_record_at_purchase(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's sellers with their delivery record at the moment of purchase.
+
+    The record covers the seller's other orders delivered strictly before the
+    purchase: their number, how many were late and their mean delay. A model that
+    predicts delays can use it without seeing what came later.
+
+    Totals are carried from day to day, and events are put in order only within
+    one seller's day, so a seller with very many orders spreads over many tasks.
+    """
+    delivered, promised = F.col("order.delivered_customer_date"), F.col("order.estimated_delivery_date")
+    orders = docs.select(
+        F.col("_id").alias("order_id"),
+        F.col("order.purchase_timestamp").alias("bought"),
+        F.when(promised.isNotNull(), delivered).alias("delivered"),
+        ms_between(promised, delivered).alias("delay"),
+    )
+    sold = lines.select("seller_id", "order_id").distinct().join(orders, "order_id")
+    late = (F.col("delay") > 0).cast("long")
+    none = F.lit(0).cast("long")
+
+    def events(at: str, *record: Column, is_delivery: bool) -> DataFrame:
+        n, n_late, delay = record
+        return sold.where(F.col(at).isNotNull()).select(
+            "seller_id", F.col(at).alias("ts"), F.col(at).cast("date").alias("day"),
+            F.lit(is_delivery).alias("is_delivery"), "order_id",
+            n.alias("n"), n_late.alias("late"), delay.alias("delay"),
+        )
+
+    # A purchase takes its own delivery out of the record, should that be dated earlier.
+    own = F.coalesce(F.col("delivered") < F.col("bought"), F.lit(False))
+    purchases = events(
+        "bought", *[F.when(own, -value).otherwise(none) for value in (F.lit(1).cast("long"), late, F.col("delay"))],
+        is_delivery=False,
+    )
+    deliveries = events("delivered", F.lit(1).cast("long"), late, F.col("delay"), is_delivery=True)
+    timeline = deliveries.unionByName(purchases)
+    measures = ("n", "late", "delay")
+
+    def delivered_sum(name: str) -> Column:
+        return F.sum(F.when(F.col("is_delivery"), F.col(name)).otherwise(none))
+
+    earlier_days = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        timeline.groupBy("seller_id", "day")
+        .agg(*[delivered_sum(m).alias(m) for m in measures])
+        .select(
+            F.col("seller_id").alias("_seller"), F.col("day").alias("_day"),
+            *[F.coalesce(F.sum(m).over(earlier_days), none).alias(f"before_{m}") for m in measures],
+        )
+    )
+    # At the same instant, purchases come before deliveries.
+    so_far = Window.partitionBy("seller_id", "day").orderBy("ts", "is_delivery")
+    record = (
+        timeline.withColumns({f"today_{m}": delivered_sum(m).over(so_far) for m in measures})
+        .where(~F.col("is_delivery"))
+        .join(days, F.col("seller_id").eqNullSafe(F.col("_seller")) & (F.col("day") == F.col("_day")))
+    )
+    total = {m: F.col(f"before_{m}") + F.col(f"today_{m}") + F.col(m) for m in measures}
+    return record.select(
+        "order_id",
+        "seller_id",
+        total["n"].alias("prior_delivered"),
+        total["late"].alias("prior_late"),
+        (F.try_divide(total["delay"].cast("double"), total["n"].cast("double")) / MILLIS_PER_DAY).alias(
+            "prior_avg_delay"
+        ),
+    )
+
+
 # DuckDB statements of the reports over the stored tables.
+SELLER_RECORD_AT_PURCHASE_SQL = DOCUMENT_CTES + f"""
+, sold AS (SELECT DISTINCT {tok('seller_id')} AS seller_id, {tok('order_id')} AS order_id FROM order_items),
+past AS (
+  SELECT seller_id, order_id, delivered_customer_date AS delivered,
+         CAST({ms('estimated_delivery_date', 'delivered_customer_date')} AS BIGINT) AS delay
+  FROM sold JOIN doc USING (order_id)
+  WHERE delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL)
+SELECT s.order_id, s.seller_id, COUNT(p.order_id) AS prior_delivered,
+       COUNT(*) FILTER (WHERE p.delay > 0) AS prior_late,
+       AVG(p.delay) / 86400000.0::DOUBLE AS prior_avg_delay
+FROM sold s JOIN doc ON s.order_id = doc.order_id
+LEFT JOIN past p ON p.seller_id IS NOT DISTINCT FROM s.seller_id
+  AND p.order_id <> s.order_id AND p.delivered < doc.purchase_timestamp
+WHERE doc.purchase_timestamp IS NOT NULL
+GROUP BY s.order_id, s.seller_id"""
+
 DELIVERY_DELAY_BY_SELLER_SQL = DOCUMENT_CTES + f"""
 , delays AS (
   SELECT order_id, CAST({ms('estimated_delivery_date', 'delivered_customer_date')} AS BIGINT) AS delay

@@ -145,6 +145,12 @@ def delivery_delay_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def seller_record_at_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.seller_record_at_purchase(
+        _docs(spark, raw_dir), raw_sources.scan_seller_lines(spark, raw_dir)
+    )
+
+
 def carrier_handover_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fulfilment.carrier_handover_lag(raw_sources.scan_order_handover(spark, raw_dir))
 
@@ -182,6 +188,15 @@ def select_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def category_buyers(spark: SparkSession, raw_dir: str, category: str = "unknown") -> DataFrame:
+    store, _ = _stored_docs(spark, raw_dir)
+    return analytics.category_buyers(_select_orders(spark, store, category=category), category)
+
+
+def reconcile_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.reconcile_load(_raw(spark, raw_dir), _stored_docs(spark, raw_dir)[1])
+
+
 def export_documents_jsonl(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, docs = _stored_docs(spark, raw_dir)
     path = scratch_path(spark, "documents-jsonl")

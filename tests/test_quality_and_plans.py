@@ -221,3 +221,12 @@ def test_category_filter_skips_row_groups(spark, tmp):
     assert sum(may_match) <= len(may_match) / 2
     picked = select_orders(spark, tmp + "/store", category="c20")
     assert picked.count() == docs.where(F.array_contains("items.product_category", "c20")).count()
+
+
+def test_reconciliation_notices_a_missing_document(spark, data_dir, store):
+    raw = load_all_raw(spark, os.path.join(data_dir, "sf0.01"))
+    docs = read_documents(spark, store)
+    assert [r["balanced"] for r in quality.reconcile_load(raw, docs).collect()] == [True, True]
+    lost = docs.where((F.size("items") > 0) & (F.size("payments") > 0)).agg(F.min("_id")).first()[0]
+    short = quality.reconcile_load(raw, docs.where(F.col("_id") != lost))
+    assert [r["balanced"] for r in short.collect()] == [False, False]
