@@ -1,12 +1,11 @@
-"""Mix sources to target weights with a low-discrepancy schedule.
-
-The mix is a sequence of slots that each take one block of equal word count.
-Slot ``n`` looks up the golden-ratio point ``frac(n * phi)`` in the cumulative
-targets of the sources. These points fill the unit interval evenly at every
-length, so any stretch of the mix holds the sources in nearly the target
-proportions. The k-th slot of a source takes its k-th block; the documents of a
-source are shuffled by a hash and cut into blocks, which are taken again from
-the start once all are used, up to ``max_repeats`` times.
+"""Mix sources to target weights, exactly to the word and for sources of any size.
+
+The documents of a source are shuffled by a hash and read in a circle. The mix
+takes as many whole rounds of the circle as fit the source's target, then one part
+of a round for the words left over. Where that part begins is a golden-ratio point,
+``frac(n * phi)`` for source ``n``. These points fill the unit interval evenly at
+every length, so among many small sources, whose documents can only be taken or
+left as a whole, the right share is taken.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import checkpointed, running_total, word_count
-from orderlake.session import empty_frame
+from orderlake.llm.common import checkpointed, word_count
 
 GOLDEN = (5**0.5 - 1) / 2
 MAX_SOURCES = 100_000
+SOURCE = ["_unnamed", "_name"]  # sorts by code point, null last
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> np.ndarray:
@@ -42,17 +41,66 @@ def targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float)
     return result
 
 
-def schedule(spark, slots: int, shares: np.ndarray) -> DataFrame:
-    """``slots`` rows of ``slot`` and the ``source`` (position in ``shares``)
-    that the slot's golden-ratio point falls on."""
-    edges = np.cumsum(shares) / np.sum(shares)
+def _weighed(sources: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
+    """``sources`` with their number ``_n`` in order and their ``_target``."""
+    found = sources.limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources to weigh")
+    found.sort(key=lambda row: (row._unnamed, row._name))
+    sizes = [row._source_size for row in found]
+    return sources.sparkSession.createDataFrame(pa.table({
+        "_unnamed": pa.array([row._unnamed for row in found], pa.bool_()),
+        "_name": pa.array([row._name for row in found], pa.string()),
+        "_source_size": pa.array(sizes, pa.int64()),
+        "_n": pa.array(range(len(found)), pa.int64()),
+        "_target": pa.array(targets(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats)),
+    }))
+
+
+def _mixed(
+    docs: DataFrame, weights: Sequence[float], id: str, text: str, source: str, max_repeats: float
+) -> DataFrame:
+    """``docs`` with ``_size``, ``_source_size``, ``_target``, ``_taken`` and ``_copies``.
 
-    def look_up(slot: pa.Array) -> pa.Array:
-        points = (slot.to_numpy() + 0.5) * GOLDEN % 1.0
-        return pa.array(np.minimum(np.searchsorted(edges, points, "right"), len(edges) - 1).astype(np.int32))
+    Rows are never joined by id. Their hash cuts each source into slices, so that
+    many tasks share a large one; the words before a slice come from a small table.
+    """
+    named = docs.withColumns({
+        "_unnamed": F.col(source).isNull(),
+        "_name": F.coalesce(source, F.lit("")),
+        "_size": word_count(F.col(text)),
+        "_spread": F.xxhash64(F.lit("mix"), id, text),
+    }).withColumn("_slice", F.shiftright("_spread", 54).cast("int"))
+    slices = checkpointed(named.groupBy(*SOURCE, "_slice").agg(F.sum("_size").alias("_words")))
+    sources = slices.groupBy(*SOURCE).agg(F.sum("_words").alias("_source_size"))
+
+    size = F.greatest("_source_size", F.lit(1))
+    rounds = F.floor(F.col("_target") / size)
+    begin = (F.col("_n") + 0.5) * GOLDEN % 1 * size
+    planned = _weighed(sources, weights, max_repeats).select(
+        *SOURCE, "_source_size", "_target", rounds.alias("_rounds"),
+        F.ceil(begin).alias("_from"), F.ceil(begin + F.col("_target") - rounds * size).alias("_to"),
+    )
+    earlier = Window.partitionBy(*SOURCE).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(*SOURCE, "_slice", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*SOURCE, "_slice").orderBy("_spread", id).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
+
+    def part(first: Column, end: Column) -> Column:
+        """Words between two places of the circle that the part of a round covers."""
+        return sum(
+            F.greatest(F.lit(0), F.least(end, F.col("_to") - turn) - F.greatest(first, F.col("_from") - turn))
+            for turn in (F.lit(0), F.col("_source_size"))
+        )
 
-    look_up.__annotations__ = {"slot": pa.Array, "return": pa.Array}
-    return spark.range(slots).select(F.col("id").alias("slot"), F.arrow_udf(look_up, "int")("id").alias("source"))
+    # A document without words at the very end of its source goes with the last word.
+    first = F.least("_start", F.greatest(F.col("_source_size") - 1, F.lit(0)))
+    return (
+        named.join(before.join(planned, SOURCE), [*SOURCE, "_slice"])
+        .withColumn("_start", start)
+        .withColumn("_taken", F.col("_rounds") * F.col("_size") + part(F.col("_start"), F.col("_start") + F.col("_size")))
+        .withColumn("_copies", F.col("_rounds") + part(first, first + 1))
+    )
 
 
 def mix_sources(
@@ -62,7 +110,6 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     max_repeats: int = 3,
-    slots: int = 200_000,
 ) -> DataFrame:
     """Choose how often the mix takes each document.
 
@@ -70,84 +117,24 @@ def mix_sources(
     over when there are more sources. The mix has as many words as ``docs``,
     unless ``max_repeats`` leaves less. Returns one row per document: its id,
     ``size`` in words, ``source_size``, ``target`` (words wanted from its source),
-    ``taken`` (its words in the mix, repeats counted; a block can end inside a
-    document) and ``copies``, how often the mix takes the block it starts in.
-    Documents without words are never taken but for their ``copies``. More than
-    ``MAX_SOURCES`` sources are refused: their weights are a setting, not data.
-    """
-    spark = docs.sparkSession
-    sized = checkpointed(docs.select(F.col(id), F.col(source).alias("_name"), word_count(F.col(text)).alias("size")))
-    found = sized.groupBy("_name").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to weigh")
-    if not found:
-        return empty_frame(
-            spark, f"{id} long, size long, source_size long, target double, taken long, copies long"
-        )
-    found.sort(key=lambda row: (row._name is None, row._name))
-    sizes = [row.size for row in found]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats)
-    sources = F.broadcast(spark.createDataFrame(pa.table({
-        "_named": pa.array([row._name for row in found], pa.string()),
-        "_source": pa.array(range(len(found)), pa.int32()),
-        "source_size": pa.array(sizes, pa.int64()),
-        "target": pa.array(wanted, pa.float64()),
-    })))
-    block = max(1, -(-sum(sizes) // slots))
-    turns = _turns(spark, sizes, wanted, block, max_repeats)
-
-    known = checkpointed(
-        sized.join(sources, F.col("_name").eqNullSafe(F.col("_named"))).drop("_name", "_named")
-    )
-    placed = running_total(known, "_source", F.xxhash64(F.col(id), F.lit("mix")), id, F.col("size"), "_start")
-    # A document at the very end of its source may have no words of its own there.
-    first = F.expr(f"least(_start, greatest(source_size - 1, 0)) div {block}")
-    end = F.expr(f"greatest(_first, (_start + size - 1) div {block})")
-    pieces = placed.withColumn("_first", first).withColumn("_block", F.explode(F.sequence("_first", end)))
-    overlap = F.greatest(
-        F.lit(0),
-        F.least(F.col("_start") + F.col("size"), (F.col("_block") + 1) * block) - F.greatest("_start", F.col("_block") * block),
-    )
-    used = F.coalesce("times", F.lit(0))
-    return (
-        pieces.join(turns, ["_source", "_block"], "left")
-        .groupBy(id, "size", "source_size", "target")
-        .agg(
-            F.sum(overlap * used).cast("long").alias("taken"),
-            F.max(F.when(F.col("_block") == F.col("_first"), used)).cast("long").alias("copies"),
-        )
-    )
-
-
-def _turns(spark, sizes: Sequence[int], wanted: np.ndarray, block: int, max_repeats: int) -> DataFrame:
-    """How often the schedule takes each block: ``_source``, ``_block``, ``times``.
-
-    Slots of a source are ranked in schedule order and joined to its blocks;
-    slots beyond the last allowed repeat find none.
+    ``taken`` (its words in the mix, repeats counted; the last round can begin or end
+    inside a document) and ``copies``, how often the mix takes its first word.
+    Documents without words are never taken but for their ``copies``. Ids may be
+    null or repeated: every row counts. More than ``MAX_SOURCES`` sources are refused.
     """
-    slots = round(wanted.sum() / block)
-    if not slots:
-        return empty_frame(spark, "_source int, _block long, times long")
-    plan = checkpointed(schedule(spark, slots, wanted))
-    # Slots are evenly spread already: their own number orders and slices them.
-    order = F.col("slot") * ((1 << 62) // slots)
-    ranked = running_total(plan, "source", order, "slot", F.lit(1), "rank", parts=256)
-    blocks = F.broadcast(spark.createDataFrame(pa.table({
-        "_source": pa.array(range(len(sizes)), pa.int32()),
-        "blocks": pa.array([-(-size // block) for size in sizes], pa.int64()),
-    })))
-    return (
-        ranked.join(blocks, F.col("source") == F.col("_source"))
-        .where(F.col("rank") < F.col("blocks") * max_repeats)
-        .groupBy("_source", (F.col("rank") % F.col("blocks")).alias("_block"))
-        .agg(F.count("*").alias("times"))
-    )
+    columns = ("size", "source_size", "target", "taken", "copies")
+    return _mixed(docs, weights, id, text, source, max_repeats).select(id, *[F.col(f"_{c}").alias(c) for c in columns])
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float], id: str = "doc_id", **options) -> DataFrame:
-    """The mix as rows: every document as many times as its block is taken,
-    with its columns unchanged."""
-    copies = mix_sources(docs, weights, id, **options).where("copies > 0").select(
-        id, F.expr("explode(sequence(1, copies))").alias("_copy")
-    )
-    return docs.join(copies, id).drop("_copy")
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float],
+    id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    max_repeats: int = 3,
+) -> DataFrame:
+    """The mix as rows: every document as many times as ``mix_sources`` says, with
+    its columns unchanged."""
+    mixed = _mixed(docs, weights, id, text, source, max_repeats).where("_copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

@@ -150,6 +150,29 @@ def test_mix_comes_near_its_targets(docs, no_docs, texts):
     assert mix_sources(no_docs, (1,)).count() == 0
 
 
+def test_mix_takes_small_sources_beside_a_large_one(spark):
+    rows = [(0, "w " * 900_000, "large")] + [(i, "w " * (i % 3 + 1), f"small{i:03}") for i in range(1, 301)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all(r.taken == r.copies * r["size"] == 3 * r["size"] for r in mix_sources(docs, (1,)).where("doc_id > 0").collect())
+    assert mixed_documents(docs, (1,)).where("doc_id > 0").count() == 900
+
+
+def test_mix_takes_the_right_share_of_sources_with_one_document(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', 7) AS text", "string(id) AS source")
+    rows = mix_sources(docs, (1, 3)).collect()
+    for target in {r.target for r in rows}:
+        mine = [r for r in rows if r.target == target]
+        assert sum(r.taken for r in mine) == pytest.approx(target * len(mine), rel=0.01)
+        assert sum(r.copies * r["size"] for r in mine) == pytest.approx(target * len(mine), rel=0.01)
+
+
+def test_mix_counts_every_row_of_null_and_repeated_ids(spark):
+    rows = [(None, "a b c", "s"), (None, "d e f", "s"), (1, "g h", "s"), (1, "g h", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.taken for r in mix_sources(docs, (1,)).collect()) == [2, 2, 3, 3]
+    assert sorted(map(str, mixed_documents(docs, (1,)).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(docs, no_docs, texts):
     rows = assign_shards(docs, 4).collect()
     assert len(rows) == len(texts)
