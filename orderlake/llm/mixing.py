@@ -11,50 +11,47 @@ left as a whole, the right share is taken.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import checkpointed, word_count
 
 GOLDEN = (5**0.5 - 1) / 2
-MAX_SOURCES = 100_000
 SOURCE = ["_unnamed", "_name"]  # sorts by code point, null last
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> np.ndarray:
-    """Words to take from each source: the total shared by weight, with no
-    source above ``max_repeats`` times its size and the excess reshared."""
-    limit = np.array(sizes, float) * max_repeats
-    weight = np.array(weights, float)
-    result, free, rest = np.zeros(len(limit)), np.ones(len(limit), bool), float(sum(sizes))
-    while free.any():
-        result[free] = rest * weight[free] / weight[free].sum()
-        over = free & (result > limit)
-        if not over.any():
-            break
-        result[over] = limit[over]
-        rest -= limit[over].sum()
-        free &= ~over
-    return result
-
-
-def _weighed(sources: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
-    """``sources`` with their number ``_n`` in order and their ``_target``."""
-    found = sources.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to weigh")
-    found.sort(key=lambda row: (row._unnamed, row._name))
-    sizes = [row._source_size for row in found]
-    return sources.sparkSession.createDataFrame(pa.table({
-        "_unnamed": pa.array([row._unnamed for row in found], pa.bool_()),
-        "_name": pa.array([row._name for row in found], pa.string()),
-        "_source_size": pa.array(sizes, pa.int64()),
-        "_n": pa.array(range(len(found)), pa.int64()),
-        "_target": pa.array(targets(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats)),
-    }))
+def targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
+    """``sources`` (``SOURCE`` and ``_source_size``) with their number ``_n`` in order
+    and ``_target``, the words to take: the total shared by weight, with no source
+    above ``max_repeats`` times its size and the excess reshared.
+
+    The table stays distributed. Only row counts of its partitions and the sums of
+    each resharing reach the driver.
+    """
+    ordered = checkpointed(
+        sources.repartitionByRange(*SOURCE).sortWithinPartitions(*SOURCE).withColumn("_at", F.monotonically_increasing_id())
+    )
+    # The id holds the partition in its upper bits and the row's place there below.
+    part, place = F.shiftright("_at", 33).cast("int"), F.col("_at").bitwiseAND((1 << 33) - 1)
+    counts = dict(ordered.groupBy(part).count().collect())
+    before = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
+    number = F.element_at(F.lit(before).cast("array<long>"), part + 1) + place
+    weight = F.element_at(F.lit([float(w) for w in weights]), (F.col("_n") % len(weights) + 1).cast("int"))
+    weighed = ordered.withColumn("_n", number).withColumn("_weight", weight).drop("_at")
+
+    limit = F.col("_source_size") * F.lit(float(max_repeats))
+    share, full = F.lit(0.0), -1
+    while True:
+        over = share > limit
+        row = weighed.agg(
+            F.count_if(over), F.sum("_source_size") - F.coalesce(F.sum(F.when(over, limit)), F.lit(0.0)),
+            F.sum(F.when(~over, F.col("_weight"))),
+        ).first()
+        if row[0] == full or not row[2]:
+            return weighed.withColumn("_target", F.least(share, limit)).drop("_weight")
+        full, share = row[0], F.lit(row[1]) * F.col("_weight") / F.lit(row[2])
 
 
 def _mixed(
@@ -77,7 +74,7 @@ def _mixed(
     size = F.greatest("_source_size", F.lit(1))
     rounds = F.floor(F.col("_target") / size)
     begin = (F.col("_n") + 0.5) * GOLDEN % 1 * size
-    planned = _weighed(sources, weights, max_repeats).select(
+    planned = targets(sources, weights, max_repeats).select(
         *SOURCE, "_source_size", "_target", rounds.alias("_rounds"),
         F.ceil(begin).alias("_from"), F.ceil(begin + F.col("_target") - rounds * size).alias("_to"),
     )
@@ -120,7 +117,7 @@ def mix_sources(
     ``taken`` (its words in the mix, repeats counted; the last round can begin or end
     inside a document) and ``copies``, how often the mix takes its first word.
     Documents without words are never taken but for their ``copies``. Ids may be
-    null or repeated: every row counts. More than ``MAX_SOURCES`` sources are refused.
+    null or repeated: every row counts.
     """
     columns = ("size", "source_size", "target", "taken", "copies")
     return _mixed(docs, weights, id, text, source, max_repeats).select(id, *[F.col(f"_{c}").alias(c) for c in columns])

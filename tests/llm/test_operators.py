@@ -132,9 +132,27 @@ def test_contamination_counts_words_of_benchmark_windows(spark, docs, no_docs, t
     assert contamination(no_docs, items).count() == 0 and contamination(docs, items.limit(0)).count() == len(texts)
 
 
-def test_targets_reshare_what_small_sources_cannot_give():
-    assert targets([100, 100], [5, 1], 3).tolist() == pytest.approx([1000 / 6, 200 / 6])
-    assert targets([10, 190], [5, 1], 3).tolist() == pytest.approx([30, 170])
+@pytest.mark.parametrize(
+    "sizes, weights, expected",
+    [
+        ([100, 100], [5, 1], [1000 / 6, 200 / 6]),
+        ([10, 190], [5, 1], [30, 170]),
+        ([1, 10, 189], [8, 4, 1], [3, 30, 167]),
+        ([10, 90], [1, 0], [30, 0]),
+    ],
+)
+def test_targets_reshare_what_small_sources_cannot_give(spark, sizes, weights, expected):
+    rows = [(False, f"s{i}", size) for i, size in enumerate(sizes)]
+    sources = spark.createDataFrame(rows, "_unnamed boolean, _name string, _source_size long")
+    assert [r._target for r in targets(sources, weights, 3).orderBy("_n").collect()] == pytest.approx(expected)
+
+
+def test_mix_numbers_more_sources_than_fit_a_list_in_order(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'a b' AS text", "nullif(lpad(id, 6, '0'), '000000') AS source")
+    rows = mix_sources(docs, (1, 2, 0)).collect()
+    # The null source comes last, so source i has the number i - 1.
+    assert all(r.target == pytest.approx((2, 4, 0)[(r.doc_id - 1) % 3]) for r in rows)
+    assert len(rows) == 120_000 and sum(r.taken for r in rows) == pytest.approx(240_000, rel=0.001)
 
 
 def test_mix_comes_near_its_targets(docs, no_docs, texts):
