@@ -31,20 +31,26 @@ SPELLINGS = {
     "per cent": "percent",
     "https": "http",
 }
-COPYRIGHT_LINE = r"(?im)^[^\w\n]*(?:copyright\b|\(c\)|©|all rights reserved\b)[^\n]*$"
+# Lines that name a copyright holder. In the middle of a paragraph only a year, a sign or
+# "by" tells them from licence text that happens to be wrapped before "copyright".
+COPYRIGHT_LINE = (
+    r"(?im)^[^\w\n]*(?:copyright[^\w\n]*(?:\(c\)|©|by\b|year\b|yyyy\b|\d{4}\b)|(?-i:Copyright)\b[^\n]*\b(?:19|20)\d\d\b"
+    r"|\(c\)[^\w\n]*(?:copyright[^\w\n]*)?\d{4}\b|©|all rights reserved[^\w\n]*$)[^\n]*$"
+    r"|(?<=\A|\n[^\w\n]{0,9}\n)[^\w\n]*(?:(?:copyright|all rights reserved)\b[^\n]*$|\(c\)[^\n]{0,60}$(?=\s*?(?:\n[^\w\n]*\n|\z)))"
+)
 
 
 def canonical(text: Column) -> Column:
-    """Canonical form of a text, line breaks kept."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
-    for spelling, kept in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(spelling), F.lit(kept))
-    return plain
+    """A text in lower case without copyright lines and punctuation, line breaks kept."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
 
 
 def digest(canonical_text: Column) -> Column:
-    """Digest of a canonical form, with line breaks as spaces."""
-    return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
+    """Digest of a canonical text, with line breaks as spaces and one spelling."""
+    plain = F.trim(F.regexp_replace(canonical_text, r"\s+", " "))
+    for spelling, kept in SPELLINGS.items():
+        plain = F.replace(plain, F.lit(spelling), F.lit(kept))
+    return F.sha2(plain, 256)
 
 
 def known_digests(licences: DataFrame) -> DataFrame:

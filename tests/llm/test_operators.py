@@ -5,6 +5,7 @@ All texts, ids and personal data are made up for the tests.
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from orderlake.llm import passages
 from orderlake.llm.decontaminate import contamination, drop_contaminated
 from orderlake.llm.html_text import page_text
 from orderlake.llm.licences import find_licences
-from orderlake.llm.licence_texts import MIT
+from orderlake.llm.licence_texts import LICENCES, MIT
 from orderlake.llm.mixing import mix_sources, mixed_documents, targets
 from orderlake.llm.pseudonyms import pseudonymise
 from orderlake.llm.quality_cascade import apply_rules, keep_good
@@ -249,6 +250,27 @@ def test_licences_are_found_in_any_spelling(spark, no_docs):
     assert find_licences(no_docs).count() == 0
 
 
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text.strip()))
+
+
+def test_licences_are_found_at_every_line_width(spark):
+    whole = {name: text for name, text in LICENCES if len(text) > 500}
+    whole["BSD-3-Clause"] = whole["BSD-3-Clause"].replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER ")
+    rows = [(f"{name} {width}", wrapped(text, width)) for name, text in whole.items() for width in range(40, 121)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 5 * 81 and [r.doc_id for r in found if r.licence != r.doc_id.split()[0]] == []
+
+
+@pytest.mark.parametrize(
+    "notice",
+    ["Copyright 2020 A. Person", "(c) A. Person", "Copyright A. Person\nAll rights reserved.", "  * (C) 2020 A. Person", "© A. Person"],
+)
+def test_licences_are_found_under_any_copyright_notice(spark, notice):
+    docs = spark.createDataFrame([(1, f"MIT License\n\n{notice}\n{MIT}")], "doc_id long, text string")
+    assert find_licences(docs).first().licence == "MIT"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
