@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.licence_texts import LICENCES
+from orderlake.llm.licence_texts import DIGESTS, LICENCES
 from orderlake.session import literal_rows
 
 # Equivalent spellings, each with the one that is kept.
@@ -62,8 +62,10 @@ def known_digests(licences: DataFrame) -> DataFrame:
     )
 
 
-def builtin_licences(spark) -> DataFrame:
-    return literal_rows(spark, list(LICENCES), "licence string, text string")
+def builtin_digests(spark) -> DataFrame:
+    """``digest`` and ``licence`` of the built-in texts, notices and digests."""
+    texts = known_digests(literal_rows(spark, list(LICENCES), "licence string, text string"))
+    return texts.unionByName(literal_rows(spark, list(DIGESTS), "licence string, digest string"))
 
 
 def find_licences(
@@ -76,7 +78,7 @@ def find_licences(
     licence, else null) and ``notices`` (sorted licences that single lines are).
     Null and empty texts have none. Ids must be unique and not null.
     """
-    known = known_digests(builtin_licences(docs.sparkSession) if licences is None else licences)
+    known = builtin_digests(docs.sparkSession) if licences is None else known_digests(licences)
     plain = docs.select(F.col(id).alias("_id"), canonical(F.col(text)).alias("_plain"))
     parts = plain.select(
         "_id",

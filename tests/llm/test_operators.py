@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -259,7 +260,24 @@ def test_licences_are_found_at_every_line_width(spark):
     whole["BSD-3-Clause"] = whole["BSD-3-Clause"].replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER ")
     rows = [(f"{name} {width}", wrapped(text, width)) for name, text in whole.items() for width in range(40, 121)]
     found = find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
-    assert len(found) == 5 * 81 and [r.doc_id for r in found if r.licence != r.doc_id.split()[0]] == []
+    assert len(found) == len(whole) * 81 and [r.doc_id for r in found if r.licence != r.doc_id.split()[0]] == []
+
+
+def test_long_licences_are_found(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this system")
+    files = {
+        "Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0-Perl", "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2",
+        "GFDL-1.3": "GFDL-1.3", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0",
+        "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0",
+    }
+    rows = [(name, (folder / file).read_text("utf-8", "replace")) for file, name in files.items()]
+    rows += [(name, text.split("END OF TERMS AND CONDITIONS")[0]) for name, text in rows]
+    terms = rows[len(files)][1]  # without the appendix, whose sample notice would be cut in two
+    rows += [("Apache-2.0", wrapped(terms, width)) for width in range(40, 121)]
+    found = find_licences(spark.createDataFrame([(f"{n} {i}", t) for i, (n, t) in enumerate(rows)], "doc_id string, text string"))
+    assert [r.doc_id for r in found.collect() if r.licence != r.doc_id.split()[0]] == []
 
 
 @pytest.mark.parametrize(
