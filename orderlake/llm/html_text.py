@@ -39,7 +39,8 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "option", "caption", "tr", "td", "th", "thead", "tbody", "tfoot", "legend"}
-PARAGRAPH_SCOPE = {"td", "th", "table", "button", "caption"}
+PARAGRAPH_SCOPE = {"td", "th", "table", "button", "caption", "object", "template", "noscript"}
+IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes head".split())
 MAX_DEPTH = 120  # deeper elements become siblings, as in browsers; their text stays
 MAX_PAD = 60  # wider table cells are not padded to
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -82,6 +83,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in ENDS:
             self._end(*ENDS[tag])
         if tag in ENDS_PARAGRAPH:
@@ -90,6 +93,10 @@ class TreeBuilder(HTMLParser):
             self._add(Element("tr"))
         self._add(Element(tag, dict(attrs)))
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def _add(self, element: Element) -> None:
         self.open[-1].children.append(element)
         if element.tag not in VOID and len(self.open) < MAX_DEPTH:
@@ -101,10 +108,14 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._end({tag}, {"table"} - {tag})
+        elif tag in HIDDEN:  # with all that is still open inside
+            self._end({tag}, set())
         else:
             self._end({tag}, BLOCKS)
 
     def handle_data(self, data):
+        if _SPACE.sub("", data):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 
