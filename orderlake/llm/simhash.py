@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.common import LOWER_ASCII, checkpointed, word_blocks
 from orderlake.llm.components import components
+from orderlake.session import scratch_path
 
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -159,6 +160,22 @@ def near_links(nodes: DataFrame, max_bits: int = 3, blocks: int = 5, chunk: int
     return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a long, b long")
 
 
+def _groups(prints: DataFrame, id: str, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of each fingerprint, and the ``first`` row of each group.
+
+    ``prints`` has an id, a ``fingerprint`` and a ``_row`` number per document. The
+    first row has the smallest id, null last, and of equal ids the smallest number.
+    """
+    order = F.struct(F.col(id).isNull().alias("none"), F.col(id).cast("long").alias("id"), F.col("_row").alias("row"))
+    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    linked = components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    named = checkpointed(
+        nodes.join(linked, F.col("fingerprint") == F.col("node"), "left")
+        .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "fingerprint").alias("group"), "first")
+    )
+    return named.select("_print", "group"), named.groupBy("group").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -166,23 +183,30 @@ def near_duplicates(
     ``max_bits`` bits.
 
     Returns one row per document: its id (an integer), ``fingerprint`` (16 hex
-    digits) and ``component_id``, the smallest id of its group. Texts that are
-    null, empty or blank have the fingerprint zero and are grouped like others.
+    digits) and ``component_id``, the smallest id of its group, null if it has none.
+    Texts that are null, empty or blank have the fingerprint zero and are grouped
+    like others. Ids may be null or repeated.
     """
     prints = checkpointed(fingerprints(docs, id, text, shingle))
-    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min(id).cast("long").alias("node")))
-    groups = components(near_links(nodes, max_bits))
-    named = checkpointed(
-        nodes.join(groups, "node", "left")
-        .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "node").alias("component_id"))
-    )
+    named, firsts = _groups(prints.withColumn("_row", F.lit(0)), id, max_bits)
+    named = named.join(firsts, "group").select("_print", F.col("first.id").alias("component_id"))
     return prints.join(named, F.col("fingerprint") == F.col("_print")).select(
         id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id,
-    with its columns unchanged."""
-    kept = near_duplicates(docs, id, text, **limits).where(F.col(id) == F.col("component_id"))
-    return docs.join(kept.select(id), id, "left_semi")
+def drop_near_duplicates(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id (null
+    last), with its columns unchanged. Of rows with that id, one stays.
+
+    Rows are chosen by a number of their own, stored with them under the checkpoint folder.
+    """
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    hashed = fingerprints(rows.withColumn("_key", F.struct(F.col(id).alias("id"), "_row")), "_key", text, shingle)
+    prints = checkpointed(hashed.select("_key.*", "fingerprint"))
+    _, firsts = _groups(prints, "id", max_bits)
+    return rows.join(firsts.select(F.col("first.row").alias("_row")), "_row", "left_semi").select(docs.columns)

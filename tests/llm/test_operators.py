@@ -90,6 +90,16 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, texts):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_keep_one_row_of_null_and_repeated_ids(spark):
+    one, two, three = (words(random.Random(i), 50) for i in range(3))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (7, three), (1, "other words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
+    assert groups == {(1, 1), (None, None), (None, 7), (7, 7)}
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (None, two), (7, three), (1, "other words here")], key=str)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_suffix_array_equals_sorted_suffixes(letters):
     data = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
@@ -301,6 +311,10 @@ def test_licences_are_found_under_any_copyright_notice(spark, notice):
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("<div>" * 3000 + "deep", "deep"),
         ("x <![odd]> y <", "x y <"),
+        ("<head><title>t</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"),
+        ("<head><title>t</title> text", "text"),
+        ("<div>a<noscript><p>no</noscript> b</div>", "a b"),
+        ("<p>a<object><p>no</object> b", "a b"),
     ],
 )
 def test_page_text(html, text):
