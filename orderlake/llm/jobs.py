@@ -8,17 +8,19 @@ page, with digests instead of texts where those would be long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import contamination
 from orderlake.llm.html_text import extract_text
+from orderlake.llm.language_id import identify_languages, learn_languages
 from orderlake.llm.licences import find_licences
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.passages import remove_repeated_passages
 from orderlake.llm.pseudonyms import pseudonymise
 from orderlake.llm.quality_cascade import apply_rules
 from orderlake.llm.quality_classifier import train_and_score
+from orderlake.llm.ranked_search import search
 from orderlake.llm.shards import assign_shards
 from orderlake.llm.simhash import near_duplicates
 
@@ -74,14 +76,18 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the third, chosen by the CRC of its id,
+    whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document. A third of the documents, chosen by the
-    CRC of their id, is held out: their labels are not learned from."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = table(spark, tables_dir, "labels").where(~held_out)
+    """Quality score of every document."""
+    labels = table(spark, tables_dir, "labels").where(~held_out())
     scored = train_and_score(table(spark, tables_dir, "documents"), labels)
     return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
@@ -102,3 +108,16 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The known licences that each document is or names."""
     return find_licences(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(docs.where(~held_out()))
+    judged = identify_languages(docs.select("doc_id", "text"), model)
+    return judged.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=50)
