@@ -384,6 +384,45 @@ def payment_reconciliation(docs: DataFrame, tolerance: float = 0.01) -> DataFram
     )
 
 
+def payments_by_category(docs: DataFrame) -> DataFrame:
+    """Which payment types pay for which categories, without counting money twice.
+
+    Every payment is divided among its order's categories by their revenue.
+    An order without revenue has the null category. All of this happens
+    within the document, so only the sums are shuffled.
+    """
+    zero = F.lit(0.0)
+
+    def revenue_of(category: Column) -> Column:
+        own = F.filter("items", lambda item: item["product_category"].eqNullSafe(category))
+        return F.aggregate(own, zero, lambda acc, x: acc + F.coalesce(x["price"] + x["freight_value"], zero))
+
+    def value_of(kind: Column) -> Column:
+        own = F.filter("payments", lambda payment: payment["payment_type"].eqNullSafe(kind))
+        return F.aggregate(own, zero, lambda acc, x: acc + F.coalesce(x["payment_value"], zero))
+
+    revenues = F.transform(
+        F.array_distinct("items.product_category"),
+        lambda c: F.struct(c.alias("product_category"), revenue_of(c).alias("revenue")),
+    )
+    values = F.transform(
+        F.array_distinct("payments.payment_type"), lambda t: F.struct(t.alias("payment_type"), value_of(t).alias("value"))
+    )
+    total = F.aggregate("revenues", zero, lambda acc, x: acc + x["revenue"])
+    unknown = F.array(F.struct(F.lit(None).cast("string").alias("product_category"), F.lit(1.0).alias("revenue")))
+    divided = (
+        docs.select(revenues.alias("revenues"), values.alias("values"))
+        .withColumn("total", total)
+        .withColumn("revenues", F.when(F.col("total") > 0, F.col("revenues")).otherwise(unknown))
+        .withColumn("total", F.when(F.col("total") > 0, F.col("total")).otherwise(1.0))
+        .select("total", "revenues", F.inline("values"))
+        .select("total", "payment_type", "value", F.inline("revenues"))
+    )
+    return divided.groupBy("payment_type", "product_category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("value") * F.col("revenue") / F.col("total")).alias("amount")
+    )
+
+
 # DuckDB statements of the reports over the flat raw tables.
 TOP_PRODUCTS_SQL = DOCUMENT_CTES + f"""
 SELECT product_id, {money('price', 'freight_value')} AS total_revenue, COUNT(*) AS items_count
@@ -513,3 +552,12 @@ CATEGORY_BUYERS_SQL = DOCUMENT_CTES + """
 SELECT unique_id, COUNT(*) AS orders, CAST(SUM(n) AS BIGINT) AS units,
        MIN(purchase_timestamp) AS first_purchase, MAX(purchase_timestamp) AS last_purchase
 FROM doc JOIN bought USING (order_id) GROUP BY unique_id"""
+
+PAYMENTS_BY_CATEGORY_SQL = DOCUMENT_CTES + """,
+revenue AS (SELECT order_id, product_category, SUM(COALESCE(price + freight_value, 0)) AS r FROM line GROUP BY ALL),
+total AS (SELECT order_id, SUM(r) AS r FROM revenue GROUP BY order_id HAVING SUM(r) > 0),
+part AS (SELECT doc.order_id, revenue.product_category, COALESCE(revenue.r / total.r, 1) AS part
+         FROM doc LEFT JOIN total USING (order_id) LEFT JOIN revenue ON revenue.order_id = total.order_id)
+SELECT payment_type, product_category, COUNT(DISTINCT pay.order_id) AS orders,
+       SUM(COALESCE(payment_value, 0) * part) AS amount
+FROM pay JOIN part ON pay.order_id = part.order_id GROUP BY payment_type, product_category"""

@@ -244,6 +244,55 @@ WITH ev AS (
          MIN({ts('order_delivered_carrier_date')}) AS carrier_date
   FROM shop_orders WHERE {tok('order_id')} IS NOT NULL GROUP BY 1)"""
 
+def order_backlog_by_day(orders: DataFrame) -> DataFrame:
+    """Orders waiting for approval, for hand-over and for delivery at each day's end.
+
+    ``orders`` has the text columns of ``ORDER_PROGRESS_SCHEMA``. Orders whose end is unknown are
+    left out: canceled and unavailable ones, and delivered ones without a
+    delivery time. Every day from the first to the last purchase has a row.
+
+    An order enters and leaves a state once, so the days' changes are summed
+    and then added up over the calendar.
+    """
+    def day(column: str) -> Column:
+        return F.to_date(F.min(parse_timestamp(F.col(column))))
+
+    known = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        day("order_purchase_timestamp").alias("bought"),
+        day("order_approved_at").alias("approved"),
+        day("order_delivered_carrier_date").alias("handed_over"),
+        day("order_delivered_customer_date").alias("delivered"),
+        F.coalesce(F.bool_or(F.col("order_status").isin("canceled", "unavailable")), F.lit(False)).alias("stopped"),
+        F.coalesce(F.bool_or(F.col("order_status") == "delivered"), F.lit(False)).alias("arrived"),
+    ).where("bought is not null and not stopped and (delivered is not null or not arrived)")
+
+    def stay(state: str, reached: str, *ends: str) -> Column:
+        """The changes that an order makes to the count of a state: in, and out again."""
+        start = F.when(F.col(reached).isNotNull(), F.greatest("bought", reached))
+        end = F.least(*ends) if len(ends) > 1 else F.col(ends[0])
+        entered = start.isNotNull() & (end.isNull() | (start < end))
+        return F.array(*[
+            F.struct(F.when(entered, at).alias("day"), F.lit(state).alias("state"), F.lit(change).alias("change"))
+            for at, change in ((start, 1), (end, -1))
+        ])
+
+    stays = F.concat(
+        stay("awaiting_approval", "bought", "approved", "handed_over", "delivered"),
+        stay("awaiting_handover", "approved", "handed_over", "delivered"),
+        stay("in_delivery", "handed_over", "delivered"),
+    )
+    states = ("awaiting_approval", "awaiting_handover", "in_delivery")
+    changes = known.select(F.inline(stays)).where("day is not null").groupBy("day").agg(
+        *[F.sum(F.when(F.col("state") == s, F.col("change"))).alias(s) for s in states]
+    )
+    calendar = known.agg(F.min("bought").alias("since"), F.max("bought").alias("until")).where("since is not null")
+    days = calendar.select(F.explode(F.sequence("since", "until")).alias("day"))
+    so_far = Window.orderBy("day")  # one row per calendar day
+    return days.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in states]
+    )
+
+
 SELLER_PERFORMANCE_SQL = _EVENTS + f"""
 , sl AS (
   SELECT {tok('order_id')} AS order_id, {tok('seller_id')} AS seller_id,
@@ -270,3 +319,21 @@ SELECT strftime(purchase_timestamp, '%Y-%m') AS month, COUNT(*) AS orders,
        COUNT(*) FILTER (WHERE lag > {SLOW_HANDOVER_HOURS} * 3600000) AS over_72h,
        COUNT(*) FILTER (WHERE lag < 0) AS before_approval
 FROM lg GROUP BY 1"""
+
+ORDER_BACKLOG_BY_DAY_SQL = f"""
+WITH known AS (
+  SELECT order_id, MIN({ts('order_purchase_timestamp')}) AS bought, MIN({ts('order_approved_at')}) AS approved,
+         MIN({ts('order_delivered_carrier_date')}) AS handed_over, MIN({ts('order_delivered_customer_date')}) AS delivered
+  FROM shop_orders WHERE {tok('order_id')} IS NOT NULL GROUP BY order_id
+  HAVING COUNT(*) FILTER (order_status IN ('canceled', 'unavailable')) = 0 AND bought IS NOT NULL
+     AND (delivered IS NOT NULL OR COUNT(*) FILTER (order_status = 'delivered') = 0)),
+days AS (SELECT CAST(unnest(generate_series(MIN(CAST(bought AS DATE)), MAX(CAST(bought AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM known),
+states AS (
+  SELECT day, CASE WHEN delivered < day + 1 THEN 'closed' WHEN handed_over < day + 1 THEN 'in_delivery'
+                   WHEN approved < day + 1 THEN 'awaiting_handover' ELSE 'awaiting_approval' END AS state
+  FROM days JOIN known ON bought < day + 1)
+SELECT day, COUNT(*) FILTER (state = 'awaiting_approval') AS awaiting_approval,
+       COUNT(*) FILTER (state = 'awaiting_handover') AS awaiting_handover,
+       COUNT(*) FILTER (state = 'in_delivery') AS in_delivery
+FROM states GROUP BY day"""

@@ -14,7 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, documents, fulfilment, kpis, models, quality, sketches
+from orderlake.operators import (
+    analytics,
+    baskets,
+    cities,
+    demand,
+    documents,
+    fulfilment,
+    kpis,
+    models,
+    people,
+    quality,
+    sketches,
+)
 from orderlake.plans.etl import refresh_and_report as _refresh_and_report
 from orderlake.plans.etl import run_etl as _run_etl
 from orderlake.plans.store_ops import select_orders as _select_orders
@@ -155,6 +167,10 @@ def carrier_handover_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fulfilment.carrier_handover_lag(raw_sources.scan_order_handover(spark, raw_dir))
 
 
+def order_backlog_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.order_backlog_by_day(raw_sources.scan_order_progress(spark, raw_dir))
+
+
 # --- the store -----------------------------------------------------------------
 
 def run_etl(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,6 +344,38 @@ def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.payment_reconciliation(_docs(spark, raw_dir))
 
 
+def payments_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.payments_by_category(_docs(spark, raw_dir))
+
+
+def city_spellings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cities.city_spellings(normalize_customers(spark, raw_dir))
+
+
+# --- what and when people buy again -----------------------------------------------------
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_docs(spark, raw_dir))
+
+
+def recommend_products(spark: SparkSession, raw_dir: str, limit: int = 10) -> DataFrame:
+    return baskets.recommend_products(_docs(spark, raw_dir), raw_sources.scan_products(spark, raw_dir), limit)
+
+
+def next_category_paths(spark: SparkSession, raw_dir: str, per_thousand: float = 1) -> DataFrame:
+    return baskets.next_category_paths(_docs(spark, raw_dir), per_thousand)
+
+
+def time_to_next_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return people.time_to_next_order(_docs(spark, raw_dir))
+
+
+def people_in_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    path = scratch_path(spark, "monthly-people")
+    people.store_monthly_people(_docs(spark, raw_dir), path)
+    return people.people_in_period(spark, path)
+
+
 # --- sketches ----------------------------------------------------------------------
 
 def approx_distinct_customers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -362,3 +410,7 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def delivery_time_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.delivery_time_model(_docs(spark, raw_dir))
+
+
+def forecast_category_demand(spark: SparkSession, raw_dir: str, first_month: str = "2023-04") -> DataFrame:
+    return demand.forecast_category_demand(_docs(spark, raw_dir), first_month)

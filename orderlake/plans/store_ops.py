@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import ntz_literal
+from orderlake.operators.changes import document_changes
 from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.session import checkpoint_root
 from orderlake.sources.store import (
@@ -108,3 +109,15 @@ def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame) -> st
     untouched = tuple(p for p in partitions if month_of(p) not in months)
     commit_version(spark, store, written.version, untouched + written.partitions)
     return written.version
+
+
+def store_changes(spark: SparkSession, store: str, since: str, until: str | None = None) -> DataFrame:
+    """What changed between two committed versions, by default up to the newest one.
+
+    Months that the later version took over unchanged are not read.
+    """
+    _, before = current_partitions(spark, store, since)
+    _, after = current_partitions(spark, store, until)
+    shared = set(before) & set(after)
+    old, new = (read_partitions(spark, store, [p for p in side if p not in shared]) for side in (before, after))
+    return document_changes(old, new)

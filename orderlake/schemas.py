@@ -72,6 +72,9 @@ ORDER_HANDOVER_SCHEMA = _struct(
     ("order_delivered_carrier_date", StringType()),
 )
 
+# Everything the export says about an order's progress.
+ORDER_PROGRESS_SCHEMA = StructType([*ORDERS_SCHEMA.fields, ORDER_HANDOVER_SCHEMA["order_delivered_carrier_date"]])
+
 # Bundle names used throughout the ETL, mapped to their declared schemas.
 RAW_SCHEMAS = {
     "orders": ORDERS_SCHEMA,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from orderlake.functions import duckdb_sql
 from orderlake.functions.cleaning import null_missing_tokens, parse_zip_prefix
-from orderlake.schemas import ORDER_HANDOVER_SCHEMA, RAW_SCHEMAS, SELLER_LINES_SCHEMA
+from orderlake.schemas import ORDER_HANDOVER_SCHEMA, ORDER_PROGRESS_SCHEMA, RAW_SCHEMAS, SELLER_LINES_SCHEMA
 
 # File name (without extension) of each raw table inside an export folder.
 RAW_TABLE_FILES = {
@@ -115,6 +115,12 @@ def scan_order_handover(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
     return conform(read_raw(spark, path, fmt), ORDER_HANDOVER_SCHEMA)
 
 
+def scan_order_progress(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Order rows with their status and the text of every time, carrier hand-over included."""
+    path = _table_path(raw_dir, "orders", fmt)
+    return conform(read_raw(spark, path, fmt), ORDER_PROGRESS_SCHEMA)
+
+
 def scan_payments(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Payments of orders."""
     return scan_table(spark, raw_dir, "payments", fmt)

@@ -8,14 +8,18 @@
 * ``hourly_orders``: distinct orders per purchase hour in event-time
   windows closed by a watermark; rows later than the allowance are dropped.
 * ``latest_order_status``: the furthest lifecycle status seen per order.
+* ``watch_open_orders``: open orders with their promised date, taken back
+  when a later row closes them, to list those overdue on any day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.cleaning import parse_timestamp
+from orderlake.functions.cleaning import ntz_literal, parse_timestamp
 from orderlake.functions.money import MILLIS_PER_DAY, as_utc_instant, ms_between
 from orderlake.streaming.feeds import read_feed, run_available
 
@@ -31,6 +35,7 @@ STATUS_RANK = {
     "unavailable": 5,
     "canceled": 5,
 }
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
 
 
 def dedupe_orders(spark: SparkSession, orders_path: str, sink: str, checkpoint: str) -> None:
@@ -122,6 +127,42 @@ def read_latest_order_status(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def watch_open_orders(spark: SparkSession, orders_path: str, sink: str, checkpoint: str) -> None:
+    """Keep what the list of overdue orders needs, as order rows arrive.
+
+    The state of an order is its latest promised date and whether any of its rows
+    closed it, so neither the order of the rows nor repeats matter. Each
+    micro-batch writes the orders it changed under its id, and a replayed batch
+    overwrites its own rows. An order that no row has shown open is never
+    written; one that was open is written again when it closes.
+    """
+    delivered = parse_timestamp(F.col("order_delivered_customer_date")).isNotNull()
+    closed = delivered | F.coalesce(F.col("order_status").isin(*CLOSED_STATUSES), F.lit(False))
+    rows = read_feed(spark, orders_path, "orders").select(
+        "order_id", parse_timestamp(F.col("order_estimated_delivery_date")).alias("promised"), closed.alias("closed")
+    )
+    state = rows.groupBy("order_id").agg(
+        F.max("promised").alias("promised_date"), F.max("closed").alias("closed"), F.min("closed").alias("never_open")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen_open = batch.where(~F.col("never_open")).select("order_id", "promised_date", "closed")
+        seen_open.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    run_available(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_overdue_orders(spark: SparkSession, sink: str, as_of: dt.datetime) -> DataFrame:
+    """Open orders whose promised date lies before ``as_of``, with the days since."""
+    schema = "order_id string, promised_date timestamp_ntz, closed boolean, batch long"
+    newest = F.max_by(F.struct("promised_date", "closed"), "batch")
+    now = spark.read.schema(schema).parquet(sink).groupBy("order_id").agg(newest.alias("now")).select("order_id", "now.*")
+    overdue = ms_between(F.col("promised_date"), ntz_literal(as_of)) / MILLIS_PER_DAY
+    return now.where(~F.col("closed") & (F.col("promised_date") < ntz_literal(as_of))).select(
+        "order_id", "promised_date", overdue.alias("days_overdue")
+    )
+
+
 def read_parquet_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows committed to a streaming Parquet sink (empty when none)."""
     return spark.read.schema(schema).parquet(sink)
