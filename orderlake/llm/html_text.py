@@ -8,8 +8,11 @@ paragraphs, bullets and numbers in lists, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Generator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +44,17 @@ ENDS = {
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "option", "caption", "tr", "td", "th", "thead", "tbody", "tfoot", "legend"}
 PARAGRAPH_SCOPE = {"td", "th", "table", "button", "caption", "object", "template", "noscript"}
 IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes head".split())
-MAX_DEPTH = 120  # deeper elements become siblings, as in browsers; their text stays
-MAX_PAD = 60  # wider table cells are not padded to
+PLAIN = set("script style title textarea iframe noembed noframes xmp".split())
+MAX_LAYERS = 20  # lists and tables nested deeper keep their text, but not their indentation
+MAX_WIDTH = 60  # of a table column
+MAX_START = 4000  # columns further to the right start there
+_NAME = re.compile(r"[a-zA-Z][^ \t\n\r\f/>]*")
+# Name and value of the next attribute; without a name, what leads to the end of the tag.
+_ATTRIBUTE = re.compile(
+    r"""[ \t\n\r\f/]*+(?:([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)"""
+    r"""(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"([^"]*+)"|'([^']*+)'|([^ \t\n\r\f>"'][^ \t\n\r\f>]*+)))?+)?+"""
+)
+_COMMENT_END = re.compile("--!?>")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 
@@ -50,7 +62,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)"
 @dataclass
 class Element:
     tag: str
-    attrs: dict[str, str | None] = field(default_factory=dict)
+    attrs: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
 
     def visible(self) -> bool:
@@ -61,26 +73,26 @@ class Element:
         return not _INVISIBLE.search(self.attrs.get("style") or "")
 
 
-class TreeBuilder(HTMLParser):
-    """Builds ``root`` from fed HTML."""
+class TreeBuilder:
+    """Builds ``root`` from the tags and texts of a page."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # in ``open``, by tag
 
-    def parse_marked_section(self, i, report=1):  # "<![...": browsers read a comment
-        return self.parse_bogus_comment(i)
+    def _nearest(self, tags: set[str]) -> int:
+        """Place of the innermost open element of these kinds; 0 if there is none."""
+        return max((places[-1] for tag in tags if (places := self.places.get(tag))), default=0)
 
     def _end(self, tags: set[str], boundary: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in boundary:
-                return
+        """Close the innermost element of these kinds, with all inside, if no boundary is nearer."""
+        place = self._nearest(tags)
+        if place and (place == len(self.open) - 1 or place >= self._nearest(boundary)):
+            while len(self.open) > place:
+                self.places[self.open.pop().tag].pop()
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         if tag == "html":
             return
         if tag not in IN_HEAD:
@@ -91,21 +103,19 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, PARAGRAPH_SCOPE)
         if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self._add(Element("tr"))
-        self._add(Element(tag, dict(attrs)))
+        self._add(Element(tag, attrs))
 
     def _leave_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._end({"head"}, set())
 
     def _add(self, element: Element) -> None:
         self.open[-1].children.append(element)
-        if element.tag not in VOID and len(self.open) < MAX_DEPTH:
+        if element.tag not in VOID:
+            self.places[element.tag].append(len(self.open))
             self.open.append(element)
 
-    def handle_startendtag(self, tag, attrs):  # HTML ignores the slash
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end({tag}, {"table"} - {tag})
         elif tag in HIDDEN:  # with all that is still open inside
@@ -113,12 +123,55 @@ class TreeBuilder(HTMLParser):
         else:
             self._end({tag}, BLOCKS)
 
-    def handle_data(self, data):
+    def text(self, data: str) -> None:
         if _SPACE.sub("", data):
             self._leave_head()
         self.open[-1].children.append(data)
 
 
+def parse(page: str) -> Element:
+    """The element tree of a page, which is read once from start to end.
+
+    As in browsers, a tag or comment that never ends hides the rest of the page.
+    """
+    builder, at = TreeBuilder(), 0
+    while at < len(page):
+        mark = page.find("<", at)
+        mark = len(page) if mark < 0 else mark
+        if mark > at:
+            builder.text(unescape(page[at:mark]))
+        closing = page.startswith("/", mark + 1)
+        name = _NAME.match(page, mark + 1 + closing)
+        if name:
+            tag, attrs, at = name[0].lower(), {}, name.end()
+            while (part := _ATTRIBUTE.match(page, at)) and part[1]:
+                attrs.setdefault(part[1].lower(), unescape(part[2] or part[3] or part[4] or ""))
+                at = part.end()
+            at = part.end()
+            if not page.startswith(">", at):
+                break
+            at += 1
+            if closing:
+                builder.end_tag(tag)
+                continue
+            builder.start_tag(tag, attrs)
+            if tag in PLAIN:  # nothing but its own end tag counts inside
+                end = re.compile(rf"</{tag}(?=[ \t\n\r\f/>])", re.I).search(page, at)
+                inner = page[at : end.start() if end else len(page)]
+                builder.text(unescape(inner) if tag in ("title", "textarea") else inner)
+                at += len(inner)
+        elif page.startswith("<!--", mark):
+            end = _COMMENT_END.search(page, mark + 2)
+            at = end.end() if end else len(page)
+        elif page.startswith(("<!", "<?", "</"), mark) and mark + 2 < len(page):
+            end = page.find(">", mark)
+            at = end + 1 if end > 0 else len(page)
+        else:
+            builder.text(page[mark : mark + 1])
+            at = mark + 1
+    return builder.root
+
+
 class Lines:
     """Text under construction; asked line breaks collapse to the largest."""
 
@@ -151,23 +204,35 @@ class Lines:
         return "".join(self.parts)
 
 
-def render(element: Element, preformatted: bool = False) -> str:
-    """The visible text inside ``element``."""
+def finished(task: Generator) -> str:
+    """The result of ``task``, which yields the tasks it waits for. Elements can be
+    nested deeper than Python calls can."""
+    waiting, result = [task], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def render(element: Element, pre: bool = False, layer: int = 0) -> Generator:
+    """The visible text inside ``element``. ``layer`` counts the lists, tables and
+    preformatted texts around it that are laid out on their own."""
     out = Lines()
-    _render(element, out, preformatted or element.tag == "pre")
+    yield _render(element, out, pre or element.tag == "pre", layer)
     return out.text()
 
 
-def _render(element: Element, out: Lines, pre: bool) -> None:
+def _render(element: Element, out: Lines, pre: bool, layer: int) -> Generator:
     number = int(start) if (start := element.attrs.get("start") or "").isdecimal() and len(start) < 10 else 1
     closed = element.tag == "details" and "open" not in element.attrs
     for child in element.children:
         if isinstance(child, str):
-            if not closed:
-                if pre and child:
-                    out.write(child, keep_space=True)
-                elif child:
-                    out.write(child)
+            if child and not closed:
+                out.write(child, keep_space=pre)
             continue
         if not child.visible() or closed and child.tag != "summary":
             continue
@@ -179,70 +244,86 @@ def _render(element: Element, out: Lines, pre: bool) -> None:
         if margin:
             nested = child.tag in ("ul", "ol") and element.tag == "li"
             out.gap(1 if nested else margin)
-        if child.tag == "li":
+        if layer >= MAX_LAYERS:
+            yield _render(child, out, pre or child.tag == "pre", layer)
+        elif child.tag == "li":
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            if body := render(child, pre):
+            if body := (yield render(child, pre, layer + 1)):
                 out.write(mark + body.replace("\n", "\n" + " " * len(mark)), keep_space=True)
         elif child.tag == "table":
-            if body := render_table(child):
+            if body := (yield render_table(child, layer + 1)):
                 out.write(body, keep_space=True)
         elif child.tag == "pre":
-            if body := render(child, True).strip("\n"):
+            if body := (yield render(child, True, layer + 1)).strip("\n"):
                 out.write(body, keep_space=True)
         else:
-            _render(child, out, pre)
+            yield _render(child, out, pre, layer)
         if margin:
             out.gap(1 if nested else margin)
 
 
-def render_table(table: Element) -> str:
+def render_table(table: Element, layer: int) -> Generator:
     """Rows of cells in aligned columns; other content of the table above them."""
     rows, around = [], Lines()
+    parts = [iter(table.children)]
+    while parts:
+        child = next(parts[-1], None)
+        if child is None:
+            parts.pop()
+        elif isinstance(child, str):
+            around.write(child)
+        elif not child.visible():
+            continue
+        elif child.tag == "tr":
+            cells = []
+            for cell in child.children:
+                if isinstance(cell, str):
+                    around.write(cell)
+                elif cell.visible():
+                    span = cell.attrs.get("colspan") or ""
+                    cells.append((yield render(cell, False, layer)).split("\n"))
+                    cells += [[""]] * (min(int(span), 100) - 1 if span.isdecimal() and len(span) < 6 else 0)
+            rows.append(cells)
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            parts.append(iter(child.children))
+        else:
+            around.gap(1)
+            yield _render(Element("div", {}, [child]), around, False, layer)
+            around.gap(1)
+    lines = [around.text()] if around.parts else []
+    return "\n".join(line for line in lines + aligned(rows) if line.strip())
 
-    def collect(part: Element) -> None:
-        for child in part.children:
-            if isinstance(child, str):
-                around.write(child)
-            elif not child.visible():
-                continue
-            elif child.tag == "tr":
-                cells = []
-                for cell in child.children:
-                    if isinstance(cell, str):
-                        around.write(cell)
-                    elif cell.visible():
-                        span = cell.attrs.get("colspan") or ""
-                        cells.append(render(cell).split("\n"))
-                        cells += [[""]] * (min(int(span), 100) - 1 if span.isdecimal() and len(span) < 6 else 0)
-                rows.append(cells)
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                collect(child)
-            else:
-                around.gap(1)
-                _render(Element("div", {}, [child]), around, False)
-                around.gap(1)
-
-    collect(table)
+
+def aligned(rows: list[list[list[str]]]) -> list[str]:
+    """Lines of a table from its rows of cells, each cell a list of lines.
+
+    Every column starts at the same place in all rows. A column is as wide as its
+    widest cell, up to ``MAX_WIDTH``; behind a wider cell the row goes on in the next line.
+    """
     widths: list[int] = []
     for cells in rows:
+        widths += [0] * (len(cells) - len(widths))
         for i, cell in enumerate(cells):
-            width = min(max(map(len, cell)), MAX_PAD)
-            widths[i : i + 1] = [max(width, *widths[i : i + 1])] if widths[i : i + 1] else [width]
-    lines = [around.text()] if around.parts else []
+            widths[i] = max(widths[i], min(max(map(len, cell)), MAX_WIDTH))
+    starts = [min(at, MAX_START) for at in accumulate((w + 2 for w in widths), initial=0)]
+    lines = []
     for cells in rows:
         for k in range(max(map(len, cells), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(cells, widths))
+            line = ""
+            for start, cell in zip(starts, cells):
+                if k < len(cell) and cell[k]:
+                    if line and len(line) + 2 > start:
+                        lines.append(line.rstrip())
+                        line = ""
+                    line = line.ljust(start) + cell[k]
             lines.append(line.rstrip())
-    return "\n".join(line for line in lines if line.strip())
+    return lines
 
 
 def page_text(html: str | None) -> str:
     """Visible text of a page; null and empty pages give an empty text."""
-    builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return render(builder.root).strip("\n")
+    return finished(render(parse(html or ""))).strip("\n")
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
