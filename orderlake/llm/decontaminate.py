@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.common import checkpointed
+
 # Everything ASCII but letters and digits separates words; A-Z is lower-cased.
 _NORMAL = bytes(
     ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else i if i >= 128 else 32 for i in range(256)
@@ -65,10 +69,9 @@ class PassageFinder:
         for last, (length, items) in self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))):
             for item in items:
                 runs, first = merged[item], last - length + 1
-                if runs and first <= runs[-1][1] + 1:
-                    runs[-1][1] = last
-                else:
-                    runs.append([first, last])
+                while runs and first <= runs[-1][1] + 1:  # a longer window can reach back over several
+                    first = min(first, runs.pop()[0])
+                runs.append([first, last])
         if not merged:
             return len(words), []
         offsets = [m.span() for m in _WORD.finditer(data.decode())]
@@ -85,14 +88,14 @@ def _finder(shared, window: int) -> PassageFinder:
     return PassageFinder(shared.value, window)
 
 
-def _benchmark_slices(benchmark: DataFrame, item: str, text: str) -> list:
-    """The benchmark texts as broadcasts of a checked size, one if they fit."""
+def _benchmark_slices(benchmark: DataFrame, item: str, text: str) -> Iterator[Broadcast]:
+    """The benchmark texts as broadcasts of a checked size, made one after the other."""
     tests = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // MAX_AUTOMATON_BYTES) or 1
-    parts = (tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect() for k in range(n))
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast([(r.item, r.text and r.text.encode()) for r in part]) for part in parts]
+    for k in range(n):
+        part = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([(r.item, r.text and r.text.encode()) for r in part])
 
 
 def _scan(text: str, shared, window: int) -> Column:
@@ -127,6 +130,33 @@ def _contaminated(n_hit: Column, n_words: Column, words_per_hit: int) -> Column:
     return (n_hit > 0) & (n_hit * words_per_hit >= n_words)
 
 
+def _found(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_text: str, window: int) -> DataFrame:
+    """``docs`` with the struct column ``_found`` of ``n_words`` and ``spans``.
+
+    A benchmark of more than one automaton is read slice by slice, each by its own
+    pass over the documents. Only what the further slices find is kept, by a digest of
+    the text: equal texts share it, whatever their ids.
+    """
+    slices = _benchmark_slices(benchmark, item, item_text)
+    found = docs.withColumn("_found", _scan(text, next(slices), window))
+    more = None
+    digest = F.sha2(text, 256)
+    for shared in slices:
+        hits = docs.select(digest.alias("_digest"), _scan(text, shared, window)["spans"].alias("_spans"))
+        hits = checkpointed(hits.where(F.size("_spans") > 0).groupBy("_digest").agg(F.any_value("_spans").alias("_spans")))
+        shared.unpersist()
+        more = hits if more is None else more.union(hits)
+    if more is None:
+        return found
+    more = more.groupBy("_digest").agg(F.flatten(F.collect_list("_spans")).alias("_spans"))
+    spans = F.concat("_found.spans", F.coalesce("_spans", F.array().cast(SPANS)))
+    return (
+        found.join(more, digest == F.col("_digest"), "left")
+        .withColumn("_found", F.struct("_found.n_words", spans.alias("spans")))
+        .drop("_digest", "_spans")
+    )
+
+
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -143,21 +173,11 @@ def contamination(
     benchmark window), ``items`` (sorted ids of the items found), ``spans`` (where,
     see ``PassageFinder.find``) and ``contaminated``: at least one word in
     ``words_per_hit`` is hit. Null texts have no words; items without words match
-    nothing, and items without an id count as hits but aren't listed. Repeated ids
-    are merged only if the benchmark is too large for one automaton, when each
-    slice of it reads the documents in its own tasks.
+    nothing, and items without an id count as hits but aren't listed. Every row
+    is judged by its own text, so ids may be null or repeated.
     """
-    scans = [
-        docs.select(F.col(id), _scan(text, shared, window).alias("found")).select(id, "found.*")
-        for shared in _benchmark_slices(benchmark, item, item_text)
-    ]
-    found = scans[0]
-    if len(scans) > 1:
-        for more in scans[1:]:
-            found = found.union(more)
-        found = found.groupBy(id).agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")
-        )
+    rows = docs.select(F.col(id), F.col(text).alias("_text"))
+    found = _found(rows, benchmark, "_text", item, item_text, window).select(id, "_found.*")
     items = F.array_sort(F.array_distinct(F.array_compact(F.transform("spans", lambda s: s["item"]))))
     return found.select(id, "n_words", hit_words(F.col("spans")).alias("n_hit"), items.alias("items"), "spans").withColumn(
         "contaminated", _contaminated(F.col("n_hit"), F.col("n_words"), words_per_hit)
@@ -165,14 +185,10 @@ def contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
-    window: int = 13, words_per_hit: int = 20,
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 13, words_per_hit: int = 20
 ) -> DataFrame:
     """The documents that aren't contaminated, with their columns unchanged."""
-    slices = _benchmark_slices(benchmark, "item_id", "text")
-    if len(slices) > 1:
-        found = contamination(docs, benchmark, id, text, window=window, words_per_hit=words_per_hit)
-        return docs.join(found.where("contaminated").select(id), id, "left_anti")
-    found = docs.withColumn("_found", _scan(text, slices[0], window))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))  # so that no name can clash
+    found = _found(row.withColumn("_text", F.col(f"_row.`{text}`")), benchmark, "_text", "item_id", "text", window)
     hit = _contaminated(hit_words(F.col("_found.spans")), F.col("_found.n_words"), words_per_hit)
-    return found.where(~hit).drop("_found")
+    return found.where(~hit).select("_row.*")
