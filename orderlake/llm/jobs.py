@@ -96,12 +96,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text(table(spark, tables_dir, "pages").select("page_id", "html")).select("page_id", "text")
 
 
-def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_pseudonyms(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced by pseudonyms.
 
-    The secret key is the session setting ``spark.orderlake.pseudonymKey``.
+    The secret ``key`` can also be the session setting ``spark.orderlake.pseudonymKey``.
     """
-    key = spark.conf.get(PSEUDONYM_KEY, "unset")
+    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"pseudonyms need a secret key: pass one or set {PSEUDONYM_KEY}")
     return pseudonymise(table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

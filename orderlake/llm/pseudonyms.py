@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# An e-mail name has at most 64 characters, and is only looked for where one can begin.
+EMAIL = r"(?<![A-Za-z0-9._%+-])(?=[._%+-]*+[A-Za-z0-9])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"[0-9a-fA-F]{30,}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 SSN = r"\d{3}-\d{2}-\d{4}"
@@ -47,44 +48,58 @@ def permute(high: Column, low: Column, highs: Column, lows: Column, key: Column)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
 
 
+# Digits of a half that fits a long with room to add, by base.
+HALF = {10: 17, 16: 14, 36: 11}
+
+
 def permute_text(text: Column, base: int, key: Column) -> Column:
-    """Permute the strings of one length over the digits of ``base`` (10, 16 or 36,
-    lower case), in pieces of 14 digits: two halves that fit a long."""
+    """Permute the strings of one length, up to twice ``HALF``, over the digits of
+    ``base`` (10, 16 or 36, lower case). Every digit depends on all others."""
+    half = F.floor(F.length(text) / 2).cast("int")
+    rest = F.length(text) - half
+
+    def number(s: Column) -> Column:
+        return F.coalesce(F.conv(s, base, 10).cast("long"), F.lit(0).cast("long"))
+
+    def size(n: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(base**i).cast("long") for i in range(HALF[base] + 1)]), n + 1)
 
-    def piece(start: Column) -> Column:
-        part = F.substring(text, start, F.lit(14))
-        half = F.floor(F.length(part) / 2).cast("int")
-        rest = F.length(part) - half
+    def digits(value: Column, n: Column) -> Column:
+        return F.lpad(F.lower(F.conv(value.cast("string"), 10, base)), n, F.lit("0"))
 
-        def number(s: Column) -> Column:
-            return F.coalesce(F.conv(s, base, 10).cast("long"), F.lit(0).cast("long"))
+    mixed = permute(
+        number(F.substring(text, F.lit(1), half)), number(F.substring(text, half + 1, rest)),
+        size(half), size(rest), F.concat_ws("|", key, F.length(text)),
+    )
+    return F.transform(F.array(mixed), lambda m: F.concat(digits(m["h"], half), digits(m["l"], rest)))[0]
 
-        def size(n: Column) -> Column:
-            return F.element_at(F.array(*[F.lit(base**i).cast("long") for i in range(8)]), n + 1)
 
-        def digits(value: Column, n: Column) -> Column:
-            return F.lpad(F.lower(F.conv(value.cast("string"), 10, base)), n, F.lit("0"))
+def permute_pieces(value: Column, kind: str, base: int, key: Column) -> Column:
+    """Permute the characters of the class ``kind`` in a value of any length, in pieces
+    of 11 characters and a last one of up to 21; other characters stay."""
+    pieces = F.regexp_extract_all(value, F.lit(r"(?s).{11}(?=.{11})|.{1,21}$"), F.lit(0))
 
-        mixed = permute(
-            number(F.substring(part, F.lit(1), half)), number(F.substring(part, half + 1, rest)),
-            size(half), size(rest), F.concat_ws("|", key, F.length(text), start),
-        )
-        return F.transform(F.array(mixed), lambda m: F.concat(digits(m["h"], half), digits(m["l"], rest)))[0]
+    def piece(part: Column, i: Column) -> Column:
+        letters = F.lower(F.regexp_replace(part, f"[^{kind}]", ""))
+        return refill(part, kind, permute_text(letters, base, F.concat_ws("|", key, F.length(value), i)))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text), F.lit(14)), piece), "")
+    return F.array_join(F.transform(pieces, piece), "")
 
 
 def refill(template: Column, kind: str, new: Column) -> Column:
     """``template`` with its characters of the class ``kind`` replaced, in order, by
     those of ``new``; capitals stay capitals."""
 
-    def at(i: Column) -> Column:
-        char = F.substring(template, i, F.lit(1))
-        seen = F.length(F.regexp_replace(F.substring(template, F.lit(1), i), f"[^{kind}]", ""))
-        put = F.substring(new, seen, F.lit(1))
-        return F.when(char.rlike(f"[{kind}]"), F.when(char.rlike("[A-Z]"), F.upper(put)).otherwise(put)).otherwise(char)
+    def filled(new: Column) -> Column:
+        def at(i: Column) -> Column:
+            char = F.substring(template, i, F.lit(1))
+            seen = F.length(F.regexp_replace(F.substring(template, F.lit(1), i), f"[^{kind}]", ""))
+            put = F.substring(new, seen, F.lit(1))
+            return F.when(char.rlike(f"[{kind}]"), F.when(char.rlike("[A-Z]"), F.upper(put)).otherwise(put)).otherwise(char)
+
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(template)), at), "")
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(template)), at), "")
+    return F.transform(F.array(new), filled)[0]  # computes ``new`` once, not for every character
 
 
 def _luhn(digits: Column) -> Column:
@@ -155,13 +170,11 @@ def _ipv4(value: Column, key: Column) -> Column:
 def _email(value: Column, key: Column) -> Column:
     """The name before the @ changes; the mail host stays."""
     name = F.substring_index(value, "@", 1)
-    letters = F.lower(F.regexp_replace(name, "[^0-9A-Za-z]", ""))
-    new = refill(name, "0-9A-Za-z", permute_text(letters, 36, F.concat(key, F.lit("email"))))
-    return F.concat(new, F.lit("@"), F.substring_index(value, "@", -1))
+    return F.concat(permute_pieces(name, "0-9A-Za-z", 36, F.concat(key, F.lit("email"))), F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def _secret(value: Column, key: Column) -> Column:
-    return refill(value, "0-9A-Fa-f", permute_text(F.lower(value), 16, F.concat(key, F.lit("secret"))))
+    return permute_pieces(value, "0-9A-Fa-f", 16, F.concat(key, F.lit("secret")))
 
 
 def pseudonym(value: Column, key: Column) -> Column:
