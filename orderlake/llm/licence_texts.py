@@ -147,9 +147,9 @@ DIGESTS = (
     ("GPL-2.0", "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"),
     ("GPL-2.0", "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34"),
     ("GPL-2.0", "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808"),
-    ("GPL-3.0", "431218bb2203fb6c91cc7c08a3513a6191558f8d4870a0e5010ad3554ee7c5da"),
-    ("GPL-3.0", "f426391f987793256ab7a8d3b4d58723352dfce41f5d8e701c829d27e6ad40cc"),
-    ("GPL-3.0", "05f0045965f3e2ccb5fa1c7a0f16e5ea321a033f25fdc39fe1325378aacc9a1a"),
+    ("GPL-3.0", "1368df7e2a5ff3c98da33f7e48d013f5ae55f59e32c59d342d51ece54c932469"),
+    ("GPL-3.0", "39a490f2842c0e8b81921765187bb569bb503283c70f35f925d96c73a243869f"),
+    ("GPL-3.0", "b758d564af1af7d2f9150db7215c05bb38048e7b3fcdefe4e3d4aef6bb27a69d"),
     ("LGPL-2.0", "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908"),
     ("LGPL-2.0", "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260"),
     ("LGPL-2.0", "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2"),
@@ -157,8 +157,8 @@ DIGESTS = (
     ("LGPL-2.1", "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4"),
     ("LGPL-2.1", "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df"),
     ("LGPL-3.0", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
-    ("MPL-1.1", "05b14e8a67fbe7422183c05867cdb63a3f8486c9bb324ccf5548413797c177df"),
-    ("MPL-1.1", "66dcc5bee96a151008d118127ff6c0682748153285d6b3f9451b42ce5a5c625e"),
+    ("MPL-1.1", "ad164cdd08feae08d94e21fea94df4f43d81588fbf2e9fe25da8af5330fc1d63"),
+    ("MPL-1.1", "1c9fe069f61cdf6ca83c1f3b930150e95154e5b41879b829b62a781cf99f06d9"),
     ("MPL-2.0", "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d"),
     ("MPL-2.0", "075fcdf87448c49dbad8c5f7963f0eb6907a3d8eae1b431ba2988508499ec0de"),
 )

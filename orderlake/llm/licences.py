@@ -26,7 +26,7 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "organisation": "organization",
     "favour": "favor",
-    "fulfil": "fulfill",
+    "fulfill": "fulfil",
     "whilst": "while",
     "per cent": "percent",
     "https": "http",
