@@ -20,6 +20,7 @@ from orderlake.llm.common import checkpointed, word_count
 
 GOLDEN = (5**0.5 - 1) / 2
 SOURCE = ["_unnamed", "_name"]  # sorts by code point, null last
+SLICE_BITS = 16  # a source is mixed in 65,536 slices, so that one of 50 TB has under 1 GB in each
 
 
 def targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -57,17 +58,19 @@ def targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) ->
 def _mixed(
     docs: DataFrame, weights: Sequence[float], id: str, text: str, source: str, max_repeats: float
 ) -> DataFrame:
-    """``docs`` with ``_size``, ``_source_size``, ``_target``, ``_taken`` and ``_copies``.
+    """Every row of ``docs`` as the struct ``_row``, with ``_size``, ``_source_size``,
+    ``_target``, ``_taken`` and ``_copies``.
 
     Rows are never joined by id. Their hash cuts each source into slices, so that
     many tasks share a large one; the words before a slice come from a small table.
     """
-    named = docs.withColumns({
-        "_unnamed": F.col(source).isNull(),
-        "_name": F.coalesce(source, F.lit("")),
-        "_size": word_count(F.col(text)),
-        "_spread": F.xxhash64(F.lit("mix"), id, text),
-    }).withColumn("_slice", F.shiftright("_spread", 54).cast("int"))
+    named = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+        F.col(source).isNull().alias("_unnamed"),
+        F.coalesce(source, F.lit("")).alias("_name"),
+        word_count(F.col(text)).alias("_size"),
+        F.xxhash64(F.lit("mix"), id, text).alias("_spread"),
+    ).withColumn("_slice", F.shiftright("_spread", 64 - SLICE_BITS).cast("int"))
     slices = checkpointed(named.groupBy(*SOURCE, "_slice").agg(F.sum("_size").alias("_words")))
     sources = slices.groupBy(*SOURCE).agg(F.sum("_words").alias("_source_size"))
 
@@ -80,7 +83,7 @@ def _mixed(
     )
     earlier = Window.partitionBy(*SOURCE).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = slices.select(*SOURCE, "_slice", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*SOURCE, "_slice").orderBy("_spread", id).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*SOURCE, "_slice").orderBy("_spread", f"_row.`{id}`").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
 
     def part(first: Column, end: Column) -> Column:
@@ -120,7 +123,9 @@ def mix_sources(
     null or repeated: every row counts.
     """
     columns = ("size", "source_size", "target", "taken", "copies")
-    return _mixed(docs, weights, id, text, source, max_repeats).select(id, *[F.col(f"_{c}").alias(c) for c in columns])
+    return _mixed(docs, weights, id, text, source, max_repeats).select(
+        F.col(f"_row.`{id}`").alias(id), *[F.col(f"_{c}").alias(c) for c in columns]
+    )
 
 
 def mixed_documents(
@@ -134,4 +139,4 @@ def mixed_documents(
     """The mix as rows: every document as many times as ``mix_sources`` says, with
     its columns unchanged."""
     mixed = _mixed(docs, weights, id, text, source, max_repeats).where("_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")

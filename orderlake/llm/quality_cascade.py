@@ -140,4 +140,5 @@ def apply_rules(
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    return apply_rules(docs, rules, text=text, out="_quality").where("_quality.kept").drop("_quality")
+    verdict = max(docs.columns, key=len) + "_verdict"  # longer than any name it could clash with
+    return apply_rules(docs, rules, text=text, out=verdict).where(F.col(f"`{verdict}`.kept")).drop(verdict)

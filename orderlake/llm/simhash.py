@@ -204,9 +204,11 @@ def drop_near_duplicates(
     Rows are chosen by a number of their own, stored with them under the checkpoint folder.
     """
     path = scratch_path(docs.sparkSession, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    docs.select(document, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    hashed = fingerprints(rows.withColumn("_key", F.struct(F.col(id).alias("id"), "_row")), "_key", text, shingle)
+    key = F.struct(F.col(f"document.`{id}`").alias("id"), "_row").alias("_key")
+    hashed = fingerprints(rows.select(key, F.col(f"document.`{text}`").alias("_text")), "_key", "_text", shingle)
     prints = checkpointed(hashed.select("_key.*", "fingerprint"))
     _, firsts = _groups(prints, "id", max_bits)
-    return rows.join(firsts.select(F.col("first.row").alias("_row")), "_row", "left_semi").select(docs.columns)
+    return rows.join(firsts.select(F.col("first.row").alias("_row")), "_row", "left_semi").select("document.*")

@@ -3,9 +3,11 @@
 All texts, ids and personal data are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +15,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from orderlake.llm import passages
+from orderlake.llm import decontaminate, passages
 from orderlake.llm.decontaminate import contamination, drop_contaminated
 from orderlake.llm.html_text import page_text
 from orderlake.llm.licences import find_licences
@@ -22,7 +24,7 @@ from orderlake.llm.mixing import mix_sources, mixed_documents, targets
 from orderlake.llm.pseudonyms import pseudonymise
 from orderlake.llm.quality_cascade import apply_rules, keep_good
 from orderlake.llm.quality_classifier import train_and_score
-from orderlake.llm.shards import assign_shards
+from orderlake.llm.shards import assign_shards, shard_documents
 from orderlake.llm.simhash import drop_near_duplicates, near_duplicates
 from orderlake.llm.suffix_array import suffix_array, words_at
 
@@ -144,6 +146,27 @@ def test_contamination_counts_words_of_benchmark_windows(spark, docs, no_docs, t
     assert contamination(no_docs, items).count() == 0 and contamination(docs, items.limit(0)).count() == len(texts)
 
 
+def test_contamination_is_the_same_in_slices(spark, docs, texts, monkeypatch):
+    clash = "id long, _text string, text string, _found string, spans string"
+    passage = texts[3].split()
+    items = spark.createDataFrame(
+        [(1, " ".join(passage[5:25])), (1, " ".join(passage[9:12])), (None, " ".join(passage[20:40])), (2, texts[7]), (3, texts[8][50:300])],
+        "item_id long, text string",
+    )
+    rows = [(1, "x", texts[0], "x", "x"), (1, "x", texts[3], "x", "x"), (None, "x", texts[3], "x", "x"), (None, "x", texts[1], "x", "x")]
+    odd = spark.createDataFrame(rows + rows, clash)
+
+    def results():
+        found = contamination(docs, items).drop("spans").collect() + contamination(odd, items, id="id").drop("spans").collect()
+        return sorted(map(str, found + drop_contaminated(docs, items).collect() + drop_contaminated(odd, items).collect()))
+
+    whole = results()
+    assert {r.n_hit for r in contamination(odd, items, id="id").where("n_hit > 0").collect()} == {min(len(passage), 40) - 5}
+    assert drop_contaminated(odd, items).columns == odd.columns and drop_contaminated(odd, items).count() == 4
+    monkeypatch.setattr(decontaminate, "MAX_AUTOMATON_BYTES", 300)
+    assert results() == whole
+
+
 @pytest.mark.parametrize(
     "sizes, weights, expected",
     [
@@ -203,6 +226,19 @@ def test_mix_counts_every_row_of_null_and_repeated_ids(spark):
     assert sorted(map(str, mixed_documents(docs, (1,)).collect())) == sorted(map(str, docs.collect()))
 
 
+def test_copies_are_spread_over_their_shard(spark):
+    rng = random.Random(7)
+    rows = [(i, text) for i, text in enumerate(words(rng, 30) for _ in range(400)) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, slot string").withColumnRenamed("slot", "text")
+    placed = shard_documents(docs, 4).orderBy("shard", "slot").collect()
+    assert Counter((r.doc_id, r.text) for r in placed) == Counter(rows)
+    assert sum(a.doc_id == b.doc_id for a, b in zip(placed, placed[1:])) < 40
+    sizes = Counter()
+    for r in placed:
+        sizes[r.shard] += len(r.text) + 16
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(docs, no_docs, texts):
     rows = assign_shards(docs, 4).collect()
     assert len(rows) == len(texts)
@@ -252,6 +288,45 @@ def test_pseudonyms_of_dates_never_meet(spark):
     assert pseudonymise(days, "made-up key").select("text").distinct().count() == 36524
 
 
+def test_every_digit_of_a_card_depends_on_the_others(spark):
+    def luhn(digits):
+        odd, even = digits[-1::-2], digits[-2::-2]
+        return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
+
+    cards = [c for n in range(400) if luhn(c := f"45395787{n:06}71")]  # made up, always 7 as the 15th digit
+    docs = spark.createDataFrame([(c,) for c in cards], "text string")
+    new = [r.text for r in pseudonymise(docs, "made-up key").collect()]
+    assert all(len(c) == 16 and luhn(c) for c in new) and len(set(new)) == len(cards)
+    assert all(len({c[i] for c in new}) > 5 for i in range(16))
+
+
+def test_pseudonyms_can_be_undone(spark):
+    """Runs the rounds of the permutation backwards."""
+    key = "made-up key"
+
+    def shift(i, other, size, tag):
+        return int(hashlib.sha256(f"{tag}|{i}|{other}".encode()).hexdigest()[:15], 16) % size
+
+    new = pseudonymise(spark.createDataFrame([("201-555-0123",)], "text string"), key).first().text
+    digits = new.replace("-", "")
+    high, low = int(digits[:5]), int(digits[5:])
+    for i in range(8, 0, -1):
+        if i % 2 == 0:
+            high = (high - shift(i, low, 100_000, f"{key}phone|10")) % 100_000
+        else:
+            low = (low - shift(i, high, 100_000, f"{key}phone|10")) % 100_000
+    assert f"{high:05}{low:05}" == "2015550123"
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """Made-up texts without a pause, in which values could begin anywhere."""
+    for part in ("a.b-", "1-2.", "0af", "a@b-", "x1@y.", "(201) "):
+        docs = spark.createDataFrame([(part * (1_000_000 // len(part)),)], "text string")
+        start = time.time()
+        assert len(pseudonymise(docs, "k").first().text) >= 999_990
+        assert time.time() - start < 60, part
+
+
 def test_licences_are_found_in_any_spelling(spark, no_docs):
     changed = "Copyright (c) 2020 A. Person\n\n" + MIT.replace('"', "'").replace("\n", "  \n").upper()
     rows = [(1, changed), (2, "Prose.\n  released under the MIT licence\nMore."), (3, MIT + " But not quite."), (4, None)]
@@ -261,6 +336,12 @@ def test_licences_are_found_in_any_spelling(spark, no_docs):
     assert find_licences(no_docs).count() == 0
 
 
+def test_spellings_are_whole_words(spark):
+    known = spark.createDataFrame([("L", "You fulfil this licence.")], "licence string, text string")
+    docs = spark.createDataFrame([(1, "You fulfill this license.")], "doc_id long, text string")
+    assert find_licences(docs, known).first().licence == "L"
+
+
 def wrapped(text, width):
     return "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text.strip()))
 
@@ -314,8 +395,18 @@ def test_licences_are_found_under_any_copyright_notice(spark, notice):
         ("<head><title>t</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"),
         ("<head><title>t</title> text", "text"),
         ("<div>a<noscript><p>no</noscript> b</div>", "a b"),
+        ("<div>" * 150 + "<script>no</script><div hidden><div>no</div>no</div><details>no<summary>s</summary></details>", "s"),
+        ("a<!-- b --> c<!--> d<textarea>&lt;b></textarea><p title=\"x>y\">e", "a c d<b>\n\ne"),
+        ("<table><tr><td>" + "w" * 70 + "<td>1<tr><td>x<td>2</table>", "w" * 70 + "\n" + " " * 62 + "1\nx" + " " * 61 + "2"),
         ("<p>a<object><p>no</object> b", "a b"),
     ],
 )
 def test_page_text(html, text):
     assert page_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!--", "<div>", "<b></i>", '<a b="', "<", "<p><b>", "<ul><li>x", "<table><tr><td>x"])
+def test_a_megabyte_of_odd_tags_is_read_in_a_few_seconds(part):
+    start = time.process_time()
+    page_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
