@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in order. Each takes (spark, docs, tables_dir) and
 returns a DataFrame; ``run`` writes it as Parquet and hands it to the next step.
-The last step says in which shard and slot each document of the mix goes.
+The last step gives every document of the mix its shard and its slot there, and
+writes the documents of a shard together.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from orderlake.llm.decontaminate import drop_contaminated
 from orderlake.llm.jobs import SHARDS, SOURCE_WEIGHTS, table
 from orderlake.llm.mixing import mixed_documents
 from orderlake.llm.quality_cascade import keep_good
-from orderlake.llm.shards import assign_shards
+from orderlake.llm.shards import shard_documents
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.session import scratch_path
 
@@ -35,7 +36,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def sharding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return assign_shards(docs, SHARDS)
+    return shard_documents(docs, SHARDS)
 
 
 STAGES = [
