@@ -56,16 +56,16 @@ def targets(sources: DataFrame, weights: Sequence[float], max_repeats: float) ->
 
 
 def _mixed(
-    docs: DataFrame, weights: Sequence[float], id: str, text: str, source: str, max_repeats: float
+    docs: DataFrame, weights: Sequence[float], id: str, text: str, source: str, max_repeats: float, columns: list[str]
 ) -> DataFrame:
-    """Every row of ``docs`` as the struct ``_row``, with ``_size``, ``_source_size``,
-    ``_target``, ``_taken`` and ``_copies``.
+    """The ``columns`` of every row of ``docs``, with its id, as the struct ``_row``, and its
+    ``_size``, ``_source_size``, ``_target``, ``_taken`` and ``_copies``.
 
     Rows are never joined by id. Their hash cuts each source into slices, so that
     many tasks share a large one; the words before a slice come from a small table.
     """
     named = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
         F.col(source).isNull().alias("_unnamed"),
         F.coalesce(source, F.lit("")).alias("_name"),
         word_count(F.col(text)).alias("_size"),
@@ -123,7 +123,7 @@ def mix_sources(
     null or repeated: every row counts.
     """
     columns = ("size", "source_size", "target", "taken", "copies")
-    return _mixed(docs, weights, id, text, source, max_repeats).select(
+    return _mixed(docs, weights, id, text, source, max_repeats, [id]).select(
         F.col(f"_row.`{id}`").alias(id), *[F.col(f"_{c}").alias(c) for c in columns]
     )
 
@@ -138,5 +138,5 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix as rows: every document as many times as ``mix_sources`` says, with
     its columns unchanged."""
-    mixed = _mixed(docs, weights, id, text, source, max_repeats).where("_copies > 0")
+    mixed = _mixed(docs, weights, id, text, source, max_repeats, docs.columns).where("_copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
