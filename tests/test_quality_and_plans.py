@@ -230,3 +230,15 @@ def test_reconciliation_notices_a_missing_document(spark, data_dir, store):
     lost = docs.where((F.size("items") > 0) & (F.size("payments") > 0)).agg(F.min("_id")).first()[0]
     short = quality.reconcile_load(raw, docs.where(F.col("_id") != lost))
     assert [r["balanced"] for r in short.collect()] == [False, False]
+
+
+def test_every_zip_that_the_scan_drops_is_counted(spark, tmp):
+    """Zips made up for the test; the second one ends in a line break."""
+    raw_dir = write_export(os.path.join(tmp, "zips"))
+    raw = load_all_raw(spark, raw_dir, "csv")
+    stored = {n: read_raw(spark, os.path.join(raw_dir, f"{f}.csv"), "csv") for n, f in RAW_TABLE_FILES.items()}
+    zips = ["01037", "123\n", "12a", None, "1234567890"]
+    rows = [(f"c{i}", "u", value, "city", "SP") for i, value in enumerate(zips)]
+    stored["customers"] = spark.createDataFrame(rows, stored["customers"].schema)
+    counts = {(r["table_name"], r["rule"]): r["failing"] for r in quality.validate_raw_tables(raw, stored).collect()}
+    assert counts["customers", "bad_zip"] == 3
