@@ -12,19 +12,24 @@ from orderlake.operators.changes import document_changes
 from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.session import checkpoint_root
 from orderlake.sources.store import (
+    BUCKET_COLUMN,
     CATEGORY_HIGH,
     CATEGORY_LOW,
     PARTITION_COLUMN,
     commit_version,
     current_partitions,
-    month_of,
+    id_bucket,
     new_version,
+    place_of,
     purchase_month,
     read_documents,
     read_partitions,
+    split_of,
     write_version,
 )
 
+BUCKET_ROWS = 1_000_000  # documents, some hundred MB
+
 
 def _month_key(ts: dt.datetime) -> int:
     return ts.year * 100 + ts.month
@@ -72,49 +77,71 @@ def select_orders(
     return docs.where(cond).select(*DOCUMENT_COLUMNS)
 
 
-def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame) -> str:
+def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> str:
     """Merge ``new_docs`` into the store by ``_id``: insert new ids, replace
     existing ones whole. Running the same merge twice changes nothing.
 
-    ``new_docs`` must hold one document per ``_id``. Only the purchase months
-    that hold a new document, or an old copy of a replaced one, are
-    rewritten; the other months' folders carry over into the new version
-    unchanged. Finding the old copies reads just the ``_id`` and month
-    columns of the store.
+    ``new_docs`` must hold one document per ``_id``. Only the folders where a new
+    document belongs, or that hold an old copy of a replaced one, are rewritten;
+    the others carry over into the new version unchanged. A rewritten folder of
+    more than ``bucket_rows`` documents is split by id, so later merges read and
+    rewrite only the buckets that their ids fall in, whatever the month.
     """
     _, partitions = current_partitions(spark, store)
-    current = read_partitions(spark, store, partitions)
-    # The new documents feed two queries (the months they touch, then the
-    # write); checkpointing them once keeps both from rebuilding them.
+    places = {folder: place_of(folder) for folder in partitions}
+    splits: dict[int | None, int] = {}
+    for month, bucket in places.values():
+        splits[month] = max(splits.get(month, 1), split_of(bucket))
+    # The new documents feed several queries (the folders they touch, then the
+    # write); checkpointing them once keeps these from rebuilding them.
     checkpoint_root(spark)
     fresh = (
         new_docs.select(*DOCUMENT_COLUMNS)
         .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
         .checkpoint()
     )
-    ids = fresh.select("_id")
-    touched = (
-        current.join(ids, "_id", "left_semi").select(PARTITION_COLUMN)
-        .unionByName(fresh.select(PARTITION_COLUMN))
-        .distinct()
-        .collect()
+    # Where each id would be, for every split in use: at most a number per folder and split.
+    used = sorted({1, *(split_of(bucket) for _, bucket in places.values())})
+    homes = F.explode(F.array(*[id_bucket(F.col("_id"), n) for n in used])).alias(BUCKET_COLUMN)
+    arriving = {
+        (row[0], row[1]): row[2]
+        for row in fresh.select(PARTITION_COLUMN, homes).groupBy(PARTITION_COLUMN, BUCKET_COLUMN).count().collect()
+    }
+    buckets = {bucket for _, bucket in arriving}
+    possible = read_partitions(spark, store, [f for f, (_, bucket) in places.items() if bucket in buckets])
+    replaced = fresh.select("_id", F.lit(True).alias("replaced"))
+    held = (
+        possible.join(replaced, "_id", "left").groupBy(PARTITION_COLUMN, BUCKET_COLUMN)
+        .agg(F.count(F.lit(1)), F.count("replaced")).collect()
     )
-    months = {r[PARTITION_COLUMN] for r in touched}
-    named = [m for m in months if m is not None]
-    in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
-    if None in months:
-        in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
-    kept = current.where(in_touched).join(ids, "_id", "left_anti").select(*DOCUMENT_COLUMNS)
-    written = write_version(kept.unionByName(fresh.select(*DOCUMENT_COLUMNS)), store, new_version())
-    untouched = tuple(p for p in partitions if month_of(p) not in months)
+    touched = set()
+    for month, bucket, rows, old in held:
+        if old or (month, bucket) in arriving:
+            touched.add((month, bucket))
+            grown = split_of(bucket) * _split(rows - old + arriving.get((month, bucket), 0), bucket_rows)
+            splits[month] = max(splits[month], grown)
+    for (month, bucket), rows in arriving.items():
+        if bucket == 1 and month not in splits:
+            splits[month] = _split(rows, bucket_rows)
+
+    rewritten = [folder for folder, place in places.items() if place in touched]
+    kept = read_partitions(spark, store, rewritten).join(fresh.select("_id"), "_id", "left_anti")
+    docs = kept.select(*DOCUMENT_COLUMNS).unionByName(fresh.select(*DOCUMENT_COLUMNS))
+    written = write_version(docs, store, new_version(), splits)
+    untouched = tuple(folder for folder, place in places.items() if place not in touched)
     commit_version(spark, store, written.version, untouched + written.partitions)
     return written.version
 
 
+def _split(rows: int, bucket_rows: int) -> int:
+    """The least power of two that divides ``rows`` into buckets of ``bucket_rows``."""
+    return 1 << max(-(-rows // bucket_rows) - 1, 0).bit_length()
+
+
 def store_changes(spark: SparkSession, store: str, since: str, until: str | None = None) -> DataFrame:
     """What changed between two committed versions, by default up to the newest one.
 
-    Months that the later version took over unchanged are not read.
+    Folders that the later version took over unchanged are not read.
     """
     _, before = current_partitions(spark, store, since)
     _, after = current_partitions(spark, store, until)

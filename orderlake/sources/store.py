@@ -2,13 +2,16 @@
 
 Layout under the store folder::
 
-    data/version=<v>/purchase_month=<yyyyMM>/part-*.parquet
+    data/version=<v>/purchase_month=<yyyyMM>/id_bucket=<n>/part-*.parquet
     commits/<v>/part-*.txt    the committed version's partition folders
     latest/part-*.txt         name of the newest committed version
 
 A version is a list of partition folders. A full reload writes every
-partition anew; an upsert rewrites only the purchase months it touches and
-lists the untouched folders of the previous version unchanged. Writing a
+partition anew; an upsert rewrites only the folders it touches and lists the
+others of the previous version unchanged. A month starts as one folder, bucket 1.
+Upserts split it by the hash of the document id once it has grown large. The bucket
+number tells the split: of ``n`` buckets, a power of two, bucket ``n + r`` holds the
+hashes with remainder ``r``. Writing a
 version never changes the folders another version lists, and a version is
 visible only once its commit is written, so a load that stops midway leaves
 the previous store readable and never exposes a partial one. While the
@@ -29,6 +32,7 @@ from __future__ import annotations
 import dataclasses
 import time
 import uuid
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -40,6 +44,7 @@ from orderlake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from orderlake.session import empty_frame, literal_rows
 
 PARTITION_COLUMN = "purchase_month"
+BUCKET_COLUMN = "id_bucket"
 VERSION_COLUMN = "version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CATEGORY_LOW, CATEGORY_HIGH = "category_low", "category_high"
@@ -50,6 +55,7 @@ STORE_SCHEMA = StructType(
         StructField(CATEGORY_HIGH, StringType(), True),
         StructField(VERSION_COLUMN, StringType(), True),
         StructField(PARTITION_COLUMN, IntegerType(), True),
+        StructField(BUCKET_COLUMN, IntegerType(), True),
     ]
 )
 CLUSTER_COLUMNS = (
@@ -81,15 +87,27 @@ def _root(store: str) -> str:
     return store.rstrip("/")
 
 
-def partition_folder(version: str, month: int | None) -> str:
-    """Folder of one month of a version, relative to ``<store>/data``."""
+def id_bucket(id: Column, split: Column | int) -> Column:
+    """Bucket of a document id in a month split into ``split`` buckets."""
+    split = F.lit(split).cast("long")
+    return split.bitwiseOR(F.xxhash64(id).bitwiseAND(split - 1)).cast("int")
+
+
+def split_of(bucket: int) -> int:
+    """Into how many buckets a month was split when ``bucket`` was written."""
+    return 1 << (bucket.bit_length() - 1)
+
+
+def partition_folder(version: str, month: int | None, bucket: int) -> str:
+    """Folder of one month's bucket in a version, relative to ``<store>/data``."""
     value = NULL_PARTITION if month is None else str(month)
-    return f"{VERSION_COLUMN}={version}/{PARTITION_COLUMN}={value}"
+    return f"{VERSION_COLUMN}={version}/{PARTITION_COLUMN}={value}/{BUCKET_COLUMN}={bucket}"
 
 
-def month_of(folder: str) -> int | None:
-    value = folder.rsplit("=", 1)[1]
-    return None if value == NULL_PARTITION else int(value)
+def place_of(folder: str) -> tuple[int | None, int]:
+    """Month and bucket of a partition folder."""
+    month, bucket = (part.split("=")[1] for part in folder.split("/")[-2:])
+    return None if month == NULL_PARTITION else int(month), int(bucket)
 
 
 def _observed(observation: Observation) -> dict:
@@ -99,43 +117,42 @@ def _observed(observation: Observation) -> dict:
         return {}
 
 
-def write_version(docs: DataFrame, store: str, version: str) -> WrittenVersion:
+def write_version(
+    docs: DataFrame, store: str, version: str, splits: Mapping[int | None, int] | None = None
+) -> WrittenVersion:
     """Write ``docs`` as the uncommitted folder of ``version``.
 
-    Rows and the months written are observed during the write itself.
+    ``splits`` says into how many buckets a month is divided, by default one.
+    Rows and the folders written are observed during the write itself.
     """
-    cluster = [F.col(PARTITION_COLUMN)] + [F.col(c) for c in CLUSTER_COLUMNS]
+    month = F.col(PARTITION_COLUMN)
+    split = [F.when(month.eqNullSafe(F.lit(m)), F.lit(n)) for m, n in (splits or {}).items() if n > 1]
+    cluster = [month, F.col(BUCKET_COLUMN)] + [F.col(c) for c in CLUSTER_COLUMNS]
+    metrics_of = (
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.struct(F.coalesce(month, F.lit(0)).alias("month"), BUCKET_COLUMN)).alias("places"),
+    )
     seen = Observation(f"write-{version}")
     laid_out = (
         docs.select(*DOCUMENT_COLUMNS)
         .withColumn(CATEGORY_LOW, F.array_min("items.product_category"))
         .withColumn(CATEGORY_HIGH, F.array_max("items.product_category"))
         .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
+        .withColumn(BUCKET_COLUMN, id_bucket(F.col("_id"), F.coalesce(*split, F.lit(1))))
         .repartitionByRange(*cluster)
         .sortWithinPartitions(*cluster)
-        .observe(
-            seen,
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(PARTITION_COLUMN).alias("months"),
-            F.max(F.col(PARTITION_COLUMN).isNull()).alias("null_month"),
-        )
+        .observe(seen, *metrics_of)
     )
     spark, path = docs.sparkSession, f"{_root(store)}/data/{VERSION_COLUMN}={version}"
-    laid_out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN, BUCKET_COLUMN).parquet(path)
     metrics = _observed(seen)
     if not metrics:
         # An empty input is dropped from the plan with its observation; so that
         # full data is never taken for empty, the written files decide.
         files = spark.read.schema(STORE_SCHEMA).parquet(path)
-        metrics = files.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(PARTITION_COLUMN).alias("months"),
-            F.max(F.col(PARTITION_COLUMN).isNull()).alias("null_month"),
-        ).first().asDict()
-    months: list[int | None] = sorted(metrics["months"])
-    if metrics["null_month"]:
-        months.append(None)
-    folders = tuple(partition_folder(version, m) for m in months)
+        metrics = files.agg(*metrics_of).first().asDict()
+    places = sorted(metrics["places"])
+    folders = tuple(partition_folder(version, month or None, bucket) for month, bucket in places)
     return WrittenVersion(version, int(metrics["rows"]), folders)
 
 
@@ -191,7 +208,7 @@ def current_partitions(
 
 
 def read_partitions(spark: SparkSession, store: str, partitions: list[str]) -> DataFrame:
-    """Documents of the listed partition folders, with version and month."""
+    """Documents of the listed partition folders, with version, month and bucket."""
     if not partitions:
         return empty_frame(spark, STORE_SCHEMA)
     base = f"{_root(store)}/data"

@@ -7,7 +7,8 @@ micro-batch, in ``foreachBatch``:
 1. lands its raw rows in one write under
    ``<landing>/batch=<id>/table=<t>/bucket=<b>``, bucketed by the hash of the
    row's key (a replayed batch overwrites its own folder, so a retry never
-   duplicates rows);
+   duplicates rows). Every sixteen batches are folded into one such folder, and every
+   sixteen of those into the next, so later batches list few folders;
 2. finds the orders the batch can change: orders, lines and payments in the
    batch, orders of accounts in the batch and orders with lines of products
    in the batch;
@@ -46,6 +47,7 @@ DELTA_SCHEMA = "kind string, dim string, n long, amount decimal(38,2)"
 # column name give it the same type). Each micro-batch lands all its rows in
 # one write, partitioned by feed.
 BUCKETS = 32
+FOLD = 16  # batches, or folds of them, that are folded into one folder
 # Landed twice: by its own key, and as a list of order ids by the key it refers to.
 REFERENCES = {"orders": "orders_by_customer", "order_items": "orders_by_product"}
 BUCKET_KEYS = {
@@ -99,13 +101,49 @@ def _land(batch: DataFrame, path: str) -> None:
     )
 
 
-def _landed(spark: SparkSession, path: str, table: str, buckets: set[int] | None = None) -> DataFrame:
-    """One feed's rows landed under ``path`` (one batch, or the whole landing
-    folder), scanned into the feed's declared schema; only the folders of
-    ``buckets`` are read if they are given."""
+def _folded(batch: int) -> list[str]:
+    """The folders that together hold the batches before ``batch``: the largest
+    folds that are complete, then single batches."""
+    folders, start, width = [], 0, 1
+    while width * FOLD <= batch:
+        width *= FOLD
+    while start < batch:
+        if start + width > batch:
+            width //= FOLD
+        else:
+            folders.append(f"batch={start}" if width == 1 else f"batch={start}-{start + width - 1}")
+            start += width
+    return folders
+
+
+def _fold(spark: SparkSession, landing: str, batch: int) -> None:
+    """Write the folds that end just before ``batch``. The folders they replace stay,
+    but are not read again."""
+    width = FOLD
+    while batch and batch % width == 0:
+        start, part = batch - width, width // FOLD
+        parts = [f"batch={at}" if part == 1 else f"batch={at}-{at + part - 1}" for at in range(start, batch, part)]
+        rows = _read_landing(spark, landing, parts).drop("batch")
+        (
+            rows.hint("rebalance", "table", "bucket").write.mode("overwrite")
+            .partitionBy("table", "bucket").parquet(f"{landing}/batch={start}-{batch - 1}")
+        )
+        width *= FOLD
+
+
+def _read_landing(spark: SparkSession, landing: str, folders: list[str]) -> DataFrame:
+    paths = [f"{landing}/{folder}" for folder in folders]
+    return spark.read.schema(LANDING_SCHEMA).option("basePath", landing).parquet(*paths)
+
+
+def _landed(
+    spark: SparkSession, landing: str, folders: list[str], table: str, buckets: set[int] | None = None
+) -> DataFrame:
+    """One feed's rows in the ``folders`` of ``landing``, scanned into the feed's
+    declared schema; only those of ``buckets`` are read if they are given."""
     feed = {reference: name for name, reference in REFERENCES.items()}.get(table, table)
     try:
-        rows = spark.read.schema(LANDING_SCHEMA).parquet(path).where(F.col("table") == table)
+        rows = _read_landing(spark, landing, folders).where(F.col("table") == table)
         if buckets is not None:
             rows = rows.where(F.col("bucket").isin(sorted(buckets)))
         rows = rows.select(*FEED_SCHEMAS[feed].fieldNames())
@@ -176,12 +214,12 @@ def document_contributions(docs: DataFrame, sign: int) -> DataFrame:
     return out.select("kind", "dim", (F.col("n") * s).alias("n"), (F.col("amount") * s).cast(dec).alias("amount"))
 
 
-def _affected_ids(spark: SparkSession, batch: dict[str, DataFrame], landing: str) -> DataFrame:
+def _affected_ids(spark: SparkSession, batch: dict[str, DataFrame], landing: str, folders: list[str]) -> DataFrame:
     """Ids of the orders that a batch can change."""
     customers, products = batch["customers"].select("customer_id"), batch["products"].select("product_id")
     touched = _buckets(customers=customers, products=products)
-    by_customer = _landed(spark, landing, "orders_by_customer", touched["customers"])
-    by_product = _landed(spark, landing, "orders_by_product", touched["products"])
+    by_customer = _landed(spark, landing, folders, "orders_by_customer", touched["customers"])
+    by_product = _landed(spark, landing, folders, "orders_by_product", touched["products"])
     ids = (
         batch["orders"].select("order_id")
         .unionByName(batch["order_items"].select("order_id"))
@@ -192,21 +230,21 @@ def _affected_ids(spark: SparkSession, batch: dict[str, DataFrame], landing: str
     return ids.where(F.col("order_id").isNotNull()).distinct()
 
 
-def _affected_rows(spark: SparkSession, ids: DataFrame, landing: str) -> dict[str, DataFrame]:
+def _affected_rows(spark: SparkSession, ids: DataFrame, landing: str, folders: list[str]) -> dict[str, DataFrame]:
     """Everything landed about the orders ``ids``, as a bundle of raw tables."""
     own = _buckets(ids=ids)["ids"]
     bundle = {
-        table: _landed(spark, landing, table, own).join(ids, "order_id", "left_semi")
+        table: _landed(spark, landing, folders, table, own).join(ids, "order_id", "left_semi")
         for table in ("orders", "order_items", "payments")
     }
     customers = bundle["orders"].select("customer_id").distinct()
     products = bundle["order_items"].select("product_id").distinct()
     referred = _buckets(customers=customers, products=products)
     return bundle | {
-        "customers": _landed(spark, landing, "customers", referred["customers"]).join(
+        "customers": _landed(spark, landing, folders, "customers", referred["customers"]).join(
             customers, "customer_id", "left_semi"
         ),
-        "products": _landed(spark, landing, "products", referred["products"]).join(
+        "products": _landed(spark, landing, folders, "products", referred["products"]).join(
             products, "product_id", "left_semi"
         ),
     }
@@ -231,16 +269,18 @@ def maintain_documents(
     checkpoint_root(spark)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        here = f"{landing}/batch={batch_id}"
-        _land(batch_df, here)
-        batch = {table: _landed(spark, here, table) for table in TABLES}
+        here = f"batch={batch_id}"
+        _fold(spark, landing, batch_id)
+        _land(batch_df, f"{landing}/{here}")
+        batch = {table: _landed(spark, landing, [here], table) for table in TABLES}
+        folders = [*_folded(batch_id), here]
         # The affected ids and the rebuilt documents feed several actions
         # below (KPI deltas, the months an upsert touches, the write itself).
         # Each is checkpointed to the shared checkpoint folder once, which
         # cuts the lineage: later plans start from those files instead of
         # re-planning and re-running the rebuild, and survive a lost executor.
-        ids = _affected_ids(spark, batch, landing).checkpoint()
-        fresh = build_documents(_affected_rows(spark, ids, landing)).checkpoint()
+        ids = _affected_ids(spark, batch, landing, folders).checkpoint()
+        fresh = build_documents(_affected_rows(spark, ids, landing, folders)).checkpoint()
         if deltas is not None:
             # A batch that is run again may find its own documents in the store.
             # Its change is taken from the version that the first run started from.

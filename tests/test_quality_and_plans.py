@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from orderlake.functions.cleaning import MISSING_TOKENS
 from orderlake.operators import kpis, quality
 from orderlake.operators.documents import build_documents
+from orderlake.plans import store_ops
 from orderlake.plans.etl import run_etl
 from orderlake.plans.store_ops import select_orders, upsert_documents
 from orderlake.schemas import DOCUMENT_COLUMNS
 from orderlake.sources.raw import RAW_TABLE_FILES, load_all_raw, read_raw
-from orderlake.sources.store import export_jsonl, read_documents, read_jsonl, write_documents
+from orderlake.sources.store import (
+    current_partitions,
+    export_jsonl,
+    read_documents,
+    read_jsonl,
+    read_partitions,
+    write_documents,
+)
 from tests.fixtures import TABLES, write_export
 
 
@@ -150,7 +158,6 @@ def test_upsert_is_idempotent(spark, store, tmp):
     changed = docs.limit(5).withColumn("order", F.struct(F.lit("x").alias("status"), *[
         F.col(f"order.{c}").alias(c) for c in ("purchase_timestamp", "approved_at", "delivered_customer_date", "estimated_delivery_date")]))
     copy = os.path.join(tmp, "copy")
-    from orderlake.sources.store import write_documents
     write_documents(docs, copy)
     upsert_documents(spark, copy, changed)
     once = sorted(map(str, read_documents(spark, copy).collect()))
@@ -161,8 +168,6 @@ def test_upsert_is_idempotent(spark, store, tmp):
 
 
 def test_upsert_rewrites_only_touched_months(spark, store, tmp):
-    from orderlake.sources.store import current_partitions, write_documents
-
     docs = read_documents(spark, store, with_partition=True)
     copy = os.path.join(tmp, "months")
     write_documents(docs.select(*DOCUMENT_COLUMNS), copy)
@@ -173,12 +178,44 @@ def test_upsert_rewrites_only_touched_months(spark, store, tmp):
     after_version, after = current_partitions(spark, copy)
     rewritten = [p for p in after if after_version in p]
     assert len(after) == len(before)
-    assert rewritten == [p for p in after if p.endswith(f"purchase_month={month}")]
-    assert set(after) - set(rewritten) == {p for p in before if not p.endswith(f"purchase_month={month}")}
+    assert rewritten == [p for p in after if f"purchase_month={month}/" in p]
+    assert set(after) - set(rewritten) == {p for p in before if f"purchase_month={month}/" not in p}
     assert sorted(map(str, read_documents(spark, copy).collect())) == sorted(
         map(str, docs.select(*DOCUMENT_COLUMNS).collect()))
 
 
+def test_upsert_reads_and_rewrites_only_the_buckets_of_its_ids(spark, store, tmp, monkeypatch):
+    docs = read_documents(spark, store).where("order.purchase_timestamp < '2021-04-01' or order.purchase_timestamp is null")
+    copy = os.path.join(tmp, "buckets")
+    write_documents(docs, copy)
+    upsert_documents(spark, copy, docs, bucket_rows=2)  # touches all, so splits all
+    _, before = current_partitions(spark, copy)
+    assert len(before) > 12
+
+    read = []
+    monkeypatch.setattr(store_ops, "read_partitions", lambda s, p, folders: read.append(folders) or read_partitions(s, p, folders))
+    # One order stays in its month, one moves to another, one is new in a month of its own.
+    first, second = docs.where("order.purchase_timestamp is not null").orderBy("_id").limit(2).collect()
+    later = dt.datetime(2030, 1, 1)
+    merged = spark.createDataFrame(
+        [
+            first,
+            (second._id, {**second.order.asDict(), "purchase_timestamp": later}, *second[2:]),
+            ("new", {**second.order.asDict(), "purchase_timestamp": later}, *second[2:]),
+        ],
+        docs.schema,
+    )
+    version = upsert_documents(spark, copy, merged, bucket_rows=2)
+    _, after = current_partitions(spark, copy)
+    looked_at, rewritten = read
+    assert len(looked_at) < 0.7 * len(before) and 1 <= len(rewritten) <= 2
+    assert set(before) - set(after) == set(rewritten)
+    assert all(version in folder for folder in set(after) - set(before))
+    ids = [first._id, second._id, "new"]
+    expected = docs.where(~F.col("_id").isin(ids)).unionByName(merged)
+    assert sorted(map(str, read_documents(spark, copy).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_category_filter_reaches_the_reader(spark, store):
     picked = select_orders(spark, store, category="audio")
     plan = _plan(picked)

@@ -42,6 +42,20 @@ def test_totals_survive_a_stop_around_the_upsert(spark, tmp, data_dir, monkeypat
     assert streamed.count() > 5
 
 
+def test_folds_hold_every_earlier_batch_once(spark, tmp, monkeypatch):
+    monkeypatch.setattr(documents, "FOLD", 2)
+    assert documents._folded(7) == ["batch=0-3", "batch=4-5", "batch=6"]
+    assert documents._folded(8) == ["batch=0-7"]
+    assert documents._folded(0) == []
+    for number in range(7):
+        documents._fold(spark, tmp, number)
+        row = f'{{"order_id": "order {number}", "order_status": "created"}}'
+        documents._land(spark.createDataFrame([("orders", row)], "table string, row string"), f"{tmp}/batch={number}")
+    for number in (6, 7):
+        orders = documents._landed(spark, tmp, documents._folded(number), "orders")
+        assert sorted(r.order_id for r in orders.collect()) == [f"order {n}" for n in range(number)]
+
+
 def test_a_small_batch_reads_only_its_buckets(spark, tmp, data_dir, monkeypatch):
     source = os.path.join(data_dir, "sf0.001")
     paths = {table: os.path.join(tmp, table) for table in RAW_TABLE_FILES}
