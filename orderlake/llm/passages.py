@@ -306,15 +306,31 @@ def repeated_ranges(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     )
 
 
+def _numbered(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``docs`` as ``_n``, ``id`` and ``text``, where ``_n`` is unique and sorts like the id.
+
+    The id itself serves, unless ids are null or repeated. Then the rows are sorted
+    by id, nulls last, and by a hash of the text, and numbered.
+    """
+    rows = docs.select(id, text)
+    if docs.groupBy(id).count().where((F.col("count") > 1) | F.col(id).isNull()).isEmpty():
+        return rows.select(F.col(id).cast("long").alias("_n"), id, text)
+    order = [F.col(id).asc_nulls_last(), F.xxhash64(text)]
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(placed.select(F.monotonically_increasing_id().alias("_n"), id, text))
+
+
 def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document without its repeated passages.
 
     Returns one row per document: its id (an integer), ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept``, the remaining bytes in order, which may
     start or end inside a character. Null texts are empty; texts under ``LENGTH``
-    bytes stay whole. Ids must be unique.
+    bytes stay whole. Rows with the same id count as documents of their own, and rows
+    with a null id come after all others; among them a hash of the text decides.
     """
-    ranges = repeated_ranges(docs, id, text).groupBy("id").agg(
+    docs = _numbered(docs, id, text)
+    ranges = repeated_ranges(docs, "_n", text).groupBy("id").agg(
         F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))).alias("_cuts")
     )
 
@@ -338,8 +354,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     cut.__annotations__ = {"texts": pa.Array, "cuts": pa.Array, "return": pa.Array}
     done = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (
-        docs.select(F.col(id), packed(text))
-        .join(ranges.withColumnRenamed("id", "_id"), F.col(id) == F.col("_id"), "left")
+        docs.select("_n", id, packed(text))
+        .join(ranges.withColumnRenamed("id", "_n"), "_n", "left")
         .select(id, done("packed", "_cuts").alias("_done"))
         .select(id, "_done.*")
     )

@@ -68,9 +68,13 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: Sequence[str] = (
     """The ``keep`` columns and the statistics of each whole text."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [TextMeasures(data) for data in texts.cast(pa.binary()).to_pylist()]
+        rows = []
+        for data in texts.cast(pa.binary()):
+            m = TextMeasures(data.as_py())  # its words are freed before the next text
+            rows.append([float(f(m)) for f in STATISTICS.values()])
+            del m
         return pa.StructArray.from_arrays(
-            [pa.array([float(f(m)) for m in rows], pa.float64()) for f in STATISTICS.values()], list(STATISTICS)
+            [pa.array([row[i] for row in rows], pa.float64()) for i in range(len(STATISTICS))], list(STATISTICS)
         )
 
     measure.__annotations__ = {"texts": pa.Array, "return": pa.Array}

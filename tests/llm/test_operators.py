@@ -128,6 +128,14 @@ def test_repeated_passages_match_a_set_of_windows(docs, no_docs, texts, monkeypa
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_accept_null_and_repeated_ids(spark, texts):
+    first, second, third = texts[0][:150], texts[1][:150], texts[2][:150]
+    rows = [(None, first), (3, f"{second} {first}"), (1, second), (1, second), (None, first), (None, third), (2, None)]
+    result = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in result.collect())
+    assert kept == Counter({(1, second): 1, (1, ""): 1, (2, ""): 1, (3, f" {first}"): 1, (None, ""): 2, (None, third): 1})
+
+
 def test_contamination_counts_words_of_benchmark_windows(spark, docs, no_docs, texts):
     passage = " ".join(texts[3].split()[5:25])
     items = spark.createDataFrame(
