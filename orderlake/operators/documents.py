@@ -113,34 +113,40 @@ def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def nest_items(items_cat: DataFrame) -> DataFrame:
-    """One row per order id of the lines, with the sorted list of its lines.
-
-    Fails the job when a line has no ``order_item_id``.
-    """
-    element = F.struct(
+def _item_struct() -> Column:
+    return F.struct(
         _required("order_item_id", "order lines").alias("order_item_id"),
         F.col("product_id"),
         F.col("product_category_name").alias("product_category"),
         F.col("price"),
         F.col("freight_value"),
     )
-    return items_cat.groupBy("order_id").agg(F.sort_array(F.collect_list(element)).alias("items"))
 
 
-def nest_payments(payments: DataFrame) -> DataFrame:
-    """One row per order id of the payments, with the sorted list of them.
-
-    Fails the job when a payment has no sequence number or instalment count.
-    """
-    element = F.struct(
+def _payment_struct() -> Column:
+    return F.struct(
         _required("payment_sequential", "payments").alias("payment_sequential"),
         F.col("payment_type"),
         _required("payment_installments", "payments").alias("payment_installments"),
         F.col("payment_value"),
     )
+
+
+def nest_items(items_cat: DataFrame) -> DataFrame:
+    """One row per order id of the lines, with the sorted list of its lines.
+
+    Fails the job when a line has no ``order_item_id``.
+    """
+    return items_cat.groupBy("order_id").agg(F.sort_array(F.collect_list(_item_struct())).alias("items"))
+
+
+def nest_payments(payments: DataFrame) -> DataFrame:
+    """One row per order id of the payments, with the sorted list of them.
+
+    Fails the job when a payment has no sequence number or instalment count.
+    """
     return payments.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(element)).alias("payments")
+        F.sort_array(F.collect_list(_payment_struct())).alias("payments")
     )
 
 
@@ -308,16 +314,40 @@ def build_documents(raw: dict[str, DataFrame]) -> DataFrame:
     never builds the rejected ones, and tells Catalyst that an account matches
     at most once: reports that read no account field skip the accounts.
     """
+    return attach_children(_chosen_heads(raw), raw).select(
+        F.col("order_id").alias("_id"), "order", "customer", "items", "payments"
+    ).to(DOCUMENT_SCHEMA)
+
+
+def documents_by_line(raw: dict[str, DataFrame]) -> DataFrame:
+    """The stored documents with one row per order line, the only one in ``items``.
+
+    Reports that unnest the lines give the same result as over ``build_documents``,
+    but no list is gathered and sorted first, and an order of any size can be split.
+    Documents without lines have no row; ``payments`` is left out.
+    """
+    lines = items_with_category(raw["order_items"], raw["products"])
+    return _with_each(raw, lines.select("order_id", F.array(_item_struct()).alias("items")))
+
+
+def documents_by_payment(raw: dict[str, DataFrame]) -> DataFrame:
+    """Like ``documents_by_line`` for payments: one row each, the only one in ``payments``."""
+    return _with_each(raw, raw["payments"].select("order_id", F.array(_payment_struct()).alias("payments")))
+
+
+def _with_each(raw: dict[str, DataFrame], children: DataFrame) -> DataFrame:
+    return _chosen_heads(raw).join(children, "order_id").withColumnRenamed("order_id", "_id")
+
+
+def _chosen_heads(raw: dict[str, DataFrame]) -> DataFrame:
+    """The chosen ``order`` and ``customer`` of every order id."""
     heads = _chosen_orders(raw["orders"]).join(_chosen_accounts(raw["customers"]), "customer_id", "left")
     customer = F.struct(
         F.col("customer_id").alias("id"), "unique_id", "zip_code_prefix", "city", "state"
     )
     # Always met: the condition declares the column nullable, as it is in the store.
     customer = F.when(F.col("order").isNotNull(), customer)
-    chosen = heads.select("order_id", "order", customer.alias("customer"))
-    return attach_children(chosen, raw).select(
-        F.col("order_id").alias("_id"), "order", "customer", "items", "payments"
-    ).to(DOCUMENT_SCHEMA)
+    return heads.select("order_id", "order", customer.alias("customer"))
 
 
 def orphan_children(raw: dict[str, DataFrame]) -> DataFrame:

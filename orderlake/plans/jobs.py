@@ -50,6 +50,14 @@ def _docs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return documents.build_documents(_raw(spark, raw_dir))
 
 
+def _lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return documents.documents_by_line(_raw(spark, raw_dir))
+
+
+def _payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return documents.documents_by_payment(_raw(spark, raw_dir))
+
+
 def _stored_docs(spark: SparkSession, raw_dir: str) -> tuple[str, DataFrame]:
     store = scratch_path(spark, "documents")
     _run_etl(spark, raw_dir, store)
@@ -231,11 +239,11 @@ def refresh_and_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- KPIs ------------------------------------------------------------------------
 
 def item_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kpis.item_revenue(_docs(spark, raw_dir))
+    return kpis.item_revenue(_lines(spark, raw_dir))
 
 
 def unnest_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kpis.unnest_payments(_docs(spark, raw_dir))
+    return kpis.unnest_payments(_payments(spark, raw_dir))
 
 
 def delivery_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -247,11 +255,11 @@ def orders_per_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kpis.revenue_by_category(_docs(spark, raw_dir))
+    return kpis.revenue_by_category(_lines(spark, raw_dir))
 
 
 def revenue_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kpis.revenue_by_state(_docs(spark, raw_dir))
+    return kpis.revenue_by_state(_lines(spark, raw_dir))
 
 
 def avg_delivery_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -267,13 +275,13 @@ def repeat_customer_rate_by_person(spark: SparkSession, raw_dir: str) -> DataFra
 
 
 def payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return kpis.payment_mix(_docs(spark, raw_dir))
+    return kpis.payment_mix(_payments(spark, raw_dir))
 
 
 # --- reports ---------------------------------------------------------------------
 
 def top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.top_products(_docs(spark, raw_dir))
+    return analytics.top_products(_lines(spark, raw_dir))
 
 
 def revenue_by_city(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -293,15 +301,15 @@ def days_between_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_rollup_state_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.revenue_rollup_state_category(_docs(spark, raw_dir))
+    return analytics.revenue_rollup_state_category(_lines(spark, raw_dir))
 
 
 def category_revenue_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.category_revenue_by_year(_docs(spark, raw_dir))
+    return analytics.category_revenue_by_year(_lines(spark, raw_dir))
 
 
 def top_categories_per_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.top_categories_per_state(_docs(spark, raw_dir))
+    return analytics.top_categories_per_state(_lines(spark, raw_dir))
 
 
 def orders_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -317,7 +325,7 @@ def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.category_monthly_revenue(_docs(spark, raw_dir))
+    return analytics.category_monthly_revenue(_lines(spark, raw_dir))
 
 
 def delay_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -337,7 +345,7 @@ def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def installments_by_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.installments_by_payment_type(_docs(spark, raw_dir))
+    return analytics.installments_by_payment_type(_payments(spark, raw_dir))
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -387,11 +395,11 @@ def delay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def payment_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return sketches.payment_value_quantiles(_docs(spark, raw_dir))
+    return sketches.payment_value_quantiles(_payments(spark, raw_dir))
 
 
 def frequent_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return sketches.frequent_products(_docs(spark, raw_dir))
+    return sketches.frequent_products(_lines(spark, raw_dir))
 
 
 def sample_documents_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -413,4 +421,4 @@ def delivery_time_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def forecast_category_demand(spark: SparkSession, raw_dir: str, first_month: str = "2023-04") -> DataFrame:
-    return demand.forecast_category_demand(_docs(spark, raw_dir), first_month)
+    return demand.forecast_category_demand(_lines(spark, raw_dir), first_month)
