@@ -20,7 +20,7 @@ from orderlake.llm.decontaminate import contamination, drop_contaminated
 from orderlake.llm.html_text import page_text
 from orderlake.llm.licences import find_licences
 from orderlake.llm.licence_texts import LICENCES, MIT
-from orderlake.llm.mixing import mix_sources, mixed_documents, targets
+from orderlake.llm.mixing import BLOCK, mix_sources, mixed_blocks, mixed_documents, schedule, targets
 from orderlake.llm.pseudonyms import pseudonymise
 from orderlake.llm.quality_cascade import apply_rules, keep_good
 from orderlake.llm.quality_classifier import train_and_score
@@ -211,6 +211,40 @@ def test_mix_comes_near_its_targets(docs, no_docs, texts):
     assert mix_sources(no_docs, (1,)).count() == 0
 
 
+def test_every_stretch_of_the_schedule_has_the_sources_by_weight(spark):
+    owed = {0: 500, 1: 200, 2: 0, 3: 1, 4: 299}
+    rows = schedule(spark.createDataFrame(list(owed.items()), "_n long, _slots long")).orderBy("_slot").collect()
+    seen = Counter()
+    for i, row in enumerate(rows):
+        assert row._rank == seen[row._n]
+        seen[row._n] += 1
+        assert all(abs(seen[n] - (i + 1) * slots / 1000) < 5 for n, slots in owed.items())
+    assert seen == Counter(owed) and len({r._slot for r in rows}) == 1000
+
+
+def test_blocks_of_the_mix_hold_what_the_report_says(spark):
+    rng = random.Random(3)
+    rows = [(i, "w " * rng.choice([0, 3, 900, 2 * BLOCK + 5]), f"s{min(i % 9, 3)}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = {r.doc_id: r for r in mix_sources(docs, (5, 2, 1)).collect()}
+    source, used, slots = {i: s for i, _, s in rows}, Counter(), {}
+    for slot, i, first, n in mixed_blocks(docs, (5, 2, 1)).collect():
+        used.update((i, word) for word in range(first, first + n))
+        slots.setdefault(slot, []).append((source[i], n))
+    assert all(len({s for s, _ in pieces}) == 1 and sum(n for _, n in pieces) <= BLOCK for pieces in slots.values())
+    taken = Counter()
+    for (i, word), times in used.items():
+        assert word < report[i]["size"] and times <= 3
+        taken[i] += times
+    assert all(r.taken == taken[i] for i, r in report.items())
+    # The words of a source are read equally often, but for one part of a round.
+    for name in set(source.values()):
+        times = {used[i, word] for i, s in source.items() if s == name for word in range(report[i]["size"])}
+        assert max(times) - min(times) <= 1
+    copies = Counter(r.doc_id for r in mixed_documents(docs, (5, 2, 1)).collect())
+    assert all(r.copies == copies[i] for i, r in report.items())
+
+
 def test_mix_takes_small_sources_beside_a_large_one(spark):
     rows = [(0, "w " * 900_000, "large")] + [(i, "w " * (i % 3 + 1), f"small{i:03}") for i in range(1, 301)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
