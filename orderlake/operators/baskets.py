@@ -20,6 +20,11 @@ from orderlake.session import checkpoint_root, empty_frame
 # Products per block: two blocks give at most 16,384 pairs.
 BLOCK = 128
 
+# Products with more partners than this are long lists; of a person's long lists, so
+# many are searched from the top only.
+LONG_LIST = 100
+CUT_LISTS = 4
+
 
 def _baskets(docs: DataFrame) -> DataFrame:
     """The distinct products of every document that has any, in order."""
@@ -73,6 +78,63 @@ def products_bought_together(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
+def _partners(docs: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbers for the products that share an order with another, and each one's partners.
+
+    The numbers (``product_id``, ``number``) rise with the ids. A partner is a product of
+    the catalogue: ``owned``, ``offer``, ``together`` and its number of binary digits.
+    """
+    pairs = _pair_counts(_baskets(docs), BLOCK).checkpoint()
+    ids = pairs.select(F.explode(F.array("product_a", "product_b")).alias("product_id")).distinct()
+    numbers = ids.orderBy("product_id").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    numbered = pairs
+    for x in "ab":
+        numbered = numbered.join(numbers.toDF(f"product_{x}", x), f"product_{x}")
+    listed = numbers.join(products.select("product_id"), "product_id", "left_semi").select(F.col("number").alias("offer"))
+    partners = numbered.select(
+        F.inline(F.array(
+            F.struct(F.col("a").alias("owned"), F.col("b").alias("offer"), F.col("orders_together").alias("together")),
+            F.struct(F.col("b").alias("owned"), F.col("a").alias("offer"), F.col("orders_together").alias("together")),
+        ))
+    ).join(listed, "offer", "left_semi")
+    return numbers, partners.withColumn("digits", _digits("together")).checkpoint()
+
+
+def _digits(count: str) -> Column:
+    return F.length(F.bin(count))
+
+
+def _least_counts(members: DataFrame, partners: DataFrame, limit: int) -> DataFrame:
+    """``members`` (``class``, ``owned``) with the ``least`` count at which a partner of
+    ``owned`` must be looked at, and the most digits of any.
+
+    The best partners of a class's products alone give ``limit`` offers of some score or
+    more. An offer that stays below ``least`` with every product of the class stays
+    below that score, since the parts by which ``least`` exceeds 1 add up to less.
+    """
+    lists = partners.groupBy("owned").agg(F.count(F.lit(1)).alias("n"), F.max("digits").alias("most"))
+    longest = Window.partitionBy("class").orderBy(F.desc("n"), "owned")
+    cut = (F.col("n") > LONG_LIST) & (F.row_number().over(longest) <= CUT_LISTS)
+    members = members.join(lists, "owned", "left").withColumn("cut", cut).withColumn(
+        "cut_n", F.sum(F.when(F.col("cut"), F.col("n"))).over(Window.partitionBy("class"))
+    ).checkpoint()
+
+    by_count = Window.partitionBy("owned").orderBy(F.desc("together"), "offer")
+    best = partners.withColumn("at", F.row_number().over(by_count)).where(F.col("at") <= 2 * limit)
+    own = members.where("cut_n is not null").select("class", "owned")
+    # A product of the class itself is no offer: its null makes the sum null.
+    seen = own.join(best, "owned").select("class", "offer", "together", F.lit(False).alias("has")).unionByName(
+        own.select("class", F.col("owned").alias("offer"), F.lit(0).cast("long").alias("together"), F.lit(True).alias("has"))
+    )
+    scores = seen.groupBy("class", "offer").agg(F.sum("together").alias("score"), F.max("has").alias("has")).where("not has")
+    by_score = Window.partitionBy("class").orderBy(F.desc("score"))
+    reached = scores.withColumn("at", F.row_number().over(by_score)).where(F.col("at") == limit).select("class", "score")
+    part = F.expr("(score - 1) * n div cut_n")
+    return members.join(reached, "class", "left").select(
+        "class", "owned", "most", F.when(F.col("cut"), 1 + F.coalesce(part, F.lit(0))).otherwise(1).alias("least")
+    )
+
+
 def recommend_products(docs: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """For each person, the ``limit`` products most often bought with theirs.
 
@@ -80,31 +142,54 @@ def recommend_products(docs: DataFrame, products: DataFrame, limit: int = 10) ->
     person has, added up. Offered are only products of the catalogue
     ``products`` that the person never bought. People without such a product
     get no row.
+
+    People who have the same products form a class and get the same offers. Of a
+    bestseller's many partners, a class looks only at those that can still be among
+    its best; their scores are whole.
     """
     _check_limit(limit)
-    pairs = _pair_counts(_baskets(docs), BLOCK)
-    partners = pairs.select(
-        F.inline(F.array(
-            F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("product_id"), "orders_together"),
-            F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("product_id"), "orders_together"),
-        ))
-    ).join(products.select("product_id"), "product_id", "left_semi")
-    owned = (
+    checkpoint_root(docs.sparkSession)
+    numbers, partners = _partners(docs, products)
+    people = (
         docs.where(F.col("customer.unique_id").isNotNull())
-        .select(F.col("customer.unique_id").alias("unique_id"), F.explode("items.product_id").alias("owned"))
-        .where(F.col("owned").isNotNull())
-        .distinct()
+        .select(F.col("customer.unique_id").alias("unique_id"), F.explode("items.product_id").alias("product_id"))
+        .join(numbers, "product_id")
+        .groupBy("unique_id")
+        .agg(F.array_sort(F.collect_set("number")).alias("has"))
+        .checkpoint()
     )
-    scores = (
-        owned.join(partners, "owned")
-        .groupBy("unique_id", "product_id")
-        .agg(F.sum("orders_together").alias("score"))
-        .join(owned.withColumnRenamed("owned", "product_id"), ["unique_id", "product_id"], "left_anti")
+    classes = people.select("has").distinct().withColumn("class", F.monotonically_increasing_id()).checkpoint()
+    members = _least_counts(classes.select("class", F.explode("has").alias("owned")), partners, limit).checkpoint()
+
+    # Partners are met by their number of digits, so that the rare ones of a
+    # bestseller never meet its buyers.
+    near = members.withColumn("digits", F.explode(F.sequence(_digits("least"), F.greatest("most", _digits("least")))))
+    found = near.join(partners, ["owned", "digits"]).where("together >= least").select(
+        "class", "offer", "together", F.lit(False).alias("has")
+    ).unionByName(members.select(
+        "class", F.col("owned").alias("offer"), F.lit(0).cast("long").alias("together"), F.lit(True).alias("has")
+    ))
+    offers = found.groupBy("class", "offer").agg(F.sum("together").alias("score"), F.max("has").alias("has")).where("not has")
+
+    # What an offer shares with a product below that one's least count is added here.
+    cuts = members.where("least > 1").groupBy("class").agg(F.collect_list(F.struct("owned", "least")).alias("cuts"))
+    parts = F.concat(F.array(F.lit(None).cast("struct<owned:bigint,least:bigint>")), F.coalesce("cuts", F.array()))
+    rest = partners.select("owned", "offer", "together")
+    whole = (
+        offers.join(cuts, "class", "left")
+        .select("class", "offer", "score", F.explode(parts).alias("cut"))
+        .select("class", "offer", F.when(F.col("cut").isNull(), F.col("score")).alias("score"), "cut.owned", "cut.least")
+        .join(rest, ["owned", "offer"], "left")
+        .groupBy("class", "offer")
+        .agg((F.sum("score") + F.coalesce(F.sum(F.when(F.col("together") < F.col("least"), F.col("together"))), F.lit(0))).alias("score"))
     )
-    best = Window.partitionBy("unique_id").orderBy(F.desc("score"), "product_id")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select(
-        "unique_id", "rank", "product_id", "score"
+    best = Window.partitionBy("class").orderBy(F.desc("score"), "offer")
+    ranked = whole.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
+    lists = (
+        ranked.join(numbers.withColumnRenamed("number", "offer"), "offer")
+        .groupBy("class").agg(F.collect_list(F.struct("rank", "product_id", "score")).alias("offers"))
     )
+    return people.join(classes.join(lists, "class"), "has").select("unique_id", F.inline("offers"))
 
 
 def next_category_paths(docs: DataFrame, per_thousand: float = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from orderlake.operators import baskets as baskets_module
 from orderlake.operators.baskets import next_category_paths, products_bought_together, recommend_products
 from orderlake.schemas import DOCUMENT_SCHEMA
 
@@ -69,6 +70,39 @@ def test_pairs_and_offers_equal_brute_force(spark):
     assert {tuple(r) for r in recommend_products(docs, catalogue, limit=3).collect()} == expected
 
 
+def test_buyers_of_a_bestseller_do_not_meet_its_rare_partners(spark, monkeypatch):
+    rng = random.Random(8)
+    rare = [f"r{i:03}" for i in range(300)]
+    often = [f"o{i}" for i in range(8)]
+    baskets = [{"best", p} for p in rare] + [{"best", p, *rng.sample(often, 2)} for p in often * 6]
+    baskets += [{"next", p} for p in rare[::2]] + [set(rng.sample([*rare, *often, "best", "next"], 4)) for _ in range(40)]
+    orders = [(str(i), f"u{i % 150}" if i % 3 else f"single{i}", day(i), [(p, "c") for p in b]) for i, b in enumerate(baskets)]
+    orders.append(("only", "fan", day(0), [("best", "c")]))
+    together = Counter(pair for b in baskets for pair in itertools.permutations(b, 2))
+    partners, has = defaultdict(dict), defaultdict(set)
+    for (own, other), n in together.items():
+        partners[own][other] = n
+    for _, person, _, lines in orders:
+        has[person] |= {p for p, _ in lines}
+    expected = set()
+    for person, owned in has.items():
+        scores = Counter()
+        for own in owned:
+            scores.update({p: n for p, n in partners[own].items() if p not in owned})
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:4]
+        expected |= {(person, rank, product, score) for rank, (product, score) in enumerate(best, 1)}
+    docs = documents(spark, orders)
+    catalogue = spark.createDataFrame([(p,) for p in [*rare, *often, "best", "next"]], "product_id string")
+    for long_list in (100, 2):
+        monkeypatch.setattr(baskets_module, "LONG_LIST", long_list)
+        assert {tuple(r) for r in recommend_products(docs, catalogue, limit=4).collect()} == expected
+
+    numbers, listed = baskets_module._partners(docs, catalogue)
+    fan = numbers.where("product_id = 'best'").select(F.lit(1).alias("class"), F.col("number").alias("owned"))
+    fourth = sorted(partners["best"].values(), reverse=True)[3]
+    assert fourth > 1 and baskets_module._least_counts(fan, listed, 4).first()["least"] == fourth
+
+
 def follows(purchases, path):
     """Whether ``purchases`` ({time: categories}) holds the path at later and later times."""
     left = list(path)
