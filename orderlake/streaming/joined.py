@@ -60,24 +60,7 @@ def _order_events(spark: SparkSession, orders_path: str, with_day: bool) -> Data
 
 # --- orders and lines per purchase day -------------------------------------------
 
-# Inside the state function dates are text: pandas times end in the year 2262.
 _DAILY_OUT = "purchase_date string, orders long, lines long"
-_DAILY_STATE = "days string, lines long"
-
-
-def _daily(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    days, lines = (json.loads(state.get[0]), int(state.get[1])) if state.exists else ([], 0)
-    new_days: list[str] = []
-    added = 0
-    for chunk in chunks:
-        added += int((chunk["kind"] == "line").sum())
-        for text in chunk.loc[(chunk["kind"] == "order") & chunk["day"].notna(), "day"].unique():
-            if text not in days and text not in new_days:
-                new_days.append(text)
-    out = [(d, 0, added) for d in days if added] + [(d, 1, lines + added) for d in new_days]
-    state.update((json.dumps(days + new_days), lines + added))
-    if out:
-        yield pd.DataFrame(out, columns=["purchase_date", "orders", "lines"])
 
 
 def daily_orders(
@@ -89,18 +72,15 @@ def daily_orders(
     its lines count under each of those dates, whether they arrive before or
     after the order. Late rows are never dropped.
     """
-    lines = read_feed(spark, items_path, "order_items").select(
-        "order_id",
-        F.lit("line").alias("kind"),
-        F.lit(None).cast("string").alias("day"),
-        F.lit(None).cast("string").alias("payment_type"),
-        F.lit(None).cast("long").alias("cents"),
-        F.lit(1).cast("long").alias("n"),
-    )
-    events = _order_events(spark, orders_path, with_day=True).unionByName(lines)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        _daily, _DAILY_OUT, _DAILY_STATE, "append", GroupStateTimeout.NoTimeout
+    days = read_feed(spark, orders_path, "orders").select(
+        "order_id", purchase_date().cast("string").alias("purchase_date")
+    ).where("purchase_date is not null").dropDuplicates()
+    lines = read_feed(spark, items_path, "order_items").select(F.col("order_id").alias("line_of"))
+    placed = days.select("purchase_date", F.lit(1).alias("orders"), F.lit(0).alias("lines"))
+    sold = days.join(lines, F.col("order_id") == F.col("line_of")).select(
+        "purchase_date", F.lit(0).alias("orders"), F.lit(1).alias("lines")
     )
+    deltas = placed.unionByName(sold)
     writer = deltas.writeStream.outputMode("append").foreachBatch(
         _batch_totals(sink, "purchase_date", "orders", "lines")
     )

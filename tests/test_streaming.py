@@ -130,3 +130,17 @@ def test_daily_orders_take_the_last_day_of_the_calendar(spark, tmp):
     _append(spark, ifeed, [("x", 1, "p", 1.0, 1.0)], ITEM_SCHEMA)
     joined.daily_orders(spark, ofeed, ifeed, sink, cp)
     assert [(str(r[0]), r[1], r[2]) for r in joined.read_daily_orders(spark, sink).collect()] == [("9999-12-31", 1, 1)]
+
+
+def _state_operators(spark, checkpoint):
+    return {r["operatorName"] for r in spark.read.format("state-metadata").load(checkpoint).collect()}
+
+
+def test_daily_orders_need_no_python_call_per_order(spark, tmp):
+    ofeed, ifeed, sink, cp = (os.path.join(tmp, x) for x in ("o", "i", "sink", "cp"))
+    for _ in range(2):
+        _append(spark, ofeed, [_order("a"), _order("a")], ORDER_SCHEMA)
+        _append(spark, ifeed, [("a", 1, "p", 1.0, 1.0)] * 2, ITEM_SCHEMA)
+        joined.daily_orders(spark, ofeed, ifeed, sink, cp)
+    assert [(str(r[0]), r[1], r[2]) for r in joined.read_daily_orders(spark, sink).collect()] == [("2022-01-01", 1, 4)]
+    assert _state_operators(spark, cp) == {"dedupe", "symmetricHashJoin"}
