@@ -1,28 +1,19 @@
 """Streaming jobs that join two feeds arriving in any relative order.
 
-Orders and their children (lines or payments) are unioned into one stream
-and grouped by order id into a ``applyInPandasWithState`` operator. The
-per-order state holds what has been seen of that order (its purchase dates,
-or whether it exists, and the children still waiting for it). Each
-micro-batch emits signed per-order contributions, which are summed per
-report group (purchase day, payment type) before they are written under the
-micro-batch's id, so a replayed batch overwrites its own totals and each
-batch adds at most one row per group to the sink. The result is the sum of
-the batch totals per group. State per order is a few values, so it stays
-small however many rows an order has, and the rows of one order in a
-micro-batch reach the function in chunks.
+Orders are passed on once per id (or id and purchase day) and joined, stream to
+stream, with their lines or payments. The join's state keeps both sides, so a
+child meets its order whichever arrives first, and each meeting is emitted
+once. Every micro-batch's rows are summed per report group (purchase day,
+payment type) before they are written under the micro-batch's id, so a
+replayed batch overwrites its own totals and each batch adds at most one row
+per group to the sink. The result is the sum of the batch totals per group.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.session import empty_frame
 from orderlake.streaming.feeds import purchase_date, read_feed, run_available
@@ -46,18 +37,6 @@ def _read_totals(spark: SparkSession, sink: str, schema: str) -> DataFrame:
         return empty_frame(spark, schema)
 
 
-def _order_events(spark: SparkSession, orders_path: str, with_day: bool) -> DataFrame:
-    orders = read_feed(spark, orders_path, "orders")
-    return orders.select(
-        "order_id",
-        F.lit("order").alias("kind"),
-        (purchase_date() if with_day else F.lit(None)).cast("string").alias("day"),
-        F.lit(None).cast("string").alias("payment_type"),
-        F.lit(None).cast("long").alias("cents"),
-        F.lit(0).cast("long").alias("n"),
-    )
-
-
 # --- orders and lines per purchase day -------------------------------------------
 
 _DAILY_OUT = "purchase_date string, orders long, lines long"
@@ -98,43 +77,6 @@ def read_daily_orders(spark: SparkSession, sink: str) -> DataFrame:
 # --- payment mix over payments of known orders ------------------------------------
 
 _MIX_OUT = "payment_type string, count long, cents long"
-_MIX_STATE = "has_order boolean, pending string"
-_NULL_TYPE = "\u0000null"
-
-
-def _mix(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    has_order, pending = (bool(state.get[0]), json.loads(state.get[1])) if state.exists else (False, {})
-    arrived: dict[str, list[int]] = {}
-    for chunk in chunks:
-        has_order = has_order or bool((chunk["kind"] == "order").any())
-        pays = chunk[chunk["kind"] == "payment"]
-        if len(pays):
-            grouped = pays.assign(
-                t=pays["payment_type"].fillna(_NULL_TYPE), c=pays["cents"].fillna(0)
-            ).groupby("t", dropna=False).agg(count=("n", "sum"), cents=("c", "sum"))
-            for t, row in grouped.iterrows():
-                acc = arrived.setdefault(t, [0, 0])
-                acc[0] += int(row["count"])
-                acc[1] += int(row["cents"])
-    if has_order:
-        for t, (count, cents) in pending.items():
-            acc = arrived.setdefault(t, [0, 0])
-            acc[0] += count
-            acc[1] += cents
-        pending = {}
-        emit = arrived
-    else:
-        for t, (count, cents) in arrived.items():
-            acc = pending.setdefault(t, [0, 0])
-            acc[0] += count
-            acc[1] += cents
-        emit = {}
-    state.update((has_order, json.dumps(pending)))
-    if emit:
-        yield pd.DataFrame(
-            [(None if t == _NULL_TYPE else t, c, v) for t, (c, v) in emit.items()],
-            columns=["payment_type", "count", "cents"],
-        )
 
 
 def payment_mix(
@@ -145,17 +87,14 @@ def payment_mix(
 
     Values are carried as whole cents, so totals are exact.
     """
+    known = read_feed(spark, orders_path, "orders").select("order_id").dropDuplicates()
     pays = read_feed(spark, payments_path, "payments").select(
-        "order_id",
-        F.lit("payment").alias("kind"),
-        F.lit(None).cast("string").alias("day"),
+        F.col("order_id").alias("payment_of"),
         "payment_type",
-        F.round(F.col("payment_value") * 100).cast("long").alias("cents"),
-        F.lit(1).cast("long").alias("n"),
+        F.coalesce(F.round(F.col("payment_value") * 100).cast("long"), F.lit(0)).alias("cents"),
     )
-    events = _order_events(spark, orders_path, with_day=False).unionByName(pays)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        _mix, _MIX_OUT, _MIX_STATE, "append", GroupStateTimeout.NoTimeout
+    deltas = known.join(pays, F.col("order_id") == F.col("payment_of")).select(
+        "payment_type", F.lit(1).alias("count"), "cents"
     )
     writer = deltas.writeStream.outputMode("append").foreachBatch(
         _batch_totals(sink, "payment_type", "count", "cents")

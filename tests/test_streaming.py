@@ -144,3 +144,13 @@ def test_daily_orders_need_no_python_call_per_order(spark, tmp):
         joined.daily_orders(spark, ofeed, ifeed, sink, cp)
     assert [(str(r[0]), r[1], r[2]) for r in joined.read_daily_orders(spark, sink).collect()] == [("2022-01-01", 1, 4)]
     assert _state_operators(spark, cp) == {"dedupe", "symmetricHashJoin"}
+
+
+def test_payment_mix_needs_no_python_call_per_order(spark, tmp):
+    ofeed, pfeed, sink, cp = (os.path.join(tmp, x) for x in ("o", "p", "sink", "cp"))
+    for _ in range(2):
+        _append(spark, ofeed, [_order("a"), _order("a")], ORDER_SCHEMA)
+        _append(spark, pfeed, [("a", 1, "voucher", 1, 2.5)] * 2, PAY_SCHEMA)
+        joined.payment_mix(spark, ofeed, pfeed, sink, cp)
+    assert [tuple(r) for r in joined.read_payment_mix(spark, sink).collect()] == [("voucher", 4, 10.0, 100.0)]
+    assert _state_operators(spark, cp) == {"dedupe", "symmetricHashJoin"}
