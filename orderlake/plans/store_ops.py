@@ -77,7 +77,9 @@ def select_orders(
     return docs.where(cond).select(*DOCUMENT_COLUMNS)
 
 
-def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> str:
+def upsert_documents(
+    spark: SparkSession, store: str, new_docs: DataFrame, bucket_rows: int = BUCKET_ROWS, checkpointed: bool = False
+) -> str:
     """Merge ``new_docs`` into the store by ``_id``: insert new ids, replace
     existing ones whole. Running the same merge twice changes nothing.
 
@@ -85,7 +87,8 @@ def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame, bucke
     document belongs, or that hold an old copy of a replaced one, are rewritten;
     the others carry over into the new version unchanged. A rewritten folder of
     more than ``bucket_rows`` documents is split by id, so later merges read and
-    rewrite only the buckets that their ids fall in, whatever the month.
+    rewrite only the buckets that their ids fall in, whatever the month. Documents
+    that the caller has ``checkpointed`` are not written to the checkpoint folder again.
     """
     _, partitions = current_partitions(spark, store)
     places = {folder: place_of(folder) for folder in partitions}
@@ -94,12 +97,12 @@ def upsert_documents(spark: SparkSession, store: str, new_docs: DataFrame, bucke
         splits[month] = max(splits.get(month, 1), split_of(bucket))
     # The new documents feed several queries (the folders they touch, then the
     # write); checkpointing them once keeps these from rebuilding them.
-    checkpoint_root(spark)
-    fresh = (
-        new_docs.select(*DOCUMENT_COLUMNS)
-        .withColumn(PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp")))
-        .checkpoint()
+    fresh = new_docs.select(*DOCUMENT_COLUMNS).withColumn(
+        PARTITION_COLUMN, purchase_month(F.col("order.purchase_timestamp"))
     )
+    if not checkpointed:
+        checkpoint_root(spark)
+        fresh = fresh.checkpoint()
     # Where each id would be, for every split in use: at most a number per folder and split.
     used = sorted({1, *(split_of(bucket) for _, bucket in places.values())})
     homes = F.explode(F.array(*[id_bucket(F.col("_id"), n) for n in used])).alias(BUCKET_COLUMN)

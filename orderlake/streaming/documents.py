@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.money import MILLIS_PER_DAY, MONEY_DECIMAL, ms_between
 from orderlake.operators.documents import build_documents
 from orderlake.operators.kpis import _check_limit, report_table
-from orderlake.plans.store_ops import upsert_documents
+from orderlake.plans.store_ops import BUCKET_ROWS, upsert_documents
 from orderlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMAS
 from orderlake.session import checkpoint_root, empty_frame, literal_rows
 from orderlake.sources.raw import conform
@@ -89,9 +89,14 @@ def _land(batch: DataFrame, path: str) -> None:
     key = F.lit(None).cast("string")
     for table, column in BUCKET_KEYS.items():
         key = F.when(F.col("table") == table, F.col(column)).otherwise(key)
+    # A reference needs its keys only; the row's other values are landed once.
+    own = ~F.col("table").isin(*REFERENCES.values())
+    keys = set(BUCKET_KEYS.values())
+    columns = [F.col(c) if c in keys else F.when(own, F.col(c)).alias(c) for c in LANDING_SCHEMA.fieldNames()]
     (
         batch.select(F.from_json("row", LANDING_SCHEMA).alias("r"), F.explode(copies).alias("table"))
         .select("r.*", "table")
+        .select(*columns, "table")
         .withColumn("bucket", _bucket(key))
         # Gathers a bucket's rows into few files, and still splits a hot one.
         .hint("rebalance", "table", "bucket")
@@ -173,45 +178,28 @@ def document_contributions(docs: DataFrame, sign: int) -> DataFrame:
     ms), ``customer`` (documents per account id), ``payment`` (payments and
     value per type).
     """
-    s = F.lit(sign)
     dec = "decimal(38,2)"
-    lines = docs.select(
-        F.col("customer.state").alias("state"), F.inline(F.col("items"))
-    ).select(
-        "state",
-        "product_category",
-        (F.col("price").cast(MONEY_DECIMAL) + F.col("freight_value").cast(MONEY_DECIMAL)).alias("rev"),
-    )
-    category = lines.groupBy(F.col("product_category").alias("dim")).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("rev"), F.lit(0)).cast(dec).alias("amount")
-    ).select(F.lit("category").alias("kind"), "dim", "n", "amount")
-    state = lines.groupBy(F.col("state").alias("dim")).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("rev"), F.lit(0)).cast(dec).alias("amount")
-    ).select(F.lit("state").alias("kind"), "dim", "n", "amount")
+
+    def part(kind: str, dim: Column, amount: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), dim.alias("dim"), amount.cast(dec).alias("amount"))
+
+    def revenue(line: Column) -> Column:
+        return line["price"].cast(MONEY_DECIMAL) + line["freight_value"].cast(MONEY_DECIMAL)
+
     delivered, promised = F.col("order.delivered_customer_date"), F.col("order.estimated_delivery_date")
-    delay = (
-        docs.where(delivered.isNotNull() & promised.isNotNull())
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(ms_between(promised, delivered)), F.lit(0)).cast(dec).alias("amount"),
-        )
-        .where(F.col("n") > 0)
-        .select(F.lit("delay").alias("kind"), F.lit(None).cast("string").alias("dim"), "n", "amount")
+    delay = F.array(part("delay", F.lit(None).cast("string"), ms_between(promised, delivered)))
+    parts = (
+        F.transform("items", lambda i: part("category", i["product_category"], revenue(i))),
+        F.transform("items", lambda i: part("state", F.col("customer.state"), revenue(i))),
+        F.transform("payments", lambda p: part("payment", p["payment_type"], p["payment_value"].cast(MONEY_DECIMAL))),
+        F.when(delivered.isNotNull() & promised.isNotNull(), delay),
+        F.array(part("customer", F.col("customer.id"), F.lit(0))),
     )
-    customer = docs.groupBy(F.col("customer.id").alias("dim")).agg(
-        F.count(F.lit(1)).alias("n"), F.lit(0).cast(dec).alias("amount")
-    ).select(F.lit("customer").alias("kind"), "dim", "n", "amount")
-    payment = (
-        docs.select(F.inline(F.col("payments")))
-        .groupBy(F.col("payment_type").alias("dim"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.col("payment_value").cast(MONEY_DECIMAL)), F.lit(0)).cast(dec).alias("amount"),
-        )
-        .select(F.lit("payment").alias("kind"), "dim", "n", "amount")
+    # One pass over the documents, so that they are joined and read once.
+    rows = docs.select(F.explode(F.concat(*[F.coalesce(p, F.array()) for p in parts])).alias("p")).select("p.*")
+    return rows.groupBy("kind", "dim").agg(
+        (F.count(F.lit(1)) * sign).alias("n"), (F.coalesce(F.sum("amount"), F.lit(0)) * sign).cast(dec).alias("amount")
     )
-    out = category.unionByName(state).unionByName(delay).unionByName(customer).unionByName(payment)
-    return out.select("kind", "dim", (F.col("n") * s).alias("n"), (F.col("amount") * s).cast(dec).alias("amount"))
 
 
 def _affected_ids(spark: SparkSession, batch: dict[str, DataFrame], landing: str, folders: list[str]) -> DataFrame:
@@ -289,7 +277,7 @@ def maintain_documents(
             old = before.join(ids.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
             change = document_contributions(old, -1).unionByName(document_contributions(fresh, +1))
             change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
-        upsert_documents(spark, store, fresh)
+        upsert_documents(spark, store, fresh, BUCKET_ROWS, True)
 
     run_available(_envelopes(spark, paths, fmt).writeStream.foreachBatch(process), checkpoint)
 

@@ -81,3 +81,23 @@ def test_a_small_batch_reads_only_its_buckets(spark, tmp, data_dir, monkeypatch)
         plan = seen[table]._jdf.queryExecution().executedPlan().toString()
         assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan), plan
     assert sorted(map(str, read_documents(spark, places[0]).collect())) == whole
+
+
+def test_references_land_only_their_keys(spark, tmp):
+    # The rows are made up for the test.
+    order = '{"order_id": "o", "customer_id": "c", "order_status": "created", "order_purchase_timestamp": "2022-01-01"}'
+    line = '{"order_id": "o", "product_id": "p", "order_item_id": 1, "price": 2.0, "freight_value": 1.0}'
+    batch = spark.createDataFrame([("orders", order), ("order_items", line)], "table string, row string")
+    documents._land(batch, f"{tmp}/batch=0")
+    landed = {t: documents._landed(spark, tmp, ["batch=0"], t).first().asDict() for t in documents.BUCKET_KEYS if t[:5] == "order"}
+    assert landed["orders"]["order_status"] == "created" and landed["order_items"]["price"] == 2.0
+    held = {t: {k: v for k, v in row.items() if v is not None} for t, row in landed.items()}
+    assert held["orders_by_customer"] == {"order_id": "o", "customer_id": "c"}
+    assert held["orders_by_product"] == {"order_id": "o", "product_id": "p"}
+
+
+def test_contributions_read_their_documents_once(spark, tmp, data_dir):
+    store = os.path.join(tmp, "docs")
+    build_documents(load_all_raw(spark, os.path.join(data_dir, "sf0.001"))).write.parquet(store)
+    plan = documents.document_contributions(spark.read.parquet(store), 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
