@@ -117,18 +117,21 @@ def upsert_documents(
         possible.join(replaced, "_id", "left").groupBy(PARTITION_COLUMN, BUCKET_COLUMN)
         .agg(F.count(F.lit(1)), F.count("replaced")).collect()
     )
-    touched = set()
+    touched, staying = set(), set()
     for month, bucket, rows, old in held:
         if old or (month, bucket) in arriving:
             touched.add((month, bucket))
+            if rows > old:
+                staying.add((month, bucket))
             grown = split_of(bucket) * _split(rows - old + arriving.get((month, bucket), 0), bucket_rows)
             splits[month] = max(splits[month], grown)
     for (month, bucket), rows in arriving.items():
         if bucket == 1 and month not in splits:
             splits[month] = _split(rows, bucket_rows)
 
-    rewritten = [folder for folder, place in places.items() if place in touched]
-    kept = read_partitions(spark, store, rewritten).join(fresh.select("_id"), "_id", "left_anti")
+    # A folder whose documents are all replaced has nothing to carry over.
+    carried = [folder for folder, place in places.items() if place in staying]
+    kept = read_partitions(spark, store, carried).join(fresh.select("_id"), "_id", "left_anti")
     docs = kept.select(*DOCUMENT_COLUMNS).unionByName(fresh.select(*DOCUMENT_COLUMNS))
     written = write_version(docs, store, new_version(), splits)
     untouched = tuple(folder for folder, place in places.items() if place not in touched)

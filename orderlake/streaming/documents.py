@@ -13,10 +13,12 @@ micro-batch, in ``foreachBatch``:
    batch, orders of accounts in the batch and orders with lines of products
    in the batch;
 3. rebuilds just those documents with the same code as the batch load, reading
-   only the buckets that their orders, accounts and products fall in;
-4. optionally records signed KPI contributions, the old document's as -1
-   and the new one's as +1, so KPIs can be maintained without recounting;
-5. upserts the rebuilt documents into the store by ``_id``.
+   only the buckets that their orders, accounts and products fall in. A batch that
+   is large next to everything landed before it, such as the first one, changes most
+   orders: steps 2 and 3 then rebuild all documents, without looking for the changed ones;
+4. upserts the rebuilt documents into the store by ``_id``;
+5. optionally records signed KPI contributions, -1 for documents that left the
+   store and +1 for those that came, so KPIs can be maintained without recounting.
 
 Children that arrive before their order are kept in the landing tables and
 attached when the order arrives. The final store equals a batch load of
@@ -31,13 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.money import MILLIS_PER_DAY, MONEY_DECIMAL, ms_between
-from orderlake.operators.documents import build_documents
+from orderlake.operators.documents import build_documents, build_whole_documents
 from orderlake.operators.kpis import _check_limit, report_table
 from orderlake.plans.store_ops import BUCKET_ROWS, upsert_documents
-from orderlake.schemas import DOCUMENT_SCHEMA, RAW_SCHEMAS
+from orderlake.schemas import RAW_SCHEMAS
 from orderlake.session import checkpoint_root, empty_frame, literal_rows
 from orderlake.sources.raw import conform
-from orderlake.sources.store import current_version, read_documents
+from orderlake.sources.store import current_partitions, current_version, read_partitions
 from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
 
 TABLES = ("orders", "customers", "products", "order_items", "payments")
@@ -48,6 +50,9 @@ DELTA_SCHEMA = "kind string, dim string, n long, amount decimal(38,2)"
 # one write, partitioned by feed.
 BUCKETS = 32
 FOLD = 16  # batches, or folds of them, that are folded into one folder
+# A batch rebuilds all documents if at most this many times its rows landed before it.
+# All such rebuilds together then read a small multiple of the rows landed in the end.
+LARGE_BATCH = 2
 # Landed twice: by its own key, and as a list of order ids by the key it refers to.
 REFERENCES = {"orders": "orders_by_customer", "order_items": "orders_by_product"}
 BUCKET_KEYS = {
@@ -238,6 +243,42 @@ def _affected_rows(spark: SparkSession, ids: DataFrame, landing: str, folders: l
     }
 
 
+def _changes_most(spark: SparkSession, landing: str, here: str, earlier: list[str]) -> bool:
+    """Whether the batch landed in ``here`` is large next to the ``earlier`` folders."""
+    if not earlier:
+        return True
+    return _read_landing(spark, landing, earlier).count() <= LARGE_BATCH * _read_landing(spark, landing, [here]).count()
+
+
+def _rebuilt(spark: SparkSession, landing: str, here: str, earlier: list[str]) -> DataFrame:
+    """Documents of the orders that the batch in ``here`` can change, or of all
+    orders if it changes most of them."""
+    folders = [*earlier, here]
+    if _changes_most(spark, landing, here, earlier):
+        return build_whole_documents({table: _landed(spark, landing, folders, table) for table in TABLES})
+    batch = {table: _landed(spark, landing, [here], table) for table in TABLES}
+    # Read by several queries below.
+    ids = _affected_ids(spark, batch, landing, folders).checkpoint()
+    return build_documents(_affected_rows(spark, ids, landing, folders))
+
+
+def contribution_changes(spark: SparkSession, store: str, since: str | None, until: str) -> DataFrame:
+    """How the KPI contributions of the store changed between two of its versions.
+
+    Only folders that one version lists and the other does not are read. A document
+    that is the same in both cancels out.
+    """
+    before = set(current_partitions(spark, store, since)[1]) if since else set()
+    after = set(current_partitions(spark, store, until)[1])
+    old, new = (read_partitions(spark, store, sorted(side)) for side in (before - after, after - before))
+    return (
+        document_contributions(old, -1).unionByName(document_contributions(new, +1))
+        .groupBy("kind", "dim")
+        .agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
+        .where((F.col("n") != 0) | (F.col("amount") != 0))
+    )
+
+
 def maintain_documents(
     spark: SparkSession,
     paths: dict[str, str],
@@ -260,24 +301,20 @@ def maintain_documents(
         here = f"batch={batch_id}"
         _fold(spark, landing, batch_id)
         _land(batch_df, f"{landing}/{here}")
-        batch = {table: _landed(spark, landing, [here], table) for table in TABLES}
-        folders = [*_folded(batch_id), here]
-        # The affected ids and the rebuilt documents feed several actions
-        # below (KPI deltas, the months an upsert touches, the write itself).
-        # Each is checkpointed to the shared checkpoint folder once, which
-        # cuts the lineage: later plans start from those files instead of
-        # re-planning and re-running the rebuild, and survive a lost executor.
-        ids = _affected_ids(spark, batch, landing, folders).checkpoint()
-        fresh = build_documents(_affected_rows(spark, ids, landing, folders)).checkpoint()
-        if deltas is not None:
-            # A batch that is run again may find its own documents in the store.
-            # Its change is taken from the version that the first run started from.
-            start = _starting_version(spark, store, f"{deltas.rstrip('/')}-start/batch={batch_id}")
-            before = read_documents(spark, store, version=start) if start else empty_frame(spark, DOCUMENT_SCHEMA)
-            old = before.join(ids.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
-            change = document_contributions(old, -1).unionByName(document_contributions(fresh, +1))
-            change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
-        upsert_documents(spark, store, fresh, BUCKET_ROWS, True)
+        # The rebuilt documents feed several actions of the upsert. They are
+        # checkpointed to the shared checkpoint folder once, which cuts the
+        # lineage: later plans start from those files instead of re-planning and
+        # re-running the rebuild, and survive a lost executor.
+        fresh = _rebuilt(spark, landing, here, _folded(batch_id)).checkpoint()
+        if deltas is None:
+            upsert_documents(spark, store, fresh, BUCKET_ROWS, True)
+            return
+        # A batch that is run again may find its own documents in the store.
+        # Its change is taken from the version that the first run started from.
+        start = _starting_version(spark, store, f"{deltas.rstrip('/')}-start/batch={batch_id}")
+        version = upsert_documents(spark, store, fresh, BUCKET_ROWS, True)
+        change = contribution_changes(spark, store, start, version)
+        change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
 
     run_available(_envelopes(spark, paths, fmt).writeStream.foreachBatch(process), checkpoint)
 
