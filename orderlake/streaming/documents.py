@@ -39,7 +39,7 @@ from orderlake.plans.store_ops import BUCKET_ROWS, upsert_documents
 from orderlake.schemas import RAW_SCHEMAS
 from orderlake.session import checkpoint_root, empty_frame, literal_rows
 from orderlake.sources.raw import conform
-from orderlake.sources.store import current_partitions, current_version, read_partitions
+from orderlake.sources.store import COMPRESSION, current_partitions, current_version, read_partitions
 from orderlake.streaming.feeds import FEED_SCHEMAS, run_available
 
 TABLES = ("orders", "customers", "products", "order_items", "payments")
@@ -107,7 +107,7 @@ def _land(batch: DataFrame, path: str) -> None:
         .hint("rebalance", "table", "bucket")
         .write.mode("overwrite")
         .partitionBy("table", "bucket")
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 
@@ -136,7 +136,7 @@ def _fold(spark: SparkSession, landing: str, batch: int) -> None:
         rows = _read_landing(spark, landing, parts).drop("batch")
         (
             rows.hint("rebalance", "table", "bucket").write.mode("overwrite")
-            .partitionBy("table", "bucket").parquet(f"{landing}/batch={start}-{batch - 1}")
+            .partitionBy("table", "bucket").parquet(f"{landing}/batch={start}-{batch - 1}", compression=COMPRESSION)
         )
         width *= FOLD
 
@@ -314,7 +314,7 @@ def maintain_documents(
         start = _starting_version(spark, store, f"{deltas.rstrip('/')}-start/batch={batch_id}")
         version = upsert_documents(spark, store, fresh, BUCKET_ROWS, True)
         change = contribution_changes(spark, store, start, version)
-        change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+        change.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}", compression=COMPRESSION)
 
     run_available(_envelopes(spark, paths, fmt).writeStream.foreachBatch(process), checkpoint)
 
